@@ -64,18 +64,21 @@ def finish_weld_progress(agg: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def empty_weld_progress_row() -> list[Column]:
-    """Zero measures for a group that has no rows."""
-    return [
-        F.lit(0).cast("bigint").alias("total_joints"),
-        F.lit(0).cast("bigint").alias("done_joints"),
-        F.lit(0).cast("bigint").alias("pending_joints"),
-        F.lit(0.0).alias("total_dia"),
-        F.lit(0.0).alias("done_dia"),
-        F.lit(0.0).alias("pending_dia"),
-        F.lit(0).cast("bigint").alias("progress_pct"),
-        F.lit(0).cast("bigint").alias("progress_deg"),
-    ]
+WELD_PROGRESS_COLUMNS: tuple[tuple[str, str], ...] = (
+    ("total_joints", "bigint"),
+    ("done_joints", "bigint"),
+    ("pending_joints", "bigint"),
+    ("total_dia", "double"),
+    ("done_dia", "double"),
+    ("pending_dia", "double"),
+    ("progress_pct", "bigint"),
+    ("progress_deg", "bigint"),
+)
+
+
+def zero_filled(columns: Sequence[tuple[str, str]]) -> list[Column]:
+    """Each measure with null (a group without rows) read as zero."""
+    return [F.coalesce(F.col(n), F.lit(0).cast(t)).alias(n) for n, t in columns]
 
 
 def rt_measures(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -88,15 +88,26 @@ def snapshot_label(path: Column = F.col("path"), modified_at: Column = F.col("mo
     return F.when(stamped, from_name).otherwise(local_stamp(modified_at, LABEL_FORMAT))
 
 
-def current_register(catalogue: DataFrame, joints: DataFrame, by: tuple[str, ...] = ("site",)) -> DataFrame:
+def current_register(
+    catalogue: DataFrame,
+    joints: DataFrame,
+    by: tuple[str, ...] = ("site",),
+    extra: tuple[str, ...] = (),
+) -> DataFrame:
     """The rows of each site's newest workbook, cleaned, with ``site`` added.
 
     The newest-file table has one row per site, so it is joined to the rows
     as a broadcast when its size allows; the register rows never shuffle here.
+    ``extra`` names further catalogue columns to carry (e.g. ``modified_at``).
     """
-    latest = latest_snapshot(catalogue, by).select("snapshot_id", *by)
+    latest = latest_snapshot(catalogue, by).select("snapshot_id", *by, *[c for c in extra if c != "path"])
     rows = join_small(joints.select(*REGISTER_COLUMNS), latest, "snapshot_id")
-    return clean_register(rows).select(*by, *REGISTER_COLUMNS)
+    return clean_register(rows).select(*by, *REGISTER_COLUMNS, *[c for c in extra if c != "path"])
+
+
+def current_sites(catalogue: DataFrame, by: tuple[str, ...] = ("site",)) -> DataFrame:
+    """Every site that has a workbook, one row each."""
+    return latest_snapshot(catalogue, by).select(*by)
 
 
 def register_with_sites(catalogue: DataFrame, joints: DataFrame) -> DataFrame:
