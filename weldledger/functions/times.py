@@ -29,3 +29,16 @@ def local_stamp(ts_utc: Column, fmt: str = LOG_STAMP_FORMAT) -> Column:
 
 def local_day(ts_utc: Column) -> Column:
     return F.to_date(to_local(ts_utc))
+
+
+_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def ntz_to_instant(ts_utc: Column) -> Column:
+    """A zone-less UTC timestamp as an instant (TIMESTAMP), whatever the session time zone."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), ts_utc))
+
+
+def instant_to_ntz(instant: Column) -> Column:
+    """An instant as a zone-less UTC timestamp, whatever the session time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH_NTZ))
