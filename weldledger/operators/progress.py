@@ -17,7 +17,11 @@ from pyspark.sql import functions as F
 from weldledger.operators.joints import in_rt_scope_expr, rt_status_expr, weight_expr, welded_expr
 from weldledger.schema import RT_STATUSES
 
-_ZERO = F.lit(0).cast("decimal(18,6)")
+
+
+def _zero() -> Column:
+    """Exact decimal zero, the weight of nothing."""
+    return F.lit(0).cast("decimal(18,6)")
 
 
 def truncated_pct(part: Column, whole: Column) -> Column:
@@ -32,7 +36,7 @@ def progress_degrees(pct: Column) -> Column:
 
 
 def _dsum(c: Column) -> Column:
-    return F.coalesce(F.sum(c), _ZERO)
+    return F.coalesce(F.sum(c), _zero())
 
 
 def weld_progress(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -43,7 +47,7 @@ def weld_progress(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.count(F.lit(1)).alias("total_joints"),
         F.count_if(welded).alias("done_joints"),
         _dsum(w).alias("_total"),
-        _dsum(F.when(welded, w).otherwise(_ZERO)).alias("_done"),
+        _dsum(F.when(welded, w).otherwise(_zero())).alias("_done"),
     )
     return finish_weld_progress(agg, by)
 
@@ -94,14 +98,14 @@ def rt_measures(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     for s in RT_STATUSES:
         hit = scope & (status == F.lit(s))
         aggs.append(F.count_if(hit).alias(f"j_{s}"))
-        aggs.append(_dsum(F.when(hit, w).otherwise(_ZERO)).alias(f"d_{s}"))
+        aggs.append(_dsum(F.when(hit, w).otherwise(_zero())).alias(f"d_{s}"))
     return df.groupBy(*by).agg(*aggs)
 
 
 def scope_totals() -> list[Column]:
     """Scope size and decimal scope diameter from the wide status measures."""
     joints = sum((F.col(f"j_{s}") for s in RT_STATUSES), F.lit(0))
-    dia = sum((F.col(f"d_{s}") for s in RT_STATUSES), _ZERO)
+    dia = sum((F.col(f"d_{s}") for s in RT_STATUSES), _zero())
     return [joints.cast("bigint").alias("scope_joints"), dia.alias("_scope_dia")]
 
 

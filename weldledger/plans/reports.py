@@ -41,7 +41,11 @@ QUANTILE_ACCURACY = 10_000
 # Length of the ranked lists.
 TOP_PENDING_LINES = 20
 
-_DEC_ZERO = F.lit(0).cast("decimal(18,6)")
+
+
+def _zero() -> Column:
+    """Exact decimal zero, the weight of nothing."""
+    return F.lit(0).cast("decimal(18,6)")
 
 
 def current(spark: SparkSession, base_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -151,8 +155,8 @@ def progress_rollup_area_line(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = current(spark, base_dir).groupBy("site", "area", "line_no").agg(
         F.count(F.lit(1)).alias("total_joints"),
         F.count_if(welded).alias("done_joints"),
-        F.coalesce(F.sum(w), _DEC_ZERO).alias("_total"),
-        F.coalesce(F.sum(F.when(welded, w).otherwise(_DEC_ZERO)), _DEC_ZERO).alias("_done"),
+        F.coalesce(F.sum(w), _zero()).alias("_total"),
+        F.coalesce(F.sum(F.when(welded, w).otherwise(_zero())), _zero()).alias("_done"),
     )
     rolled = lines.rollup("site", "area", "line_no").agg(
         F.sum("total_joints").alias("total_joints"),
@@ -176,7 +180,7 @@ def top_pending_lines(spark: SparkSession, base_dir: str, k: int = TOP_PENDING_L
         .filter(F.col("line_no").isNotNull() & (F.col("line_no") != ""))
         .groupBy("site", "line_no")
         .agg(
-            F.coalesce(F.sum(F.when(pending, w).otherwise(_DEC_ZERO)), _DEC_ZERO).alias("_pending"),
+            F.coalesce(F.sum(F.when(pending, w).otherwise(_zero())), _zero()).alias("_pending"),
             F.count_if(pending).alias("pending_joints"),
         )
     )
@@ -243,7 +247,7 @@ def monthly_weld_output(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = current(spark, base_dir).filter(welded_expr())
     return (
         rows.groupBy("site", month_of_dmy(F.col("weld_date")).alias("month"))
-        .agg(F.count(F.lit(1)).alias("joints"), F.coalesce(F.sum(weight_expr()), _DEC_ZERO).alias("_dia"))
+        .agg(F.count(F.lit(1)).alias("joints"), F.coalesce(F.sum(weight_expr()), _zero()).alias("_dia"))
         .select("site", "month", F.col("joints").cast("bigint"), F.col("_dia").cast("double").alias("dia"))
     )
 

@@ -59,15 +59,18 @@ def snapshot_order(catalogue: DataFrame) -> DataFrame:
     )
 
 
-def has_register_sheet(sheet_names: Column = F.col("sheet_names")) -> Column:
-    return F.coalesce(F.array_contains(sheet_names, REGISTER_SHEET), F.lit(False))
+def has_register_sheet(sheet_names: Column | None = None) -> Column:
+    names = F.col("sheet_names") if sheet_names is None else sheet_names
+    return F.coalesce(F.array_contains(names, REGISTER_SHEET), F.lit(False))
 
 
-def snapshot_label(path: Column = F.col("path"), modified_at: Column = F.col("modified_at")) -> Column:
+def snapshot_label(path: Column | None = None, modified_at: Column | None = None) -> Column:
     """'dd-Mon-yyyy at hh:mm AM' from the stamp in the file name, else from the time.
 
     The stamp parts are cut without validation: date 2/3/rest, time 2/2.
     """
+    path = F.col("path") if path is None else path
+    modified_at = F.col("modified_at") if modified_at is None else modified_at
     base = F.substring_index(path, "/", -1)
     parts = F.split(F.replace(base, F.lit(".xlsx"), F.lit("")), "_")
     d, t, a = (F.try_element_at(parts, F.lit(i)) for i in (5, 6, 7))
