@@ -165,3 +165,68 @@ def number_result_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     scope = rt_scope_rows(spark, base_dir).select("row_id")
     return number_rows(scope, ["row_id"], "serial_no").select("row_id", "serial_no")
 
+
+
+# ----------------------------------------------------------- reference SQL
+
+from weldledger.plans import sql_parts as _q  # noqa: E402
+
+CLEAN_REGISTER_TEXT_SQL = _q.cleaned_text_select()
+
+NORMALIZE_WELD_DATES_SQL = (
+    "WITH " + _q.date_reading_ctes(f"(SELECT row_id, {_q.clean('weld_date')} AS weld_date FROM weld_joints)")[0]
+    + f"\nSELECT row_id, {_q.normalized()} AS weld_date FROM dr4"
+)
+
+JOINT_WEIGHTS_SQL = (
+    f"SELECT row_id, CAST({_q.weight('d')} AS DOUBLE) AS weight "
+    f"FROM (SELECT row_id, {_q.clean('inch_dia')} AS d FROM weld_joints)"
+)
+
+WELDED_FLAGS_SQL = (
+    f"SELECT row_id, {_q.present('f')} AS welded FROM (SELECT row_id, {_q.clean('fw_report_no')} AS f FROM weld_joints)"
+)
+
+RT_SCOPE_ROWS_SQL = f"SELECT * FROM ({_q.cleaned_text_select()}) WHERE {_q.in_scope()}"
+
+RT_STATUS_PER_JOINT_SQL = f"SELECT row_id, {_q.rt_status()} AS rt_status FROM ({_q.cleaned_text_select()}) WHERE {_q.in_scope()}"
+
+CASCADE_FILTER_ROWS_SQL = (
+    f"WITH {_q.cleaned_register_ctes()} SELECT * FROM reg "
+    """WHERE line_no = '8"-PW-1001-A1A' AND contractor IS NULL AND area = 'PIPE RACK'"""
+)
+
+MATCH_EXACT_ROWS_SQL = f"WITH {_q.cleaned_register_ctes()} SELECT * FROM reg WHERE joint_no = '007'"
+
+MATCH_CONTAINS_ROWS_SQL = (
+    f"WITH {_q.cleaned_register_ctes()} SELECT * FROM reg WHERE contains(upper(contractor), 'APEX (N')"
+)
+
+SEARCH_ROWS_SQL = f"""WITH {_q.cleaned_register_ctes()}
+SELECT row_number() OVER (ORDER BY row_id) AS serial_no, * EXCLUDE (sl_no) FROM reg
+WHERE area = 'PIPE RACK' AND r1_result = 'ACC' AND contains(upper(contractor), 'DELTA')"""
+
+NUMBER_RESULT_ROWS_SQL = (
+    f"SELECT row_id, row_number() OVER (ORDER BY row_id) AS serial_no FROM ({RT_SCOPE_ROWS_SQL})"
+)
+
+FACET_VALUES_SQL = f"""WITH {_q.cleaned_register_ctes()},
+offers AS (
+  SELECT 1 AS step, 'area' AS "column", coalesce({_q.strip('area')}, 'nan') AS value FROM reg
+  UNION ALL SELECT 2, 'contractor', coalesce({_q.strip('contractor')}, 'nan') FROM reg WHERE area = 'PIPE RACK'
+  UNION ALL SELECT 3, 'line_no', coalesce({_q.strip('line_no')}, 'nan') FROM reg WHERE area = 'PIPE RACK'
+  UNION ALL SELECT 4, 'joint_no', coalesce({_q.strip('joint_no')}, 'nan') FROM reg
+    WHERE area = 'PIPE RACK' AND line_no = '8"-PW-1001-A1A')
+SELECT step, "column", value, CAST(row_number() OVER (PARTITION BY step ORDER BY value COLLATE "binary") AS INT) AS rank
+FROM (SELECT DISTINCT step, "column", value FROM offers WHERE value <> '')"""
+
+QUARANTINE_UNREADABLE_CELLS_SQL = f"""WITH {_q.date_reading_ctes(
+    f"(SELECT row_id, snapshot_id, {_q.clean('inch_dia')} AS dia, {_q.clean('weld_date')} AS weld_date FROM weld_joints)"
+)[0]}
+SELECT row_id, snapshot_id, 'inch_dia' AS problem, dia AS value FROM dr4
+  WHERE dia IS NOT NULL AND dia <> ''
+    AND NOT coalesce(regexp_full_match(dia, '{_q.DECIMAL_RE}')
+                     AND abs(TRY_CAST(dia AS DECIMAL(18,6))) < 1000000000000, false)
+UNION ALL
+SELECT row_id, snapshot_id, 'weld_date', weld_date FROM dr4
+  WHERE _tok IS NOT NULL AND NOT {_q.valid_date('_y', '_m', '_d')}"""

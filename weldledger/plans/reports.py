@@ -297,3 +297,99 @@ def approx_weight_quantiles_by_area(spark: SparkSession, base_dir: str) -> DataF
     )
 
 
+
+
+# ----------------------------------------------------------- reference SQL
+
+from weldledger.plans import sql_parts as _q  # noqa: E402
+
+_PROGRESS_FILTER = "area = 'UNIT-100' AND contractor = 'DELTA FAB'"
+
+WELDING_PROGRESS_REPORT_SQL = f"""WITH {_q.current_ctes()},
+p AS ({_q.weld_progress_select('site', f"(SELECT * FROM cur WHERE {_PROGRESS_FILTER})")})
+SELECT s.site, coalesce(total_joints, 0) AS total_joints, coalesce(done_joints, 0) AS done_joints,
+  coalesce(pending_joints, 0) AS pending_joints, coalesce(total_dia, 0) AS total_dia,
+  coalesce(done_dia, 0) AS done_dia, coalesce(pending_dia, 0) AS pending_dia,
+  coalesce(progress_pct, 0) AS progress_pct, coalesce(progress_deg, 0) AS progress_deg
+FROM (SELECT DISTINCT site FROM latest) s LEFT JOIN p USING (site)"""
+
+WELD_PROGRESS_BY_SNAPSHOT_SQL = f"WITH {_q.cleaned_register_ctes()} {_q.weld_progress_select('snapshot_id', 'reg')}"
+WELD_PROGRESS_BY_AREA_SQL = f"WITH {_q.current_ctes()} {_q.weld_progress_select('site, area', 'cur')}"
+WELD_PROGRESS_BY_LINE_SQL = f"WITH {_q.current_ctes()} {_q.weld_progress_select('site, line_no', 'cur')}"
+WELD_PROGRESS_BY_CONTRACTOR_SQL = f"WITH {_q.current_ctes()} {_q.weld_progress_select('site, contractor', 'cur')}"
+
+
+def _rt_rows_sql(source: str, by: str) -> str:
+    """Four status rows per group of ``source`` (groups with any row), zeros included."""
+    w = _q.weight()
+    on = " AND ".join(f"grid.{c.strip()} IS NOT DISTINCT FROM c.{c.strip()}" for c in by.split(","))
+    return f"""scoped AS (SELECT {by}, {_q.in_scope()} AS _in, {_q.rt_status()} AS _st, {w} AS _w FROM {source}),
+groups AS (SELECT DISTINCT {by} FROM scoped),
+statuses AS (SELECT * FROM (VALUES ('ACC', 1), ('PENDING', 2), ('REP', 3), ('OTHER', 4)) AS v(rt_status, _ord)),
+counts AS (SELECT {by}, _st AS rt_status, count(*) AS joints, sum(_w) AS dia FROM scoped WHERE _in GROUP BY {by}, _st),
+grid AS (SELECT g.*, s.rt_status, s._ord FROM groups g CROSS JOIN statuses s),
+rows4 AS (SELECT grid.*, coalesce(c.joints, 0) AS joints, coalesce(c.dia, 0) AS dia
+          FROM grid LEFT JOIN counts c ON grid.rt_status = c.rt_status AND {on})"""
+
+
+RT_BREAKDOWN_BY_SNAPSHOT_SQL = f"""WITH {_q.cleaned_register_ctes()}, {_rt_rows_sql('reg', 'snapshot_id')}
+SELECT snapshot_id, rt_status, joints, CAST(dia AS DOUBLE) AS dia FROM rows4"""
+
+RT_PROGRESS_BY_SNAPSHOT_SQL = f"""WITH {_q.cleaned_register_ctes()}, {_rt_rows_sql('reg', 'snapshot_id')}
+SELECT snapshot_id, sum(joints) AS scope_joints, CAST(sum(dia) AS DOUBLE) AS scope_dia,
+  CAST(sum(dia) FILTER (WHERE rt_status = 'ACC') AS DOUBLE) AS acc_dia,
+  {_q.pct("sum(dia) FILTER (WHERE rt_status = 'ACC')", 'sum(dia)')} AS acc_pct
+FROM rows4 GROUP BY snapshot_id"""
+
+RT_STATUS_SHARES_BY_SNAPSHOT_SQL = f"""WITH {_q.cleaned_register_ctes()}, {_rt_rows_sql('reg', 'snapshot_id')},
+t AS (SELECT *, sum(dia) OVER (PARTITION BY snapshot_id) AS _scope FROM rows4),
+d AS (SELECT *, CASE WHEN _scope > 0 THEN CAST(dia AS DOUBLE) / CAST(_scope AS DOUBLE) * 360 ELSE 0 END AS deg FROM t)
+SELECT snapshot_id, rt_status, deg,
+  coalesce(sum(deg) OVER (PARTITION BY snapshot_id ORDER BY _ord ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start_deg,
+  CASE WHEN rt_status = 'OTHER' THEN 360.0
+       ELSE sum(deg) OVER (PARTITION BY snapshot_id ORDER BY _ord ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS end_deg
+FROM d"""
+
+RT_PROGRESS_BY_AREA_SQL = f"""WITH {_q.current_ctes()}, {_rt_rows_sql('cur', 'site, area')}
+SELECT site, area, sum(joints) AS scope_joints, CAST(sum(dia) AS DOUBLE) AS scope_dia,
+  CAST(sum(dia) FILTER (WHERE rt_status = 'ACC') AS DOUBLE) AS acc_dia,
+  {_q.pct("sum(dia) FILTER (WHERE rt_status = 'ACC')", 'sum(dia)')} AS acc_pct
+FROM rows4 GROUP BY site, area"""
+
+RT_BREAKDOWN_BY_CONTRACTOR_SQL = f"""WITH {_q.current_ctes()}, {_rt_rows_sql('cur', 'site, contractor')},
+t AS (SELECT *, sum(joints) OVER (PARTITION BY site, contractor) AS _sj,
+        sum(dia) OVER (PARTITION BY site, contractor) AS _sd,
+        sum(CASE WHEN rt_status = 'ACC' THEN dia END) OVER (PARTITION BY site, contractor) AS _ad FROM rows4)
+SELECT site, contractor, rt_status, joints, CAST(dia AS DOUBLE) AS dia, {_q.pct('_ad', '_sd')} AS acc_pct
+FROM t WHERE _sj > 0"""
+
+MONTHLY_WELD_OUTPUT_SQL = f"""WITH {_q.current_ctes()}
+SELECT site, CASE WHEN regexp_full_match(weld_date, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}')
+   AND {_q.valid_date('CAST(substr(weld_date, 7, 4) AS INT)', 'CAST(substr(weld_date, 4, 2) AS INT)', 'CAST(substr(weld_date, 1, 2) AS INT)')}
+   THEN substr(weld_date, 7, 4) || '-' || substr(weld_date, 4, 2) END AS month,
+  count(*) AS joints, CAST(sum({_q.weight()}) AS DOUBLE) AS dia
+FROM cur WHERE {_q.present('fw_report_no')} GROUP BY ALL"""
+
+TOP_PENDING_LINES_SQL = f"""WITH {_q.current_ctes()},
+l AS (SELECT site, line_no, coalesce(sum(CASE WHEN NOT {_q.present('fw_report_no')} THEN {_q.weight()} END), 0) AS p,
+        count(*) FILTER (WHERE NOT {_q.present('fw_report_no')}) AS pending_joints
+      FROM cur WHERE line_no IS NOT NULL AND line_no <> '' GROUP BY site, line_no),
+r AS (SELECT *, row_number() OVER (PARTITION BY site ORDER BY p DESC, line_no COLLATE "binary") AS rank FROM l)
+SELECT site, CAST(rank AS INT) AS rank, line_no, CAST(p AS DOUBLE) AS pending_dia, pending_joints FROM r WHERE rank <= 20"""
+
+CONTRACTOR_ACCEPTANCE_RANKING_SQL = f"""WITH {_q.current_ctes()},
+s AS (SELECT contractor, count(*) AS scope_joints, sum({_q.weight()}) AS sd,
+        coalesce(sum(CASE WHEN {_q.rt_status()} = 'ACC' THEN {_q.weight()} END), 0) AS ad
+      FROM cur WHERE contractor IS NOT NULL AND contractor <> '' AND {_q.in_scope()} GROUP BY contractor),
+p AS (SELECT contractor, scope_joints, CAST(sd AS DOUBLE) AS scope_dia, CAST(ad AS DOUBLE) AS acc_dia,
+        {_q.pct('ad', 'sd')} AS acc_pct FROM s)
+SELECT *, CAST(rank() OVER (ORDER BY acc_pct DESC) AS INT) AS rank FROM p"""
+
+REPAIR_RATE_BY_WELDER_SQL = f"""WITH {_q.current_ctes()},
+w AS (SELECT site, unnest(list_distinct(list_filter(list_transform(string_split(welder_no, '/'), lambda p: {_q.strip('p')}),
+              lambda p: p <> ''))) AS welder,
+        coalesce(contains(r1_result, 'REP') OR contains(r2_result, 'REP') OR contains(r3_result, 'REP'), false) AS rep
+      FROM cur WHERE {_q.in_scope()} AND r1_result IS NOT NULL AND r1_result <> '')
+SELECT site, welder, count(*) AS tested_joints, count(*) FILTER (WHERE rep) AS repaired_joints,
+  CAST(trunc(CAST(count(*) FILTER (WHERE rep) AS DOUBLE) * 100 / count(*)) AS BIGINT) AS repair_pct
+FROM w GROUP BY site, welder"""
