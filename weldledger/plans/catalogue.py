@@ -101,3 +101,43 @@ def load_latest_register(spark: SparkSession, base_dir: str) -> DataFrame:
         read_table(spark, base_dir, "weld_joints"),
         run_dir(spark, "current_register"),
     )
+
+
+# ----------------------------------------------------------- reference SQL
+
+from weldledger.plans import sql_parts as _q  # noqa: E402
+from weldledger.schema import TEXT_COLUMNS  # noqa: E402
+
+LATEST_SNAPSHOT_PER_SITE_SQL = f"WITH {_q.latest_ctes()} SELECT site, snapshot_id, path, modified_at FROM latest"
+
+_LABEL = f"""CASE WHEN contains(regexp_extract(path, '[^/]*$'), '{"Merged_Master_Data_EXCEL_"}')
+       AND len(string_split(replace(regexp_extract(path, '[^/]*$'), '.xlsx', ''), '_')) >= 7
+  THEN substr(string_split(replace(regexp_extract(path, '[^/]*$'), '.xlsx', ''), '_')[5], 1, 2) || '-'
+    || substr(string_split(replace(regexp_extract(path, '[^/]*$'), '.xlsx', ''), '_')[5], 3, 3) || '-'
+    || substr(string_split(replace(regexp_extract(path, '[^/]*$'), '.xlsx', ''), '_')[5], 6) || ' at '
+    || substr(string_split(replace(regexp_extract(path, '[^/]*$'), '.xlsx', ''), '_')[6], 1, 2) || ':'
+    || substr(string_split(replace(regexp_extract(path, '[^/]*$'), '.xlsx', ''), '_')[6], 3, 2) || ' '
+    || string_split(replace(regexp_extract(path, '[^/]*$'), '.xlsx', ''), '_')[7]
+  ELSE strftime({_q.local('modified_at')}, '%d-%b-%Y at %I:%M %p') END"""
+
+SNAPSHOT_LABELS_SQL = f"SELECT snapshot_id, {_LABEL} AS label FROM snapshots"
+
+LAST_UPDATED_BANNER_SQL = f"WITH {_q.latest_ctes()} SELECT site, snapshot_id, path, {_LABEL} AS label FROM latest"
+
+LOAD_LATEST_REGISTER_SQL = f"""WITH {_q.current_ctes()}
+SELECT cur.* FROM cur JOIN snapshots s USING (snapshot_id) WHERE list_contains(s.sheet_names, 'Master_Data')"""
+
+SNAPSHOT_VALIDATION_REPORT_SQL = f"""WITH h AS (
+  SELECT snapshot_id, site, sheet_names, unnest(headers) AS header, generate_subscripts(headers, 1) - 1 AS pos FROM snapshots),
+r AS (SELECT snapshot_id,
+        bool_or(contains(upper(header), 'DIA')) AS has_diameter,
+        bool_or(contains(upper(header), 'F&W REPORT')) AS has_weld_report,
+        bool_or(upper({_q.strip('header')}) IN ('RT NO', 'RT NO.') OR starts_with(upper({_q.strip('header')}), 'XR NO')) AS has_xr_number
+      FROM h GROUP BY snapshot_id),
+c AS (SELECT snapshot_id, count(*) AS rows,
+        count(*) FILTER (WHERE {" AND ".join(f"{c} IS NULL" for c in TEXT_COLUMNS)}) AS blank_rows
+      FROM weld_joints GROUP BY snapshot_id)
+SELECT s.snapshot_id, s.site, list_contains(s.sheet_names, 'Master_Data') AS has_register,
+  coalesce(r.has_diameter, false) AS has_diameter, coalesce(r.has_weld_report, false) AS has_weld_report,
+  coalesce(r.has_xr_number, false) AS has_xr_number, coalesce(c.rows, 0) AS rows, coalesce(c.blank_rows, 0) AS blank_rows
+FROM snapshots s LEFT JOIN r USING (snapshot_id) LEFT JOIN c USING (snapshot_id)"""

@@ -48,3 +48,16 @@ def search_export_workbooks(spark: SparkSession, base_dir: str, clock: dt.dateti
     """Write the search download as typed workbooks, one per line; return the manifest."""
     table = search_result_table(spark, base_dir)
     return export_workbooks(table, run_dir(spark, "export_xlsx"), EXPORT_PREFIX, file_stamp(clock), EXPORT_NOTE)
+
+
+# ----------------------------------------------------------- reference SQL
+
+from weldledger.plans import sql_parts as _q  # noqa: E402
+from weldledger.sources.exports import MAX_DATA_ROWS  # noqa: E402
+
+SEARCH_EXPORT_WORKBOOKS_SQL = f"""WITH {_q.current_ctes()},
+r AS (SELECT row_number() OVER (ORDER BY row_id) AS serial_no, line_no FROM cur
+      WHERE area = 'PIPE RACK' AND r1_result = 'ACC' AND contains(upper(contractor), 'DELTA'))
+SELECT coalesce(line_no, '') AS line_no, CAST(ceil(count(*) / {MAX_DATA_ROWS}) AS INT) AS workbooks,
+  count(*) AS data_rows, min(serial_no) AS first_serial, max(serial_no) AS last_serial
+FROM r GROUP BY ALL"""

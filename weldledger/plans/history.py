@@ -118,3 +118,80 @@ def current_joint_state_merge(spark: SparkSession, base_dir: str) -> DataFrame:
         read_table(spark, base_dir, "weld_joints"),
         run_dir(spark, "joint_table"),
     )
+
+
+# ----------------------------------------------------------- reference SQL
+
+from weldledger.plans import sql_parts as _q  # noqa: E402
+from weldledger.schema import TEXT_COLUMNS  # noqa: E402
+
+_STATES = f"""ord AS (SELECT snapshot_id, site, modified_at,
+    row_number() OVER (PARTITION BY site ORDER BY modified_at, path DESC) AS seq,
+    lag(snapshot_id) OVER (PARTITION BY site ORDER BY modified_at, path DESC) AS previous_snapshot_id FROM snapshots),
+ct AS ({_q.cleaned_text_select()}),
+k AS (SELECT o.site, o.modified_at, o.seq, o.previous_snapshot_id, ct.* FROM ct JOIN ord o USING (snapshot_id)
+      WHERE line_no IS NOT NULL AND line_no <> '' AND joint_no IS NOT NULL AND joint_no <> ''),
+st AS (SELECT *, CAST({_q.weight()} AS DOUBLE) AS weight, {_q.present('fw_report_no')} AS welded,
+         CASE WHEN {_q.in_scope()} THEN {_q.rt_status()} ELSE 'OUT' END AS rt_status,
+         bool_or({_q.present('fw_report_no')}) OVER (PARTITION BY snapshot_id, line_no, joint_no) AS any_welded
+       FROM k QUALIFY row_number() OVER (PARTITION BY snapshot_id, line_no, joint_no ORDER BY sheet_row) = 1),
+pairs AS (SELECT n.*, p.welded AS prev_welded, p.rt_status AS prev_rt_status, p.seq AS prev_seq
+          FROM st n LEFT JOIN st p ON p.site = n.site AND p.line_no = n.line_no AND p.joint_no = n.joint_no
+            AND p.seq = n.seq - 1)"""
+
+JOINT_STATUS_TIMELINE_SQL = f"""WITH {_STATES}
+SELECT site, snapshot_id, modified_at, line_no, joint_no, weight, welded, rt_status FROM st"""
+
+NEWLY_WELDED_BETWEEN_SNAPSHOTS_SQL = f"""WITH {_STATES}
+SELECT site, snapshot_id, previous_snapshot_id, line_no, joint_no, weight FROM pairs
+WHERE seq > 1 AND welded AND NOT coalesce(prev_welded, false)"""
+
+WELDED_STATUS_REVERSALS_SQL = f"""WITH {_STATES}
+SELECT site, snapshot_id, previous_snapshot_id, line_no, joint_no, fw_report_no FROM pairs
+WHERE prev_seq IS NOT NULL AND prev_welded AND NOT welded"""
+
+RT_STATUS_TRANSITIONS_SQL = f"""WITH {_STATES}
+SELECT site, snapshot_id, previous_snapshot_id, prev_rt_status AS from_status, rt_status AS to_status, count(*) AS joints
+FROM pairs WHERE prev_seq IS NOT NULL GROUP BY ALL"""
+
+_COMPARED = [c for c in TEXT_COLUMNS if c not in ("sl_no", "line_no", "joint_no")]
+
+REGISTER_CHANGES_BETWEEN_SNAPSHOTS_SQL = f"""WITH {_STATES},
+v AS (SELECT site, seq, line_no, joint_no, ({", ".join(_COMPARED)}) AS v FROM st),
+j AS (SELECT coalesce(n.site, p.site) AS site, coalesce(n.seq, p.seq + 1) AS pair_seq, n.v AS nv, p.v AS pv,
+        n.seq IS NOT NULL AS in_new, p.seq IS NOT NULL AS in_old
+      FROM v n FULL JOIN v p ON p.site = n.site AND p.line_no = n.line_no AND p.joint_no = n.joint_no AND p.seq = n.seq - 1),
+c AS (SELECT site, pair_seq, count(*) FILTER (WHERE in_new AND NOT in_old) AS added,
+        count(*) FILTER (WHERE in_old AND NOT in_new) AS removed,
+        count(*) FILTER (WHERE in_new AND in_old AND nv IS DISTINCT FROM pv) AS changed,
+        count(*) FILTER (WHERE in_new AND in_old AND nv IS NOT DISTINCT FROM pv) AS unchanged FROM j GROUP BY ALL)
+SELECT o.site, o.snapshot_id, o.previous_snapshot_id, coalesce(added, 0) AS added, coalesce(removed, 0) AS removed,
+  coalesce(changed, 0) AS changed, coalesce(unchanged, 0) AS unchanged
+FROM ord o LEFT JOIN c ON c.site = o.site AND c.pair_seq = o.seq WHERE o.seq > 1"""
+
+FIRST_WELDED_SNAPSHOT_SQL = f"""WITH {_STATES},
+f AS (SELECT site, line_no, joint_no, min(seq) AS fs FROM st WHERE any_welded GROUP BY ALL)
+SELECT f.site, f.line_no, f.joint_no, s.snapshot_id, s.modified_at,
+  CAST((SELECT count(*) FROM st x WHERE x.site = f.site AND x.line_no = f.line_no AND x.joint_no = f.joint_no
+        AND x.seq < f.fs) AS INT) AS listed_before
+FROM f JOIN st s ON s.site = f.site AND s.line_no = f.line_no AND s.joint_no = f.joint_no AND s.seq = f.fs"""
+
+PROGRESS_TREND_BY_SITE_SQL = f"""WITH {_q.cleaned_register_ctes()},
+p AS ({_q.weld_progress_select('snapshot_id', 'reg')}),
+j AS (SELECT s.site, p.snapshot_id, s.modified_at, s.path, p.total_dia, p.done_dia, p.progress_pct
+      FROM p JOIN snapshots s USING (snapshot_id))
+SELECT site, snapshot_id, modified_at,
+  CAST(row_number() OVER (PARTITION BY site ORDER BY modified_at, path DESC) AS INT) AS seq,
+  total_dia, done_dia, progress_pct,
+  done_dia - lag(done_dia) OVER (PARTITION BY site ORDER BY modified_at, path DESC) AS done_dia_gain
+FROM j"""
+
+CURRENT_JOINT_STATE_MERGE_SQL = f"""WITH {_STATES},
+s2 AS (SELECT st.*, sn.path FROM st JOIN snapshots sn USING (snapshot_id)),
+newest AS (SELECT * FROM s2 QUALIFY row_number() OVER (PARTITION BY site, line_no, joint_no
+             ORDER BY modified_at DESC, path) = 1),
+oldest AS (SELECT site, line_no, joint_no, snapshot_id AS first_snapshot_id FROM s2
+           QUALIFY row_number() OVER (PARTITION BY site, line_no, joint_no ORDER BY modified_at, path DESC) = 1)
+SELECT n.site, n.line_no, n.joint_no, {", ".join("n." + c for c in TEXT_COLUMNS if c not in ("line_no", "joint_no"))},
+  n.snapshot_id, o.first_snapshot_id
+FROM newest n JOIN oldest o USING (site, line_no, joint_no)"""

@@ -30,3 +30,30 @@ def append_feedback_events(spark: SparkSession, base_dir: str, log_dir: str) ->
 def feedback_log_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append feedback submissions to a new suggestions log and return its records."""
     return append_feedback_events(spark, base_dir, run_dir(spark, "feedback_log"))
+
+
+# ----------------------------------------------------------- reference SQL
+
+from weldledger.plans import sql_parts as _q  # noqa: E402
+from weldledger.plans.activity import SEARCH_LOG_RECORDS_SQL  # noqa: E402
+
+# The log holds exactly one record per logged request.
+SEARCH_LOG_BATCH_SQL = SEARCH_LOG_RECORDS_SQL
+
+# Read back, the log's rows are the records without their event ids.
+SEARCH_LOG_READ_SQL = f"SELECT date_time, user_name, search_query FROM ({SEARCH_LOG_RECORDS_SQL})"
+
+FEEDBACK_LOG_BATCH_SQL = f"""SELECT feedback_id,
+  '[' || strftime({_q.local('ts')}, '%Y-%m-%d %I:%M:%S %p') || '] ' || {_q.strip('user_name')} || ': ' || {_q.strip('text')} AS value
+FROM feedback_events WHERE {_q.strip('text')} <> ''"""
+
+# Read back as lines, each record splits at its inner newlines.
+FEEDBACK_LOG_READ_SQL = f"SELECT unnest(string_split(value, chr(10))) AS value FROM ({FEEDBACK_LOG_BATCH_SQL})"
+
+SEARCH_EVENTS_HOURLY_SQL = f"""WITH e AS (SELECT DISTINCT ON (event_id) * FROM search_events
+  WHERE date_diff('microsecond', ts, arrived_at) <= 72 * 3600000000)
+SELECT date_trunc('hour', ts) AS window_start, page, count(*) AS requests,
+  count(DISTINCT upper({_q.strip('user_name')})) AS users FROM e GROUP BY ALL"""
+
+INGEST_REGISTER_SNAPSHOTS_SQL = f"""WITH {_q.cleaned_register_ctes()}
+SELECT s.site, reg.* FROM reg JOIN snapshots s USING (snapshot_id) WHERE list_contains(s.sheet_names, 'Master_Data')"""

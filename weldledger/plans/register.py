@@ -230,3 +230,16 @@ SELECT row_id, snapshot_id, 'inch_dia' AS problem, dia AS value FROM dr4
 UNION ALL
 SELECT row_id, snapshot_id, 'weld_date', weld_date FROM dr4
   WHERE _tok IS NOT NULL AND NOT {_q.valid_date('_y', '_m', '_d')}"""
+
+TYPE_EXPORT_CELLS_SQL = f"""WITH {_q.cleaned_register_ctes()},
+c AS ({" UNION ALL ".join(f"SELECT row_id, '{c}' AS column_name, {c} AS v FROM reg" for c in TEXT_COLUMNS)}),
+s AS (SELECT row_id, column_name, v, {_q.strip('v')} AS s FROM c WHERE v IS NOT NULL AND v <> ''),
+n AS (SELECT *, NOT (length(s) > 1 AND starts_with(s, '0') AND substr(s, 2, 1) <> '.')
+        AND regexp_full_match(s, '{_q.DECIMAL_RE}')
+        AND length(regexp_replace(regexp_replace(regexp_replace(s, '[eE].*$', ''), '[^0-9]', '', 'g'), '^0+|0+$', '', 'g')) <= 15
+        AS numeric FROM s),
+x AS (SELECT *, CASE WHEN numeric THEN TRY_CAST(s AS DOUBLE) END AS x FROM n),
+k AS (SELECT *, CASE WHEN x IS NOT NULL AND isfinite(x) AND x = floor(x) AND abs(x) < 9223372036854775808.0 THEN 'int'
+                     WHEN x IS NOT NULL AND isfinite(x) THEN 'float' ELSE 'text' END AS kind FROM x)
+SELECT row_id, column_name, kind, CASE WHEN kind = 'int' THEN CAST(x AS BIGINT) END AS int_value,
+  CASE WHEN kind = 'float' THEN x END AS float_value, v AS text_value FROM k"""

@@ -393,3 +393,48 @@ w AS (SELECT site, unnest(list_distinct(list_filter(list_transform(string_split(
 SELECT site, welder, count(*) AS tested_joints, count(*) FILTER (WHERE rep) AS repaired_joints,
   CAST(trunc(CAST(count(*) FILTER (WHERE rep) AS DOUBLE) * 100 / count(*)) AS BIGINT) AS repair_pct
 FROM w GROUP BY site, welder"""
+
+RADIOGRAPHY_REPORT_SQL = f"""WITH {_q.current_ctes()},
+f AS (SELECT * FROM cur WHERE {_PROGRESS_FILTER}),
+sites AS (SELECT DISTINCT site FROM latest),
+scoped AS (SELECT site, {_q.rt_status()} AS _st, {_q.weight()} AS _w FROM f WHERE {_q.in_scope()}),
+statuses AS (SELECT * FROM (VALUES ('ACC', 1), ('PENDING', 2), ('REP', 3), ('OTHER', 4)) AS v(rt_status, _ord)),
+g AS (SELECT s.site, t.rt_status, t._ord, count(sc._w) AS joints, coalesce(sum(sc._w), 0) AS dia
+      FROM sites s CROSS JOIN statuses t LEFT JOIN scoped sc ON sc.site = s.site AND sc._st = t.rt_status
+      GROUP BY s.site, t.rt_status, t._ord),
+t AS (SELECT *, sum(joints) OVER (PARTITION BY site) AS scope_joints, sum(dia) OVER (PARTITION BY site) AS _sd,
+        sum(CASE WHEN rt_status = 'ACC' THEN dia END) OVER (PARTITION BY site) AS _ad FROM g),
+d AS (SELECT *, CASE WHEN _sd > 0 THEN CAST(dia AS DOUBLE) / CAST(_sd AS DOUBLE) * 360 ELSE 0 END AS deg FROM t)
+SELECT site, rt_status, joints, CAST(dia AS DOUBLE) AS dia, scope_joints, CAST(_sd AS DOUBLE) AS scope_dia,
+  {_q.pct('_ad', '_sd')} AS acc_pct, deg,
+  coalesce(sum(deg) OVER (PARTITION BY site ORDER BY _ord ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start_deg,
+  CASE WHEN rt_status = 'OTHER' THEN 360.0
+       ELSE sum(deg) OVER (PARTITION BY site ORDER BY _ord ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS end_deg
+FROM d"""
+
+PROGRESS_ROLLUP_AREA_LINE_SQL = f"""WITH {_q.current_ctes()},
+l AS ({_q.weld_progress_select('site, area, line_no', 'cur')}),
+a AS ({_q.weld_progress_select('site, area', 'cur')}),
+s AS ({_q.weld_progress_select('site', 'cur')})
+SELECT site, 'line' AS level, area, line_no, total_joints, done_joints, total_dia, done_dia, progress_pct FROM l
+UNION ALL SELECT site, 'area', area, NULL, total_joints, done_joints, total_dia, done_dia, progress_pct FROM a
+UNION ALL SELECT site, 'site', NULL, NULL, total_joints, done_joints, total_dia, done_dia, progress_pct FROM s"""
+
+WELDER_MONTHLY_OUTPUT_SQL = f"""WITH {_q.current_ctes()},
+w AS (SELECT site, unnest(list_distinct(list_filter(list_transform(string_split(welder_no, '/'), lambda p: {_q.strip('p')}),
+              lambda p: p <> ''))) AS welder,
+        CASE WHEN regexp_full_match(weld_date, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}')
+          AND {_q.valid_date('CAST(substr(weld_date, 7, 4) AS INT)', 'CAST(substr(weld_date, 4, 2) AS INT)', 'CAST(substr(weld_date, 1, 2) AS INT)')}
+          THEN substr(weld_date, 7, 4) || '-' || substr(weld_date, 4, 2) END AS month, {_q.weight()} AS w
+      FROM cur WHERE {_q.present('fw_report_no')})
+SELECT site, welder, month, count(*) AS joints, CAST(sum(w) AS DOUBLE) AS dia FROM w GROUP BY ALL"""
+
+RT_BACKLOG_JOINTS_SQL = f"""WITH {_q.current_ctes()}
+SELECT row_id, site, line_no, joint_no, xr_no, weld_date,
+  CAST(CASE WHEN regexp_full_match(weld_date, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}')
+    AND {_q.valid_date('CAST(substr(weld_date, 7, 4) AS INT)', 'CAST(substr(weld_date, 4, 2) AS INT)', 'CAST(substr(weld_date, 1, 2) AS INT)')}
+    THEN date_diff('day', make_date(CAST(substr(weld_date, 7, 4) AS INT), CAST(substr(weld_date, 4, 2) AS INT),
+                                    CAST(substr(weld_date, 1, 2) AS INT)),
+                   CAST({_q.local('modified_at')} AS DATE)) END AS INT) AS waiting_days
+FROM cur JOIN (SELECT snapshot_id, modified_at FROM snapshots) USING (snapshot_id)
+WHERE {_q.present('fw_report_no')} AND {_q.in_scope()} AND {_q.rt_status()} = 'PENDING'"""
