@@ -42,3 +42,37 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", limit:
     n = small.limit(limit + 1).count()
     side = F.broadcast(small) if n <= limit else small
     return big.join(side, on, how)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per Spark context.
+
+    Python tasks (workbook decoding and writing) refer to library functions by
+    module; the package is zipped into the shared folder and added with
+    ``addPyFile`` so every executor can import it.
+    """
+    import io
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    from weldledger.sources.xlsx import write_file
+
+    target = f"{run_dir(spark, 'pyfiles')}/weldledger.zip"
+    write_file(target, buf.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(key)

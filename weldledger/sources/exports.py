@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from weldledger.functions.cells import type_cells
 from weldledger.operators.numbering import number_rows
 from weldledger.operators.quality import EMPTY_DISPLAY_TOKENS
+from weldledger.session import ship_package
 from weldledger.sources.logs import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from weldledger.sources.xlsx import MAX_SHEET_ROWS, workbook_bytes, write_file
 
@@ -104,6 +105,7 @@ def export_workbooks(table: DataFrame, out_dir: str, prefix: str, stamp: str, no
     further workbooks, so no task holds more than one sheet of rows.  Returns
     a manifest: (by, workbooks, data_rows, first_serial, last_serial).
     """
+    ship_package(table.sparkSession)
     cols = list(table.columns)
     header = _header(cols)
     typed = table.withColumn("_group", F.coalesce(F.col(by).cast("string"), F.lit("")))

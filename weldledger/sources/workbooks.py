@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weldledger.schema import ROW_ID_SHIFT, TEXT_COLUMNS
+from weldledger.session import ship_package
 from weldledger.sources.xlsx import read_file, read_sheet
 
 # Cell texts that a spreadsheet load reads as missing (exact, case-sensitive).
@@ -92,6 +93,7 @@ def read_workbooks(
                 if out:
                     yield pd.DataFrame(out, columns=["row_id", "snapshot_id", "sheet_row", *cols])
 
+    ship_package(files.sparkSession)
     # One workbook per task where possible, at most a few tasks per core.
     n = files.count()
     tasks = max(1, min(n, files.sparkSession.sparkContext.defaultParallelism * 4))
