@@ -149,3 +149,18 @@ def test_prune_empty_columns(spark):
 def test_register_columns_are_kept_in_order(spark):
     df = clean_register(register(spark, HAND_REGISTER))
     assert tuple(df.columns) == REGISTER_COLUMNS
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
+    from weldledger.plans import activity, catalogue
+
+    jobs = [catalogue.latest_snapshot_per_site, catalogue.snapshot_labels, activity.search_log_records,
+            activity.duplicate_feedback_submissions]
+    before = [sorted(map(tuple, j(spark, sf0001).collect())) for j in jobs]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = [sorted(map(tuple, j(spark, sf0001).collect())) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after

@@ -31,14 +31,32 @@ def local_day(ts_utc: Column) -> Column:
     return F.to_date(to_local(ts_utc))
 
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def epoch_micros(ts_utc: Column) -> Column:
+    """Microseconds since 1970-01-01 of a zone-less UTC timestamp.
+
+    Built from its date and clock fields, which never involve the session
+    time zone (casting a zone-less timestamp to an instant would).
+    """
+    seconds = F.date_part(F.lit("SECOND"), ts_utc)
+    return (
+        F.unix_date(F.to_date(ts_utc)).cast("bigint") * F.lit(_MICROS_PER_DAY)
+        + F.hour(ts_utc).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(ts_utc).cast("bigint") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("bigint")
+    )
 
 
 def ntz_to_instant(ts_utc: Column) -> Column:
     """A zone-less UTC timestamp as an instant (TIMESTAMP), whatever the session time zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), ts_utc))
+    return F.timestamp_micros(epoch_micros(ts_utc))
 
 
 def instant_to_ntz(instant: Column) -> Column:
     """An instant as a zone-less UTC timestamp, whatever the session time zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH_NTZ))
+    micros = F.unix_micros(instant)
+    days = F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int")
+    rest = (micros - days.cast("bigint") * F.lit(_MICROS_PER_DAY)).cast("decimal(18,0)") / F.lit(1_000_000)
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(days, F.lit(0), F.lit(0), rest.cast("decimal(18,6)"))

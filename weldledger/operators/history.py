@@ -43,21 +43,26 @@ def keyed_rows(catalogue: DataFrame, joints: DataFrame) -> DataFrame:
     return join_small(rows, order, "snapshot_id")
 
 
-def joint_states(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS, facts: bool = True) -> DataFrame:
-    """One row per (snapshot, joint key): the values of its speaking row.
+FACTS = ("weight", "welded", "rt_status")
 
-    Adds ``weight`` (double), ``welded`` and ``rt_status`` (or OUT) when
-    ``facts`` is set, plus ``any_welded``: whether any row of the key is welded.
+
+def _fact(name: str) -> Column:
+    if name == "weight":
+        return weight_expr().cast("double").alias("weight")
+    if name == "welded":
+        return welded_expr().alias("welded")
+    return F.when(in_rt_scope_expr(), rt_status_expr()).otherwise(F.lit(OUT_OF_SCOPE)).alias("rt_status")
+
+
+def joint_states(rows: DataFrame, columns: Sequence[str] = (), facts: Sequence[str] = FACTS) -> DataFrame:
+    """One row per (snapshot, joint key): the given columns and facts of its speaking row.
+
+    Facts are ``weight`` (double), ``welded`` and ``rt_status`` (or OUT).
+    ``any_welded`` tells whether any row of the key is welded.  Only the
+    requested values travel through the aggregate.
     """
     carried = [c for c in columns if c not in ("line_no", "joint_no")]
-    fact_cols = []
-    if facts:
-        fact_cols = [
-            weight_expr().cast("double").alias("weight"),
-            welded_expr().alias("welded"),
-            F.when(in_rt_scope_expr(), rt_status_expr()).otherwise(F.lit(OUT_OF_SCOPE)).alias("rt_status"),
-        ]
-    speaking = F.min(F.struct(F.col("sheet_row"), *[F.col(c) for c in carried], *fact_cols)).alias("_s")
+    speaking = F.min(F.struct(F.col("sheet_row"), *[F.col(c) for c in carried], *[_fact(f) for f in facts])).alias("_s")
     keys = ["site", "snapshot_id", "modified_at", "seq", "previous_snapshot_id", "line_no", "joint_no"]
     agg = rows.groupBy(*keys).agg(speaking, F.bool_or(welded_expr()).alias("any_welded"))
     return agg.select(*keys, "_s.*", "any_welded")

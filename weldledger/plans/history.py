@@ -23,23 +23,24 @@ def joint_status_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     return st.select("site", "snapshot_id", "modified_at", "line_no", "joint_no", "weight", "welded", "rt_status")
 
 
+
 def newly_welded_between_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Joints welded in a workbook but not welded (or not listed) in the site's previous one."""
-    pairs = consecutive(_states(spark, base_dir), "left").filter(F.col("seq") > 1)
+    pairs = consecutive(_states(spark, base_dir, facts=("weight", "welded")), "left").filter(F.col("seq") > 1)
     new = pairs.filter(F.col("welded") & ~F.coalesce(F.col("prev_welded"), F.lit(False)))
     return new.select("site", "snapshot_id", "previous_snapshot_id", "line_no", "joint_no", "weight")
 
 
 def welded_status_reversals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Joints welded in one workbook but shown not welded in the site's next one."""
-    pairs = consecutive(_states(spark, base_dir), "inner")
+    pairs = consecutive(_states(spark, base_dir, columns=("fw_report_no",), facts=("welded",)), "inner")
     rev = pairs.filter(F.col("prev_welded") & ~F.col("welded"))
     return rev.select("site", "snapshot_id", "previous_snapshot_id", "line_no", "joint_no", "fw_report_no")
 
 
 def rt_status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many joints moved between each pair of RT statuses from one workbook to the next."""
-    pairs = consecutive(_states(spark, base_dir), "inner")
+    pairs = consecutive(_states(spark, base_dir, facts=("rt_status",)), "inner")
     return pairs.groupBy(
         "site",
         "snapshot_id",
@@ -52,7 +53,7 @@ def rt_status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
 def register_changes_between_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Joints added, removed, edited and unchanged from each workbook to the site's next one."""
     catalogue = read_table(spark, base_dir, "snapshots")
-    states = _states(spark, base_dir, facts=False).select(
+    states = _states(spark, base_dir, columns=COMPARED_COLUMNS, facts=()).select(
         "site", "seq", "line_no", "joint_no", F.struct(*COMPARED_COLUMNS).alias("v")
     )
     pairs = consecutive(states, "full")
@@ -75,7 +76,7 @@ def register_changes_between_snapshots(spark: SparkSession, base_dir: str) -> Da
 
 def first_welded_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every joint ever welded, the oldest workbook showing it welded."""
-    states = _states(spark, base_dir, columns=(), facts=False)
+    states = _states(spark, base_dir, facts=())
     key = ["site", "line_no", "joint_no"]
     first = (
         states.filter("any_welded")

@@ -35,10 +35,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join a large table with a side that is usually small.
 
-    The small side is counted first (a cheap job over a catalogue-sized table);
-    it is broadcast only when that count is within ``limit``, otherwise the
-    join shuffles both sides as usual.
+    With adaptive execution on, the join is planned as usual and Spark
+    broadcasts the small side only when its measured size at run time is
+    under ``spark.sql.adaptive.autoBroadcastJoinThreshold``, keeping the
+    shuffle join otherwise.  Without it, the small side is counted first and
+    broadcast only when it has at most ``limit`` rows.
     """
+    spark = big.sparkSession
+    if spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
+        return big.join(small, on, how)
     n = small.limit(limit + 1).count()
     side = F.broadcast(small) if n <= limit else small
     return big.join(side, on, how)

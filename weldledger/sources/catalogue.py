@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weldledger.functions.times import LABEL_FORMAT, local_stamp
+from weldledger.functions.times import LABEL_FORMAT, epoch_micros, local_stamp
 from weldledger.operators.clean import clean_register
 from weldledger.schema import REGISTER_COLUMNS, TEXT_COLUMNS
 from weldledger.session import join_small
@@ -22,13 +22,9 @@ STAMP_MARKER = "Merged_Master_Data_EXCEL_"
 # The sheet that holds the register.
 REGISTER_SHEET = "Master_Data"
 
-_FAR_FUTURE = "TIMESTAMP_NTZ'9999-12-31 00:00:00'"
-
-
 def recency_key() -> Column:
     """Sorts ascending from the newest file; ties go to the smaller path."""
-    age = F.timestamp_diff("MICROSECOND", F.col("modified_at"), F.expr(_FAR_FUTURE))
-    return F.struct(age.alias("age"), F.col("path").alias("path"))
+    return F.struct((-epoch_micros(F.col("modified_at"))).alias("age"), F.col("path").alias("path"))
 
 
 def latest_snapshot(catalogue: DataFrame, by: tuple[str, ...] = ("site",)) -> DataFrame:

@@ -42,7 +42,7 @@ def _rounds(spark: SparkSession, table: str) -> DataFrame:
 
 def _key_states(catalogue: DataFrame, joints: DataFrame) -> DataFrame:
     """Per (snapshot, joint key): the speaking row's values and the snapshot's recency."""
-    states = joint_states(keyed_rows(catalogue, joints), columns=VALUE_COLUMNS, facts=False)
+    states = joint_states(keyed_rows(catalogue, joints), columns=VALUE_COLUMNS, facts=())
     paths = catalogue.select("snapshot_id", "path")
     return states.join(paths, "snapshot_id").select(
         *KEY, *VALUE_COLUMNS, "snapshot_id", "modified_at", "path"

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from weldledger.functions.text import normalize_user
-from weldledger.functions.times import instant_to_ntz, ntz_to_instant
+from weldledger.functions.times import epoch_micros, instant_to_ntz, ntz_to_instant
 
 LATENESS_HOURS = 72
 WINDOW = "1 hour"
@@ -24,7 +24,7 @@ WINDOW = "1 hour"
 
 def hourly_counts(events: DataFrame) -> DataFrame:
     """Streaming (window_start, page, requests, users) with window state."""
-    late = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("arrived_at")) > LATENESS_HOURS * 3_600_000_000
+    late = (epoch_micros(F.col("arrived_at")) - epoch_micros(F.col("ts"))) > LATENESS_HOURS * 3_600_000_000
     accepted = events.filter(~F.coalesce(late, F.lit(False)))
     keyed = accepted.select(
         ntz_to_instant(F.col("ts")).alias("t"), "page", "event_id", normalize_user(F.col("user_name")).alias("user")
