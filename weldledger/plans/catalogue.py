@@ -14,25 +14,29 @@ from weldledger.sources.catalogue import (
     latest_snapshot,
     snapshot_label,
 )
-from weldledger.sources.tables import read_table
+from weldledger.sources.tables import job, read_table
 
 
+@job
 def latest_snapshot_per_site(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each site's most recently modified workbook."""
     return latest_snapshot(read_table(spark, base_dir, "snapshots"))
 
 
+@job
 def snapshot_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every workbook's 'last updated' label."""
     return read_table(spark, base_dir, "snapshots").select("snapshot_id", snapshot_label().alias("label"))
 
 
+@job
 def last_updated_banner(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per site, the label of the workbook it currently reports from."""
     latest = latest_snapshot(read_table(spark, base_dir, "snapshots"))
     return latest.select("site", "snapshot_id", "path", snapshot_label().alias("label"))
 
 
+@job
 def resolve_column_roles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per snapshot, the columns that play each role, from the original headers."""
     return roles_of(read_table(spark, base_dir, "snapshots"))
@@ -67,6 +71,7 @@ def validation_report(catalogue: DataFrame, joints: DataFrame) -> DataFrame:
     )
 
 
+@job
 def snapshot_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flag workbooks that cannot be used, or can only partly be reported on."""
     return validation_report(read_table(spark, base_dir, "snapshots"), read_table(spark, base_dir, "weld_joints"))
@@ -94,6 +99,7 @@ def store_current_register(catalogue: DataFrame, joints: DataFrame, target: str)
     return spark.read.parquet(f"{target}/register").select("site", *REGISTER_COLUMNS)
 
 
+@job
 def load_latest_register(spark: SparkSession, base_dir: str) -> DataFrame:
     """The load step: store each site's newest register, cleaned, as the current register."""
     return store_current_register(

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weldledger.sources.tables import job
 from weldledger.operators.filters import Chain
 from weldledger.plans.register import SEARCH_CHAIN, SEARCH_CONTAINS, SEARCH_EXACT, search
 from weldledger.plans.reports import current
@@ -24,9 +25,8 @@ EXPORT_PREFIX = "Search_Result"
 EXPORT_CLOCK = dt.datetime(2025, 1, 1, 19, 0)
 
 
-def search_result_table(
-    spark: SparkSession,
-    base_dir: str,
+@job
+def search_result_table(spark: SparkSession, base_dir: str,
     chain: Chain = SEARCH_CHAIN,
     exact=SEARCH_EXACT,
     contains=SEARCH_CONTAINS,
@@ -36,6 +36,7 @@ def search_result_table(
     return prune_empty_columns(found.drop("row_id", "snapshot_id", "sheet_row"))
 
 
+@job
 def search_export_csv(spark: SparkSession, base_dir: str, clock: dt.datetime = EXPORT_CLOCK) -> DataFrame:
     """Write the search download as one time-stamped CSV file; return its records."""
     table = search_result_table(spark, base_dir)
@@ -44,6 +45,7 @@ def search_export_csv(spark: SparkSession, base_dir: str, clock: dt.datetime = E
     return read_csv_records(spark, path, len(table.columns))
 
 
+@job
 def search_export_workbooks(spark: SparkSession, base_dir: str, clock: dt.datetime = EXPORT_CLOCK) -> DataFrame:
     """Write the search download as typed workbooks, one per line; return the manifest."""
     table = search_result_table(spark, base_dir)

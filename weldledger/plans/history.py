@@ -9,7 +9,7 @@ from weldledger.operators.history import COMPARED_COLUMNS, consecutive, joint_st
 from weldledger.operators.progress import weld_progress
 from weldledger.plans.register import cleaned_joints
 from weldledger.sources.catalogue import snapshot_order
-from weldledger.sources.tables import read_table
+from weldledger.sources.tables import job, read_table
 
 
 def _states(spark: SparkSession, base_dir: str, **kw) -> DataFrame:
@@ -17,6 +17,7 @@ def _states(spark: SparkSession, base_dir: str, **kw) -> DataFrame:
     return joint_states(rows, **kw)
 
 
+@job
 def joint_status_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per workbook and joint it lists, with weight, welded flag and RT status."""
     st = _states(spark, base_dir)
@@ -24,6 +25,7 @@ def joint_status_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
+@job
 def newly_welded_between_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Joints welded in a workbook but not welded (or not listed) in the site's previous one."""
     pairs = consecutive(_states(spark, base_dir, facts=("weight", "welded")), "left").filter(F.col("seq") > 1)
@@ -31,6 +33,7 @@ def newly_welded_between_snapshots(spark: SparkSession, base_dir: str) -> DataFr
     return new.select("site", "snapshot_id", "previous_snapshot_id", "line_no", "joint_no", "weight")
 
 
+@job
 def welded_status_reversals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Joints welded in one workbook but shown not welded in the site's next one."""
     pairs = consecutive(_states(spark, base_dir, columns=("fw_report_no",), facts=("welded",)), "inner")
@@ -38,6 +41,7 @@ def welded_status_reversals(spark: SparkSession, base_dir: str) -> DataFrame:
     return rev.select("site", "snapshot_id", "previous_snapshot_id", "line_no", "joint_no", "fw_report_no")
 
 
+@job
 def rt_status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many joints moved between each pair of RT statuses from one workbook to the next."""
     pairs = consecutive(_states(spark, base_dir, facts=("rt_status",)), "inner")
@@ -50,6 +54,7 @@ def rt_status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("joints"))
 
 
+@job
 def register_changes_between_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Joints added, removed, edited and unchanged from each workbook to the site's next one."""
     catalogue = read_table(spark, base_dir, "snapshots")
@@ -74,6 +79,7 @@ def register_changes_between_snapshots(spark: SparkSession, base_dir: str) -> Da
     )
 
 
+@job
 def first_welded_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every joint ever welded, the oldest workbook showing it welded."""
     states = _states(spark, base_dir, facts=())
@@ -91,6 +97,7 @@ def first_welded_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+@job
 def progress_trend_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
     """Welding progress of every site over time, with the gain since the previous workbook."""
     per_snapshot = weld_progress(cleaned_joints(spark, base_dir), ["snapshot_id"])
@@ -109,6 +116,7 @@ def progress_trend_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+@job
 def current_joint_state_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """One up-to-date row per joint, merged workbook by workbook into a joint table."""
     from weldledger.session import run_dir

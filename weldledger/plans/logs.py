@@ -7,26 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from weldledger.operators.activity import search_log_records
 from weldledger.session import run_dir
 from weldledger.sources import logs
-from weldledger.sources.tables import read_table
+from weldledger.sources.tables import job, read_table
 
 
+@job
 def append_search_events(spark: SparkSession, base_dir: str, log_dir: str) -> DataFrame:
     """Append the records of every request not yet in the search log at ``log_dir``."""
     logs.append_search_log(search_log_records(read_table(spark, base_dir, "search_events")), log_dir)
     return logs.search_log_index(spark, log_dir)
 
 
+@job
 def search_log_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append a batch of requests to a new search log and return its records with event ids."""
     return append_search_events(spark, base_dir, run_dir(spark, "search_log"))
 
 
+@job
 def append_feedback_events(spark: SparkSession, base_dir: str, log_dir: str) -> DataFrame:
     """Append every non-blank feedback submission not yet in the suggestions log at ``log_dir``."""
     logs.append_feedback_log(logs.feedback_records(read_table(spark, base_dir, "feedback_events")), log_dir)
     return logs.feedback_log_index(spark, log_dir)
 
 
+@job
 def feedback_log_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append feedback submissions to a new suggestions log and return its records."""
     return append_feedback_events(spark, base_dir, run_dir(spark, "feedback_log"))

@@ -9,29 +9,34 @@ from weldledger.operators.clean import clean_register_text
 from weldledger.operators.facets import facet_value_counts as value_counts
 from weldledger.plans.register import cleaned_joints
 from weldledger.schema import REGISTER_COLUMNS
-from weldledger.sources.tables import read_table
+from weldledger.sources.tables import job, read_table
 
 
+@job
 def register_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per snapshot and column: null, blank and placeholder cells and distinct values."""
     return quality.quality_profile(read_table(spark, base_dir, "weld_joints"))
 
 
+@job
 def approx_facet_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct values per snapshot and column, to pick useful filters."""
     return quality.approx_cardinality(cleaned_joints(spark, base_dir))
 
 
+@job
 def empty_columns_per_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Columns empty throughout each snapshot, which displays and exports hide."""
     return quality.empty_columns(cleaned_joints(spark, base_dir))
 
 
+@job
 def facet_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per distinct offered value of every column of every snapshot."""
     return value_counts(cleaned_joints(spark, base_dir))
 
 
+@job
 def duplicate_joint_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Joint numbers entered more than once on the same line of a snapshot."""
     rows = clean_register_text(read_table(spark, base_dir, "weld_joints").select(*REGISTER_COLUMNS))

@@ -17,7 +17,7 @@ from weldledger.operators.joints import in_rt_scope_expr, rt_status_expr, weight
 from weldledger.operators.numbering import number_rows
 from weldledger.schema import REGISTER_COLUMNS, TEXT_COLUMNS
 from weldledger.session import run_dir
-from weldledger.sources.tables import read_table
+from weldledger.sources.tables import job, read_table
 
 # Typical requests, used when a job is run without its own.
 HOT_LINE_CHAIN: Chain = (("line_no", '8"-PW-1001-A1A'), ("contractor", "nan"), ("area", "PIPE RACK"))
@@ -32,28 +32,33 @@ SEARCH_EXACT = (("r1_result", "acc"),)
 SEARCH_CONTAINS = (("contractor", "delta"),)
 
 
+@job
 def cleaned_joints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every register row with text cleaned and weld dates normalized."""
     return clean_register(read_table(spark, base_dir, "weld_joints").select(*REGISTER_COLUMNS))
 
 
+@job
 def clean_register_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every register row with its 18 text cells trimmed, upper-cased and de-sentinelled."""
     return clean_text_columns(read_table(spark, base_dir, "weld_joints").select(*REGISTER_COLUMNS))
 
 
+@job
 def normalize_weld_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every row's weld date as dd-MM-yyyy text, unreadable tokens kept."""
     wj = read_table(spark, base_dir, "weld_joints")
     return normalize_dates(wj.select("row_id", clean_text(F.col("weld_date")).alias("weld_date")))
 
 
+@job
 def joint_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every row's diameter weight; anything unreadable weighs 0."""
     wj = read_table(spark, base_dir, "weld_joints").select("row_id", clean_text(F.col("inch_dia")).alias("inch_dia"))
     return wj.select("row_id", weight_expr().cast("double").alias("weight"))
 
 
+@job
 def welded_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every row's welded flag, from the presence of its weld report."""
     wj = read_table(spark, base_dir, "weld_joints")
@@ -61,12 +66,14 @@ def welded_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     return wj.select("row_id", welded_expr().alias("welded"))
 
 
+@job
 def rt_scope_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows in radiography scope, all 21 columns cleaned (dates as typed)."""
     rows = clean_text_columns(read_table(spark, base_dir, "weld_joints").select(*REGISTER_COLUMNS))
     return rows.filter(in_rt_scope_expr())
 
 
+@job
 def rt_status_per_joint(spark: SparkSession, base_dir: str) -> DataFrame:
     """ACC, REP, PENDING or OTHER for each row in radiography scope."""
     cols = ["xr_no", "r1_report_no", "r1_result", "r2_result", "r3_result"]
@@ -95,6 +102,7 @@ def unreadable_cells(joints: DataFrame) -> DataFrame:
     )
 
 
+@job
 def quarantine_unreadable_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write unreadable diameter and date cells to a quarantine table and return it.
 
@@ -111,27 +119,32 @@ def register_cells(joints: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) ->
     return joints.unpivot(["row_id"], list(columns), "column_name", "value")
 
 
+@job
 def type_export_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """How a workbook export types every filled cell: int, float or text."""
     cells = register_cells(cleaned_joints(spark, base_dir)).filter(F.col("value") != "")
     return type_cells(cells, "value").select("row_id", "column_name", "kind", "int_value", "float_value", "text_value")
 
 
+@job
 def cascade_filter_rows(spark: SparkSession, base_dir: str, chain: Chain = HOT_LINE_CHAIN) -> DataFrame:
     """Rows surviving an ordered chain of column = value choices."""
     return cascade_filter(cleaned_joints(spark, base_dir), chain)
 
 
+@job
 def facet_values(spark: SparkSession, base_dir: str, chain: Chain = FACET_CHAIN) -> DataFrame:
     """For each step of a chain, the values still on offer after the earlier steps."""
     return facet_values_of(cleaned_joints(spark, base_dir), chain)
 
 
+@job
 def match_exact_rows(spark: SparkSession, base_dir: str, pair: tuple[str, str] = EXACT_JOINT) -> DataFrame:
     """Rows whose cleaned column equals a typed value."""
     return match_exact(cleaned_joints(spark, base_dir), *pair)
 
 
+@job
 def match_contains_rows(spark: SparkSession, base_dir: str, pair: tuple[str, str] = CONTAINS_CONTRACTOR) -> DataFrame:
     """Rows whose cleaned column contains a typed fragment, ignoring case."""
     return match_contains(cleaned_joints(spark, base_dir), *pair)
@@ -149,9 +162,8 @@ def search(
     return numbered.select("serial_no", *[c for c in hits.columns])
 
 
-def search_rows(
-    spark: SparkSession,
-    base_dir: str,
+@job
+def search_rows(spark: SparkSession, base_dir: str,
     chain: Chain = SEARCH_CHAIN,
     exact: Sequence[tuple[str, str]] = SEARCH_EXACT,
     contains: Sequence[tuple[str, str]] = SEARCH_CONTAINS,
@@ -160,6 +172,7 @@ def search_rows(
     return search(cleaned_joints(spark, base_dir), chain, exact, contains)
 
 
+@job
 def number_result_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gapless serial numbers, in row_id order, for the RT-scope rows of all snapshots."""
     scope = rt_scope_rows(spark, base_dir).select("row_id")

@@ -27,7 +27,7 @@ from weldledger.operators.progress import (
 from weldledger.plans.register import cleaned_joints
 from weldledger.schema import RT_STATUSES
 from weldledger.sources.catalogue import current_register, current_sites
-from weldledger.sources.tables import read_table
+from weldledger.sources.tables import job, read_table
 
 # The typical progress-page request: one area and one contractor.
 PROGRESS_CHAIN: Chain = (("area", "UNIT-100"), ("contractor", "DELTA FAB"))
@@ -48,6 +48,7 @@ def _zero() -> Column:
     return F.lit(0).cast("decimal(18,6)")
 
 
+@job
 def current(spark: SparkSession, base_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned rows of every site's newest workbook, with site."""
     return current_register(
@@ -59,6 +60,7 @@ def _sites(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_sites(read_table(spark, base_dir, "snapshots"))
 
 
+@job
 def welding_progress_report(spark: SparkSession, base_dir: str, chain: Chain = PROGRESS_CHAIN) -> DataFrame:
     """The progress page: narrow by a filter chain, then welded share by diameter, per site.
 
@@ -68,6 +70,7 @@ def welding_progress_report(spark: SparkSession, base_dir: str, chain: Chain = P
     return _sites(spark, base_dir).join(prog, "site", "left").select("site", *zero_filled(WELD_PROGRESS_COLUMNS))
 
 
+@job
 def radiography_report(spark: SparkSession, base_dir: str, chain: Chain = PROGRESS_CHAIN) -> DataFrame:
     """The radiography page: RT scope by status with acceptance and circle shares, per site."""
     rows = cascade_filter(current(spark, base_dir), chain)
@@ -90,6 +93,7 @@ def radiography_report(spark: SparkSession, base_dir: str, chain: Chain = PROGRE
 _RT_INPUTS = ("inch_dia", "xr_no", "r1_report_no", "r1_result", "r2_result", "r3_result")
 
 
+@job
 def weld_progress_by_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Welding progress of every workbook, from all of its rows."""
     return weld_progress(cleaned_joints(spark, base_dir), ["snapshot_id"])
@@ -99,21 +103,25 @@ def _progress_by(spark: SparkSession, base_dir: str, column: str) -> DataFrame:
     return weld_progress(current(spark, base_dir), ["site", column])
 
 
+@job
 def weld_progress_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
     """Welding progress of the current registers for every area of every site."""
     return _progress_by(spark, base_dir, "area")
 
 
+@job
 def weld_progress_by_line(spark: SparkSession, base_dir: str) -> DataFrame:
     """Welding progress of the current registers for every piping line of every site."""
     return _progress_by(spark, base_dir, "line_no")
 
 
+@job
 def weld_progress_by_contractor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Welding progress of the current registers for every contractor of every site."""
     return _progress_by(spark, base_dir, "contractor")
 
 
+@job
 def rt_breakdown_by_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count and diameter of RT-scope joints in each status, for every workbook."""
     return rt_breakdown(cleaned_joints(spark, base_dir), ["snapshot_id"]).select(
@@ -121,11 +129,13 @@ def rt_breakdown_by_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+@job
 def rt_progress_by_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """RT scope size and acceptance percentage of every workbook."""
     return rt_progress(cleaned_joints(spark, base_dir), ["snapshot_id"])
 
 
+@job
 def rt_status_shares_by_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each status's share of the circle with running bounds, for every workbook."""
     return rt_breakdown(cleaned_joints(spark, base_dir), ["snapshot_id"], shares=True).select(
@@ -133,17 +143,20 @@ def rt_status_shares_by_snapshot(spark: SparkSession, base_dir: str) -> DataFram
     )
 
 
+@job
 def rt_breakdown_by_contractor(spark: SparkSession, base_dir: str) -> DataFrame:
     """RT status counts and diameters per contractor of every site, for contractors with scope rows."""
     out = rt_breakdown(current(spark, base_dir), ["site", "contractor"], pct=True)
     return out.filter(F.col("scope_joints") > 0).select("site", "contractor", "rt_status", "joints", "dia", "acc_pct")
 
 
+@job
 def rt_progress_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
     """RT scope and acceptance percentage per area of every site."""
     return rt_progress(current(spark, base_dir), ["site", "area"])
 
 
+@job
 def progress_rollup_area_line(spark: SparkSession, base_dir: str) -> DataFrame:
     """Welding progress per line within area, per area and per site, in one job.
 
@@ -171,6 +184,7 @@ def progress_rollup_area_line(spark: SparkSession, base_dir: str) -> DataFrame:
     return prog.select("site", "level", "area", "line_no", "total_joints", "done_joints", "total_dia", "done_dia", "progress_pct")
 
 
+@job
 def top_pending_lines(spark: SparkSession, base_dir: str, k: int = TOP_PENDING_LINES) -> DataFrame:
     """Per site, the lines with the most unwelded diameter, ties by line number."""
     w = weight_expr()
@@ -195,6 +209,7 @@ def top_pending_lines(spark: SparkSession, base_dir: str, k: int = TOP_PENDING_L
     )
 
 
+@job
 def contractor_acceptance_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Contractors of all sites together, ranked by RT acceptance percentage.
 
@@ -218,6 +233,7 @@ def welders_of(welder_no: Column) -> Column:
     return F.array_distinct(F.filter(parts, lambda p: p != ""))
 
 
+@job
 def repair_rate_by_welder(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each welder's radiographed joints that needed a repair."""
     rows = current(spark, base_dir).filter(in_rt_scope_expr())
@@ -242,6 +258,7 @@ def repair_rate_by_welder(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+@job
 def monthly_weld_output(spark: SparkSession, base_dir: str) -> DataFrame:
     """Joints and diameter welded per calendar month of the weld date, per site."""
     rows = current(spark, base_dir).filter(welded_expr())
@@ -252,6 +269,7 @@ def monthly_weld_output(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+@job
 def welder_monthly_output(spark: SparkSession, base_dir: str) -> DataFrame:
     """Joints and diameter each welder completed per month, per site."""
     rows = current(spark, base_dir).filter(welded_expr())
@@ -268,6 +286,7 @@ def welder_monthly_output(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+@job
 def rt_backlog_joints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Welded joints in RT scope still waiting for a first report, with days waited."""
     rows = current(spark, base_dir, extra=("modified_at",))
@@ -278,6 +297,7 @@ def rt_backlog_joints(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_weight_quantiles_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile diameter per site and area.
 

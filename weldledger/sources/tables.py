@@ -2,11 +2,44 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+from contextvars import ContextVar
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 REGISTER_TABLES = ("snapshots", "weld_joints", "search_events", "feedback_events")
 
+_reads: ContextVar[dict | None] = ContextVar("weldledger_reads", default=None)
+
+F = TypeVar("F", bound=Callable[..., DataFrame])
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    """Read ``<base_dir>/<name>.parquet``; within one job, each table is read once."""
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    reads = _reads.get()
+    key = (id(spark), path)
+    if reads is not None and key in reads:
+        return reads[key]
+    df = spark.read.parquet(path)
+    if reads is not None:
+        reads[key] = df
+    return df
+
+
+def job(fn: F) -> F:
+    """Mark a named job: while it builds its plan, every table is listed and read once."""
+
+    @functools.wraps(fn)
+    def wrapper(*args, **kwargs):
+        if _reads.get() is not None:
+            return fn(*args, **kwargs)
+        token = _reads.set({})
+        try:
+            return fn(*args, **kwargs)
+        finally:
+            _reads.reset(token)
+
+    return wrapper  # type: ignore[return-value]
