@@ -142,7 +142,21 @@ def rt_breakdown(df: DataFrame, by: Sequence[str] = (), shares: bool = False, pc
     bounds; ``pct`` adds the group's acceptance percentage.  The wide aggregate
     is turned into rows with one ``explode`` of four structs, no window.
     """
-    wide = rt_measures(df, by).select("*", *scope_totals())
+    return status_rows(rt_measures(df, by), by, shares, pct)
+
+
+def zero_filled_measures(wide: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Wide RT measures with null (a group without rows) read as zero."""
+    cols = []
+    for s in RT_STATUSES:
+        cols.append(F.coalesce(F.col(f"j_{s}"), F.lit(0).cast("bigint")).alias(f"j_{s}"))
+        cols.append(F.coalesce(F.col(f"d_{s}"), _zero()).alias(f"d_{s}"))
+    return wide.select(*by, *cols)
+
+
+def status_rows(wide: DataFrame, by: Sequence[str] = (), shares: bool = False, pct: bool = False) -> DataFrame:
+    """Four status rows per group from the wide measures of ``rt_measures``."""
+    wide = wide.select("*", *scope_totals())
     scope_dia = F.col("_scope_dia")
     rows = []
     for s, deg, start, end in _shares(scope_dia):

@@ -19,10 +19,13 @@ from weldledger.operators.progress import (
     WELD_PROGRESS_COLUMNS,
     finish_weld_progress,
     rt_breakdown,
+    rt_measures,
     rt_progress,
+    status_rows,
     truncated_pct,
     weld_progress,
     zero_filled,
+    zero_filled_measures,
 )
 from weldledger.plans.register import cleaned_joints
 from weldledger.schema import RT_STATUSES
@@ -72,27 +75,19 @@ def welding_progress_report(spark: SparkSession, base_dir: str, chain: Chain = P
 
 @job
 def radiography_report(spark: SparkSession, base_dir: str, chain: Chain = PROGRESS_CHAIN) -> DataFrame:
-    """The radiography page: RT scope by status with acceptance and circle shares, per site."""
-    rows = cascade_filter(current(spark, base_dir), chain)
-    # Sites without surviving rows still get their four zero rows: aggregate
-    # per site over the filtered rows, then add the sites that have none.
-    present = rt_breakdown(rows, ["site"], shares=True, pct=True)
-    missing = _sites(spark, base_dir).join(present.select("site").distinct(), "site", "left_anti")
-    empty = rt_breakdown(
-        missing.select("site", *[F.lit(None).cast("string").alias(c) for c in _RT_INPUTS]),
-        ["site"],
-        shares=True,
-        pct=True,
-    )
-    both = present.unionByName(empty)
-    return both.select(
+    """The radiography page: RT scope by status with acceptance and circle shares, per site.
+
+    Every site with a workbook gets its four rows, with zeros when nothing
+    survives the chain: the per-site measures are left-joined to the site list.
+    """
+    wide = rt_measures(cascade_filter(current(spark, base_dir), chain), ["site"])
+    per_site = zero_filled_measures(_sites(spark, base_dir).join(wide, "site", "left"), ["site"])
+    out = status_rows(per_site, ["site"], shares=True, pct=True)
+    return out.select(
         "site", "rt_status", "joints", "dia", "scope_joints", "scope_dia", "acc_pct", "deg", "start_deg", "end_deg"
     )
 
 
-_RT_INPUTS = ("inch_dia", "xr_no", "r1_report_no", "r1_result", "r2_result", "r3_result")
-
-
 @job
 def weld_progress_by_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Welding progress of every workbook, from all of its rows."""
