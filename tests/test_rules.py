@@ -164,3 +164,25 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
+
+
+def test_drop_serial_columns(spark):
+    from weldledger.operators.clean import drop_serial_columns
+
+    df = spark.createDataFrame([(1, 2, 3, 4)], "`SL. NO.` int, ` sr no ` int, sl_no int, area int")
+    assert drop_serial_columns(df).columns == ["area"]
+
+
+def test_catalogue_from_files(spark, tmp_path):
+    import os
+
+    from weldledger.sources.catalogue import catalogue_from_files, latest_snapshot
+
+    for site, names in {"p1": ["a.xlsx", "b.xlsx"], "p2": ["c.xlsx", "notes.txt"]}.items():
+        os.makedirs(tmp_path / site)
+        for i, n in enumerate(names):
+            (tmp_path / site / n).write_bytes(b"x" * (i + 1))
+            os.utime(tmp_path / site / n, (1_700_000_000 + i, 1_700_000_000 + i))
+    cat = catalogue_from_files(spark, str(tmp_path)).withColumn("snapshot_id", F.lit(1))
+    got = {r.site: r.path.rsplit("/", 1)[-1] for r in latest_snapshot(cat).collect()}
+    assert got == {"p1": "b.xlsx", "p2": "c.xlsx"}

@@ -22,6 +22,31 @@ STAMP_MARKER = "Merged_Master_Data_EXCEL_"
 # The sheet that holds the register.
 REGISTER_SHEET = "Master_Data"
 
+def catalogue_from_files(spark, folder: str, pattern: str = "*.xlsx", site_depth: int = 1) -> DataFrame:
+    """A snapshot catalogue from a folder of workbooks: (path, site, modified_at, size_bytes).
+
+    Lists files with the ``binaryFile`` source without reading their content;
+    ``site`` is the name of the folder ``site_depth`` levels above each file.
+    Modification times are returned as zone-less UTC timestamps.
+    """
+    from weldledger.functions.times import instant_to_ntz
+
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select("path", "modificationTime", "length")
+    )
+    parts = F.split(F.col("path"), "/")
+    return files.select(
+        "path",
+        F.element_at(parts, -1 - site_depth).alias("site"),
+        instant_to_ntz(F.col("modificationTime")).alias("modified_at"),
+        F.col("length").alias("size_bytes"),
+    )
+
+
 def recency_key() -> Column:
     """Sorts ascending from the newest file; ties go to the smaller path."""
     return F.struct((-epoch_micros(F.col("modified_at"))).alias("age"), F.col("path").alias("path"))

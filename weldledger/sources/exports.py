@@ -58,25 +58,35 @@ def _header(columns: Sequence[str]) -> list[str]:
     return [SERIAL_HEADER if c == "serial_no" else c for c in columns]
 
 
-def export_csv(table: DataFrame, out_dir: str, name: str, note: str) -> str:
-    """Write ``table`` (numbered by serial_no) as one CSV file with header and trailer.
+def append_trailer(table: DataFrame, note: str, order: str = "serial_no") -> DataFrame:
+    """The table as text with a header record, then a blank row and a note row.
 
-    The rows are sorted by serial number across the cluster; the single
-    output file is then written by one task, as one file needs one writer.
-    Returns the path of the file's folder.
+    Returns (_record, c0..cN): record 0 is the header, data rows keep their
+    ``order`` value, and the two trailer rows sort after every data row.
     """
     spark = table.sparkSession
     cols = list(table.columns)
     width = len(cols)
-    cells = [F.col(c).cast("string") for c in cols]
-    body = table.select(F.col("serial_no").cast("bigint").alias("_record"), *[c.alias(f"c{i}") for i, c in enumerate(cells)])
+    body = table.select(
+        F.col(order).cast("bigint").alias("_record"),
+        *[F.col(c).cast("string").alias(f"c{i}") for i, c in enumerate(cols)],
+    )
     edges = spark.createDataFrame(
         [(0, *_header(cols)), (-1, *[""] * width), (-2, note, *[""] * (width - 1))],
         "_record bigint, " + ", ".join(f"c{i} string" for i in range(width)),
     )
-    # Trailer rows sort after every data row.
-    order = F.when(F.col("_record") >= 0, F.col("_record")).otherwise(F.lit(2**62) - F.col("_record"))
-    rows = body.unionByName(edges).orderBy(order).drop("_record").coalesce(1)
+    place = F.when(F.col("_record") >= 0, F.col("_record")).otherwise(F.lit(2**62) - F.col("_record"))
+    return body.unionByName(edges).withColumn("_record", place)
+
+
+def export_csv(table: DataFrame, out_dir: str, name: str, note: str) -> str:
+    """Write ``table`` (numbered by serial_no) as one CSV file with header and trailer.
+
+    The rows are sorted by serial number across the cluster; the single
+    output file is then written by one task, as one file needs one writer.
+    Returns the path of the file's folder.
+    """
+    rows = append_trailer(table, note).orderBy("_record").drop("_record").coalesce(1)
     path = f"{out_dir}/{name}"
     rows.write.mode("error").options(**CSV_WRITE_OPTIONS).csv(path)
     return path
