@@ -186,3 +186,15 @@ def test_catalogue_from_files(spark, tmp_path):
     cat = catalogue_from_files(spark, str(tmp_path)).withColumn("snapshot_id", F.lit(1))
     got = {r.site: r.path.rsplit("/", 1)[-1] for r in latest_snapshot(cat).collect()}
     assert got == {"p1": "b.xlsx", "p2": "c.xlsx"}
+
+
+def test_stored_register_matches_direct_path(spark, sf0001, tmp_path):
+    from weldledger.sources.catalogue import current_register, stored_current_register
+    from weldledger.streaming.ingest import load_snapshots
+
+    cat = spark.read.parquet(f"{sf0001}/snapshots.parquet")
+    wj = spark.read.parquet(f"{sf0001}/weld_joints.parquet")
+    load_snapshots(cat, wj, str(tmp_path), "b1")
+    stored = stored_current_register(cat, spark.read.parquet(f"{tmp_path}/register")).select(*REGISTER_COLUMNS)
+    direct = current_register(cat, wj).select(*REGISTER_COLUMNS)
+    assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0

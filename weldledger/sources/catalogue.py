@@ -129,6 +129,26 @@ def current_register(
     return clean_register(rows).select(*by, *REGISTER_COLUMNS, *[c for c in extra if c != "path"])
 
 
+# Up to this many newest snapshot ids are used as a partition filter.
+MAX_PRUNED_SNAPSHOTS = 10_000
+
+
+def stored_current_register(catalogue: DataFrame, register_table: DataFrame, by: tuple[str, ...] = ("site",)) -> DataFrame:
+    """Each site's newest rows from an already cleaned table partitioned by snapshot_id.
+
+    The newest snapshot ids (one per site) are fetched first; when there are
+    at most ``MAX_PRUNED_SNAPSHOTS`` of them they become a filter on the
+    partition column, so the scan lists and reads only those partitions and
+    the read does not grow with the number of stored snapshots.  Beyond that
+    bound the table is semi-joined with the ids instead.
+    """
+    latest = latest_snapshot(catalogue, by).select("snapshot_id")
+    ids = [r[0] for r in latest.limit(MAX_PRUNED_SNAPSHOTS + 1).collect()]
+    if len(ids) <= MAX_PRUNED_SNAPSHOTS:
+        return register_table.filter(F.col("snapshot_id").isin(ids))
+    return register_table.join(latest, "snapshot_id", "left_semi")
+
+
 def current_sites(catalogue: DataFrame, by: tuple[str, ...] = ("site",)) -> DataFrame:
     """Every site that has a workbook, one row each."""
     return latest_snapshot(catalogue, by).select(*by)
