@@ -264,6 +264,23 @@ def monthly_weld_output(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+@job
+def weekly_weld_output(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Joints and diameter welded per week of the weld date, per site.
+
+    Weeks start on Monday (``week_start``); rows whose weld date is empty or
+    unreadable fall in a null week, so every welded joint is counted once.
+    """
+    rows = current(spark, base_dir).filter(welded_expr())
+    d = dmy_to_date(F.col("weld_date"))
+    monday = F.date_sub(d, (F.dayofweek(d) + 5) % 7)
+    return (
+        rows.groupBy("site", monday.alias("week_start"))
+        .agg(F.count(F.lit(1)).alias("joints"), F.coalesce(F.sum(weight_expr()), _zero()).alias("_dia"))
+        .select("site", "week_start", F.col("joints").cast("bigint"), F.col("_dia").cast("double").alias("dia"))
+    )
+
+
 @job
 def welder_monthly_output(spark: SparkSession, base_dir: str) -> DataFrame:
     """Joints and diameter each welder completed per month, per site."""
@@ -453,3 +470,11 @@ SELECT row_id, site, line_no, joint_no, xr_no, weld_date,
                    CAST({_q.local('modified_at')} AS DATE)) END AS INT) AS waiting_days
 FROM cur JOIN (SELECT snapshot_id, modified_at FROM snapshots) USING (snapshot_id)
 WHERE {_q.present('fw_report_no')} AND {_q.in_scope()} AND {_q.rt_status()} = 'PENDING'"""
+
+WEEKLY_WELD_OUTPUT_SQL = f"""WITH {_q.current_ctes()},
+w AS (SELECT site, CASE WHEN regexp_full_match(weld_date, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}')
+   AND {_q.valid_date('CAST(substr(weld_date, 7, 4) AS INT)', 'CAST(substr(weld_date, 4, 2) AS INT)', 'CAST(substr(weld_date, 1, 2) AS INT)')}
+   THEN CAST(date_trunc('week', make_date(CAST(substr(weld_date, 7, 4) AS INT), CAST(substr(weld_date, 4, 2) AS INT),
+                                          CAST(substr(weld_date, 1, 2) AS INT))) AS DATE) END AS week_start,
+   {_q.weight()} AS w FROM cur WHERE {_q.present('fw_report_no')})
+SELECT site, week_start, count(*) AS joints, CAST(sum(w) AS DOUBLE) AS dia FROM w GROUP BY ALL"""
