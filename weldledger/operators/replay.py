@@ -27,12 +27,12 @@ def _offered(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(NULL_CHOICE))
 
 
-def cell_index(rows: DataFrame) -> DataFrame:
+def cell_index(rows: DataFrame, columns=TEXT_COLUMNS) -> DataFrame:
     """(snapshot_id, column, value, row_id) for every cell; null cells index as 'nan'."""
     cells = rows.select(
         "snapshot_id",
         "row_id",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), _offered(c).alias("value")) for c in TEXT_COLUMNS])).alias("c"),
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), _offered(c).alias("value")) for c in columns])).alias("c"),
     )
     return cells.select("snapshot_id", "c.column", "c.value", "row_id")
 
@@ -67,9 +67,13 @@ def replay_filters(events: DataFrame, rows: DataFrame) -> DataFrame:
     pairs = chains.select("snapshot_id", "chain_key", "k", F.explode("chain").alias("p")).select(
         "snapshot_id", "chain_key", "k", F.col("p.column").alias("column"), F.col("p.value").alias("value")
     )
-    # Only cells holding a pair that some chain uses are ever looked at.
+    # Only the columns some chain names (at most the 18 register columns) are
+    # indexed, and only cells holding a pair that some chain uses are kept.
+    names = [r[0] for r in pairs.select("column").distinct().collect() if r[0] in TEXT_COLUMNS]
+    if not names:
+        names = [TEXT_COLUMNS[0]]
     used = pairs.select("snapshot_id", "column", "value").distinct()
-    cells = cell_index(rows).join(used, ["snapshot_id", "column", "value"], "left_semi")
+    cells = cell_index(rows, names).join(used, ["snapshot_id", "column", "value"], "left_semi")
     pair_counts = cells.groupBy("snapshot_id", "column", "value").agg(F.count(F.lit(1)).alias("n"))
     looked_up = pairs.join(pair_counts, ["snapshot_id", "column", "value"], "left").withColumn(
         "n", F.coalesce("n", F.lit(0))
@@ -83,9 +87,7 @@ def replay_filters(events: DataFrame, rows: DataFrame) -> DataFrame:
     )
     multi = rarest.filter((F.col("k") > 1) & (F.col("n") > 0)).select("snapshot_id", "chain_key", "column", "value")
     candidates = multi.join(cells, ["snapshot_id", "column", "value"]).select("snapshot_id", "chain_key", "row_id")
-    row_values = rows.select(
-        "row_id", F.create_map(*[x for c in TEXT_COLUMNS for x in (F.lit(c), _offered(c))]).alias("cells")
-    )
+    row_values = rows.select("row_id", F.create_map(*[x for c in names for x in (F.lit(c), _offered(c))]).alias("cells"))
     chain_of = chains.filter(F.col("k") > 1).select("snapshot_id", "chain_key", "chain")
     checked = candidates.join(row_values, "row_id").join(chain_of, ["snapshot_id", "chain_key"])
     holds = F.forall("chain", lambda p: F.element_at(F.col("cells"), p["column"]) == p["value"])
