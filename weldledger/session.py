@@ -22,6 +22,14 @@ def shared_dir(spark: SparkSession) -> str:
     )
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: every task sees the local disk, so a
+        # fresh scratch folder is a valid shared folder; it is set only
+        # because none was configured.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     return path.rstrip("/")
