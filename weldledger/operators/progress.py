@@ -18,7 +18,6 @@ from weldledger.operators.joints import in_rt_scope_expr, rt_status_expr, weight
 from weldledger.schema import RT_STATUSES
 
 
-
 def _zero() -> Column:
     """Exact decimal zero, the weight of nothing."""
     return F.lit(0).cast("decimal(18,6)")

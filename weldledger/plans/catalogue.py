@@ -15,6 +15,7 @@ from weldledger.sources.catalogue import (
     snapshot_label,
 )
 from weldledger.sources.tables import job, read_table
+from weldledger.plans import sql_parts as _q
 
 
 @job
@@ -111,8 +112,6 @@ def load_latest_register(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- reference SQL
 
-from weldledger.plans import sql_parts as _q  # noqa: E402
-from weldledger.schema import TEXT_COLUMNS  # noqa: E402
 
 LATEST_SNAPSHOT_PER_SITE_SQL = f"WITH {_q.latest_ctes()} SELECT site, snapshot_id, path, modified_at FROM latest"
 

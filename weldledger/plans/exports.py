@@ -18,6 +18,8 @@ from weldledger.sources.exports import (
     prune_empty_columns,
     read_csv_records,
 )
+from weldledger.plans import sql_parts as _q
+from weldledger.sources.exports import MAX_DATA_ROWS
 
 # A typical download request.
 EXPORT_NOTE = "Generated by the weld register search"
@@ -54,8 +56,6 @@ def search_export_workbooks(spark: SparkSession, base_dir: str, clock: dt.dateti
 
 # ----------------------------------------------------------- reference SQL
 
-from weldledger.plans import sql_parts as _q  # noqa: E402
-from weldledger.sources.exports import MAX_DATA_ROWS  # noqa: E402
 
 SEARCH_EXPORT_WORKBOOKS_SQL = f"""WITH {_q.current_ctes()},
 r AS (SELECT row_number() OVER (ORDER BY row_id) AS serial_no, line_no FROM cur

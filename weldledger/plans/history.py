@@ -10,6 +10,8 @@ from weldledger.operators.progress import weld_progress
 from weldledger.plans.register import cleaned_joints
 from weldledger.sources.catalogue import snapshot_order
 from weldledger.sources.tables import job, read_table
+from weldledger.plans import sql_parts as _q
+from weldledger.schema import TEXT_COLUMNS
 
 
 def _states(spark: SparkSession, base_dir: str, **kw) -> DataFrame:
@@ -131,8 +133,6 @@ def current_joint_state_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- reference SQL
 
-from weldledger.plans import sql_parts as _q  # noqa: E402
-from weldledger.schema import TEXT_COLUMNS  # noqa: E402
 
 _STATES = f"""ord AS (SELECT snapshot_id, site, modified_at,
     row_number() OVER (PARTITION BY site ORDER BY modified_at, path DESC) AS seq,

@@ -8,6 +8,8 @@ from weldledger.operators.activity import search_log_records
 from weldledger.session import run_dir
 from weldledger.sources import logs
 from weldledger.sources.tables import job, read_table
+from weldledger.plans import sql_parts as _q
+from weldledger.plans.activity import SEARCH_LOG_RECORDS_SQL
 
 
 @job
@@ -38,8 +40,6 @@ def feedback_log_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- reference SQL
 
-from weldledger.plans import sql_parts as _q  # noqa: E402
-from weldledger.plans.activity import SEARCH_LOG_RECORDS_SQL  # noqa: E402
 
 # The log holds exactly one record per logged request.
 SEARCH_LOG_BATCH_SQL = SEARCH_LOG_RECORDS_SQL

@@ -8,8 +8,9 @@ from weldledger.operators import quality
 from weldledger.operators.clean import clean_register_text
 from weldledger.operators.facets import facet_value_counts as value_counts
 from weldledger.plans.register import cleaned_joints
-from weldledger.schema import REGISTER_COLUMNS
+from weldledger.schema import REGISTER_COLUMNS, TEXT_COLUMNS
 from weldledger.sources.tables import job, read_table
+from weldledger.plans import sql_parts as _q
 
 
 @job
@@ -45,8 +46,6 @@ def duplicate_joint_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- reference SQL
 
-from weldledger.plans import sql_parts as _q  # noqa: E402
-from weldledger.schema import TEXT_COLUMNS  # noqa: E402
 
 
 def _unpivot(source: str, keys: str = "snapshot_id") -> str:

@@ -18,6 +18,7 @@ from weldledger.operators.numbering import number_rows
 from weldledger.schema import REGISTER_COLUMNS, TEXT_COLUMNS
 from weldledger.session import run_dir
 from weldledger.sources.tables import job, read_table
+from weldledger.plans import sql_parts as _q
 
 # Typical requests, used when a job is run without its own.
 HOT_LINE_CHAIN: Chain = (("line_no", '8"-PW-1001-A1A'), ("contractor", "nan"), ("area", "PIPE RACK"))
@@ -182,7 +183,6 @@ def number_result_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- reference SQL
 
-from weldledger.plans import sql_parts as _q  # noqa: E402
 
 CLEAN_REGISTER_TEXT_SQL = _q.cleaned_text_select()
 

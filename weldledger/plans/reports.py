@@ -31,6 +31,7 @@ from weldledger.plans.register import cleaned_joints
 from weldledger.schema import RT_STATUSES
 from weldledger.sources.catalogue import current_register, current_sites
 from weldledger.sources.tables import job, read_table
+from weldledger.plans import sql_parts as _q
 
 # The typical progress-page request: one area and one contractor.
 PROGRESS_CHAIN: Chain = (("area", "UNIT-100"), ("contractor", "DELTA FAB"))
@@ -333,7 +334,6 @@ def approx_weight_quantiles_by_area(spark: SparkSession, base_dir: str) -> DataF
 
 # ----------------------------------------------------------- reference SQL
 
-from weldledger.plans import sql_parts as _q  # noqa: E402
 
 _PROGRESS_FILTER = "area = 'UNIT-100' AND contractor = 'DELTA FAB'"
 

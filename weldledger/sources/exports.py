@@ -12,7 +12,7 @@ import re
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weldledger.functions.cells import type_cells
@@ -46,7 +46,10 @@ def prune_empty_columns(df: DataFrame, keep: Sequence[str] = ("serial_no",)) ->
     flags comes to the driver.
     """
     candidates = [c for c in df.columns if c not in keep]
-    empty = lambda c: F.col(c).isNull() | F.col(c).cast("string").isin(*EMPTY_DISPLAY_TOKENS)
+
+    def empty(c: str) -> Column:
+        return F.col(c).isNull() | F.col(c).cast("string").isin(*EMPTY_DISPLAY_TOKENS)
+
     flags = df.agg(*[F.bool_or(~empty(c)).alias(c) for c in candidates]).first()
     kept = [c for c in df.columns if c in keep or (flags is not None and flags[c])]
     return df.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Callable
 from contextvars import ContextVar
-from typing import TypeVar
+from typing import TypeVar, cast
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,7 @@ REGISTER_TABLES = ("snapshots", "weld_joints", "search_events", "feedback_events
 
 _reads: ContextVar[dict | None] = ContextVar("weldledger_reads", default=None)
 
-F = TypeVar("F", bound=Callable[..., DataFrame])
+Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -29,7 +29,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return df
 
 
-def job(fn: F) -> F:
+def job(fn: Job) -> Job:
     """Mark a named job: while it builds its plan, every table is listed and read once."""
 
     @functools.wraps(fn)
@@ -42,4 +42,4 @@ def job(fn: F) -> F:
         finally:
             _reads.reset(token)
 
-    return wrapper  # type: ignore[return-value]
+    return cast(Job, wrapper)
