@@ -198,3 +198,33 @@ def test_stored_register_matches_direct_path(spark, sf0001, tmp_path):
     stored = stored_current_register(cat, spark.read.parquet(f"{tmp_path}/register")).select(*REGISTER_COLUMNS)
     direct = current_register(cat, wj).select(*REGISTER_COLUMNS)
     assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0
+
+
+def test_double_submissions_across_split_groups(spark):
+    import datetime as dt
+
+    from weldledger.operators.activity import double_submissions
+
+    # Made-up feedback: one person re-sending the same text very often, so the
+    # key spans several partitions; gaps of exactly 60 s chain, 61 s do not.
+    base = dt.datetime(2024, 1, 1)
+    gaps = [0, 30, 60, 61, 10, 60, 200, 5, 5, 5, 61, 0, 59, 60, 61] * 20
+    rows, t = [], base
+    for i, g in enumerate(gaps):
+        t = t + dt.timedelta(seconds=g)
+        rows.append((i + 1, t, " Ann ", "same text"))
+    rows += [(1000, base, "bob", "same text"), (1001, base + dt.timedelta(seconds=1), "BOB", " same text ")]
+    rows += [(1002, base, "cy", "  "), (1003, base, "cy", "  ")]
+    df = spark.createDataFrame(rows, "feedback_id bigint, ts timestamp_ntz, user_name string, text string")
+
+    expected, original, prev = {}, None, None
+    for fid, ts, _, _ in rows[: len(gaps)]:
+        if prev is None or (ts - prev).total_seconds() > 60:
+            original = fid
+        elif fid != original:
+            expected[fid] = original
+        prev = ts
+    expected[1001] = 1000
+    for parts in (1, 3, 7, 16):
+        got = {r.feedback_id: r.original_id for r in double_submissions(df, partitions=parts).collect()}
+        assert got == expected, parts
