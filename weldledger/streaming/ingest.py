@@ -22,9 +22,25 @@ from weldledger.session import join_small
 from weldledger.sources.catalogue import has_register_sheet
 
 
+def loaded_snapshots(spark: SparkSession, table: str) -> DataFrame:
+    """Snapshot ids whose rows are already in the table."""
+    try:
+        return spark.read.parquet(f"{table}/_loaded").select("snapshot_id")
+    except AnalysisException:
+        return spark.createDataFrame([], "snapshot_id bigint")
+
+
 def load_snapshots(snapshots: DataFrame, joints: DataFrame, table: str, batch: str) -> None:
-    """Validate and load one batch of catalogue entries into the table at ``table``."""
-    snaps = snapshots.select("snapshot_id", "site", "path", "modified_at", "sheet_names")
+    """Validate and load one batch of catalogue entries into the table at ``table``.
+
+    Snapshots already recorded as loaded are skipped; a snapshot is recorded
+    only after its partition has been written, so a stop in between makes the
+    next run rewrite that partition rather than skip or duplicate it.
+    """
+    done = loaded_snapshots(snapshots.sparkSession, table)
+    snaps = snapshots.select("snapshot_id", "site", "path", "modified_at", "sheet_names").join(
+        done, "snapshot_id", "left_anti"
+    )
     snaps.filter(~has_register_sheet()).select(
         "snapshot_id", "site", "path", F.lit("no Master_Data sheet").alias("reason")
     ).write.mode("overwrite").parquet(f"{table}/_rejected/batch={batch}")
