@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weldledger.operators.history import COMPARED_COLUMNS, consecutive, joint_states, keyed_rows
-from weldledger.operators.progress import weld_progress
+from weldledger.operators.progress import rt_progress, weld_progress
 from weldledger.plans.register import cleaned_joints
 from weldledger.sources.catalogue import snapshot_order
 from weldledger.sources.tables import job, read_table
@@ -118,6 +118,26 @@ def progress_trend_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+@job
+def rt_progress_trend_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Radiography acceptance of every site over time, with the accepted diameter gained per workbook."""
+    per_snapshot = rt_progress(cleaned_joints(spark, base_dir), ["snapshot_id"])
+    order = snapshot_order(read_table(spark, base_dir, "snapshots")).select("snapshot_id", "site", "path", "modified_at")
+    joined = per_snapshot.join(order, "snapshot_id")
+    w = Window.partitionBy("site").orderBy(F.col("modified_at").asc(), F.col("path").desc())
+    return joined.select(
+        "site",
+        "snapshot_id",
+        "modified_at",
+        F.row_number().over(w).cast("int").alias("seq"),
+        "scope_joints",
+        "scope_dia",
+        "acc_dia",
+        "acc_pct",
+        (F.col("acc_dia") - F.lag("acc_dia").over(w)).alias("acc_dia_gain"),
+    )
+
+
 @job
 def current_joint_state_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """One up-to-date row per joint, merged workbook by workbook into a joint table."""
@@ -204,3 +224,16 @@ oldest AS (SELECT site, line_no, joint_no, snapshot_id AS first_snapshot_id FROM
 SELECT n.site, n.line_no, n.joint_no, {", ".join("n." + c for c in TEXT_COLUMNS if c not in ("line_no", "joint_no"))},
   n.snapshot_id, o.first_snapshot_id
 FROM newest n JOIN oldest o USING (site, line_no, joint_no)"""
+
+RT_PROGRESS_TREND_BY_SITE_SQL = f"""WITH {_q.cleaned_register_ctes()},
+p AS (SELECT snapshot_id, count(*) FILTER (WHERE {_q.in_scope()}) AS scope_joints,
+        CAST(coalesce(sum(CASE WHEN {_q.in_scope()} THEN {_q.weight()} END), 0) AS DOUBLE) AS scope_dia,
+        CAST(coalesce(sum(CASE WHEN {_q.in_scope()} AND {_q.rt_status()} = 'ACC' THEN {_q.weight()} END), 0) AS DOUBLE) AS acc_dia
+      FROM reg GROUP BY snapshot_id),
+j AS (SELECT s.site, p.*, s.modified_at, s.path, {_q.pct('p.acc_dia', 'p.scope_dia')} AS acc_pct
+      FROM p JOIN snapshots s USING (snapshot_id))
+SELECT site, snapshot_id, modified_at,
+  CAST(row_number() OVER (PARTITION BY site ORDER BY modified_at, path DESC) AS INT) AS seq,
+  scope_joints, scope_dia, acc_dia, acc_pct,
+  acc_dia - lag(acc_dia) OVER (PARTITION BY site ORDER BY modified_at, path DESC) AS acc_dia_gain
+FROM j"""
