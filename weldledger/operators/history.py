@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weldledger.operators.clean import clean_register_text
@@ -68,17 +68,62 @@ def joint_states(rows: DataFrame, columns: Sequence[str] = (), facts: Sequence[s
     return agg.select(*keys, "_s.*", "any_welded")
 
 
+def _key_window():
+    return Window.partitionBy("site", "line_no", "joint_no").orderBy("seq")
+
+
 def consecutive(states: DataFrame, how: str = "inner") -> DataFrame:
-    """Pair each snapshot's states with the previous snapshot's states of the same keys.
+    """Each snapshot's state of a key next to its state in the site's previous snapshot.
+
+    Columns of the older side are prefixed ``prev_``.  ``how`` is ``inner``
+    (keys listed in both) or ``left`` (every key of the newer snapshot, with
+    null ``prev_`` columns when the previous snapshot does not list it).
+
+    A ``lag`` over a window per joint key does this with one shuffle: after the
+    per-snapshot reduction a key has at most one row per snapshot, so a window
+    group holds at most the site's number of snapshots.
+    """
+    w = _key_window()
+    prev_seq = F.lag("seq").over(w)
+    listed_before = F.coalesce(prev_seq == F.col("seq") - 1, F.lit(False))
+    carried = [c for c in states.columns if c not in ("site", "line_no", "joint_no")]
+    paired = states.select(
+        "*",
+        listed_before.alias("_paired"),
+        *[F.lag(c).over(w).alias("prev_" + c) for c in carried],
+    )
+    if how == "inner":
+        paired = paired.filter("_paired")
+    elif how != "left":
+        raise ValueError(f"unsupported pairing {how!r}")
+    older = [F.when(F.col("_paired"), F.col("prev_" + c)).alias("prev_" + c) for c in carried]
+    return paired.select(*states.columns, *older)
+
+
+def change_counts(states: DataFrame, compared: str = "v") -> DataFrame:
+    """(site, seq, added, removed, changed, unchanged) for every snapshot position.
 
-    Columns of the newer side keep their names; the older side's are prefixed
-    ``prev_``.  ``how`` is the join type (inner, left, full).  For a full
-    join, ``pair_seq`` is the newer snapshot's place in history.
+    A key's row at position s is added there when position s-1 does not list
+    it, changed or unchanged otherwise; a key listed at s but not at s+1 is
+    removed at s+1.  One window per joint key, then one aggregate.
     """
-    newer = states.withColumn("pair_seq", F.col("seq"))
-    older = states.select(
-        *[F.col(c) for c in ("site", "line_no", "joint_no")],
-        (F.col("seq") + 1).alias("pair_seq"),
-        *[F.col(c).alias("prev_" + c) for c in states.columns if c not in ("site", "line_no", "joint_no")],
+    w = _key_window()
+    prev_seq, next_seq = F.lag("seq").over(w), F.lead("seq").over(w)
+    paired = F.coalesce(prev_seq == F.col("seq") - 1, F.lit(False))
+    same = F.lag(compared).over(w) == F.col(compared)
+    events = states.select(
+        "site",
+        "seq",
+        paired.alias("_paired"),
+        F.coalesce(same, F.lit(False)).alias("_same"),
+        (~F.coalesce(next_seq == F.col("seq") + 1, F.lit(False))).alias("_gone_next"),
+    )
+    here = events.groupBy("site", "seq").agg(
+        F.count_if(~F.col("_paired")).alias("added"),
+        F.count_if(F.col("_paired") & ~F.col("_same")).alias("changed"),
+        F.count_if(F.col("_paired") & F.col("_same")).alias("unchanged"),
+    )
+    gone = events.filter("_gone_next").groupBy("site", (F.col("seq") + 1).alias("seq")).agg(
+        F.count(F.lit(1)).alias("removed")
     )
-    return newer.join(older, ["site", "line_no", "joint_no", "pair_seq"], how)
+    return here.join(gone, ["site", "seq"], "full")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weldledger.operators.history import COMPARED_COLUMNS, consecutive, joint_states, keyed_rows
+from weldledger.operators.history import COMPARED_COLUMNS, change_counts, consecutive, joint_states, keyed_rows
 from weldledger.operators.progress import rt_progress, weld_progress
 from weldledger.plans.register import cleaned_joints
 from weldledger.sources.catalogue import snapshot_order
@@ -63,16 +63,9 @@ def register_changes_between_snapshots(spark: SparkSession, base_dir: str) -> Da
     states = _states(spark, base_dir, columns=COMPARED_COLUMNS, facts=()).select(
         "site", "seq", "line_no", "joint_no", F.struct(*COMPARED_COLUMNS).alias("v")
     )
-    pairs = consecutive(states, "full")
-    both = F.col("seq").isNotNull() & F.col("prev_seq").isNotNull()
-    counts = pairs.groupBy("site", "pair_seq").agg(
-        F.count_if(F.col("seq").isNotNull() & F.col("prev_seq").isNull()).alias("added"),
-        F.count_if(F.col("seq").isNull() & F.col("prev_seq").isNotNull()).alias("removed"),
-        F.count_if(both & ~(F.col("v") == F.col("prev_v"))).alias("changed"),
-        F.count_if(both & (F.col("v") == F.col("prev_v"))).alias("unchanged"),
-    )
+    counts = change_counts(states)
     order = snapshot_order(catalogue).filter(F.col("seq") > 1)
-    out = order.join(counts.withColumnRenamed("pair_seq", "seq"), ["site", "seq"], "left")
+    out = order.join(counts, ["site", "seq"], "left")
     return out.select(
         "site",
         "snapshot_id",
