@@ -49,3 +49,21 @@ def test_merge_resumes_after_a_stop(spark, sf0001, tmp_path):
     again = merge_joint_table(cat, wj, str(tmp_path / "twice"))
     for other in (resumed, again):
         assert once.exceptAll(other).count() == 0 and other.exceptAll(once).count() == 0
+
+
+def test_two_streams_share_a_log(spark, tmp_path):
+    import datetime as dt
+
+    from weldledger.streaming.logs import start_feedback_log_stream
+
+    schema = "feedback_id bigint, ts timestamp_ntz, user_name string, text string"
+    log = str(tmp_path / "log")
+    for n, first_id in enumerate((1, 100)):
+        # Made-up submissions, one folder per stream.
+        rows = [(first_id + i, dt.datetime(2024, 1, 1, 10, i), "ann", f"idea {first_id + i}") for i in range(3)]
+        src = str(tmp_path / f"in{n}")
+        spark.createDataFrame(rows, schema).write.parquet(src)
+        stream = spark.readStream.schema(schema).parquet(src)
+        start_feedback_log_stream(stream, log, str(tmp_path / f"ck{n}")).awaitTermination()
+    ids = sorted(r.feedback_id for r in logs.feedback_log_index(spark, log).collect())
+    assert ids == [1, 2, 3, 100, 101, 102]

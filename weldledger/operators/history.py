@@ -5,8 +5,9 @@ When a workbook lists a joint on several rows, the row with the smallest
 sheet row speaks for it.  That choice is an aggregate (``min`` of a struct
 led by ``sheet_row``) with map-side partial aggregation, so a joint number
 repeated on a third of all rows is still reduced in parallel.  After that
-reduction each key is unique per workbook, and consecutive workbooks are
-compared with one equi-join on (site, line, joint, position in history).
+reduction each key has at most one row per workbook, and consecutive
+workbooks are compared with ``lag`` / ``lead`` over a window per joint key,
+whose groups hold at most the site's number of workbooks.
 """
 
 from __future__ import annotations

@@ -16,6 +16,7 @@ folders when an epoch is replayed after a restart, so replays add nothing.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -64,8 +65,11 @@ def new_batch_id() -> str:
     return time.strftime("b%Y%m%d%H%M%S", time.gmtime()) + uuid.uuid4().hex[:10]
 
 
-def epoch_batch_id(epoch: int) -> str:
-    return f"e{epoch:012d}"
+def epoch_batch_id(epoch: int, stream: str = "") -> str:
+    """Batch id of a stream epoch: stable when the stream restarts from its
+    checkpoint, distinct between streams writing to the same log."""
+    token = hashlib.sha1(stream.encode("utf-8")).hexdigest()[:10] if stream else "0"
+    return f"s{token}e{epoch:012d}"
 
 
 def _read_index(spark: SparkSession, log_dir: str, schema: str) -> DataFrame:

@@ -20,6 +20,7 @@ from weldledger.operators.clean import clean_register
 from weldledger.schema import REGISTER_COLUMNS
 from weldledger.session import join_small
 from weldledger.sources.catalogue import has_register_sheet
+from weldledger.sources.logs import epoch_batch_id
 
 
 def loaded_snapshots(spark: SparkSession, table: str) -> DataFrame:
@@ -62,7 +63,7 @@ def start_snapshot_ingest(
     """Stream catalogue entries into the cleaned register table; one load per epoch."""
 
     def write(batch: DataFrame, epoch: int) -> None:
-        load_snapshots(batch, joints, table, f"e{epoch:012d}")
+        load_snapshots(batch, joints, table, epoch_batch_id(epoch, checkpoint))
 
     writer = catalogue.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:

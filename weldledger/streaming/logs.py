@@ -35,7 +35,7 @@ def start_search_log_stream(
     records = log_records(unique)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        logs.write_search_batch(batch, log_dir, logs.epoch_batch_id(epoch))
+        logs.write_search_batch(batch, log_dir, logs.epoch_batch_id(epoch, checkpoint))
 
     writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
@@ -48,7 +48,7 @@ def start_feedback_log_stream(
     records = logs.feedback_records(feedback)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        logs.write_feedback_batch(batch, log_dir, logs.epoch_batch_id(epoch))
+        logs.write_feedback_batch(batch, log_dir, logs.epoch_batch_id(epoch, checkpoint))
 
     writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
