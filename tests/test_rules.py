@@ -228,3 +228,30 @@ def test_double_submissions_across_split_groups(spark):
     for parts in (1, 3, 7, 16):
         got = {r.feedback_id: r.original_id for r in double_submissions(df, partitions=parts).collect()}
         assert got == expected, parts
+
+
+def test_empty_search_is_refused(spark):
+    import pytest
+
+    from weldledger.plans.register import search
+
+    df = clean_register(register(spark, [dict(area="PIPE RACK")]))
+    with pytest.raises(ValueError):
+        search(df, chain=[("area", None)])
+    assert search(df, chain=[("area", "NOWHERE")]).count() == 0
+
+
+def test_snapshot_labels(spark):
+    import datetime as dt
+
+    from weldledger.sources.catalogue import snapshot_label
+
+    rows = [
+        ("/r/Merged_Master_Data_EXCEL_05Jan2026_0930_PM.xlsx", dt.datetime(2024, 1, 1, 0, 0)),
+        ("/r/Merged_Master_Data_EXCEL_05Jan2026.xlsx", dt.datetime(2024, 1, 1, 6, 0)),
+        ("/r/site.xlsx", dt.datetime(2024, 1, 1, 19, 0)),
+        ("/r/Copy of Merged_Master_Data_EXCEL_13Jul2024_0541_PM (3).xlsx", dt.datetime(2024, 1, 1)),
+    ]
+    df = spark.createDataFrame(rows, "path string, modified_at timestamp_ntz")
+    got = [r.l for r in df.select(snapshot_label().alias("l")).collect()]
+    assert got == ["05-Jan-2026 at 09:30 PM", "01-Jan-2024 at 11:30 AM", "02-Jan-2024 at 12:30 AM", "13-Jul-2024 at 05:41 PM (3)"]

@@ -85,7 +85,7 @@ def has_register_sheet(sheet_names: Column | None = None) -> Column:
     return F.coalesce(F.array_contains(names, REGISTER_SHEET), F.lit(False))
 
 
-def snapshot_label(path: Column | None = None, modified_at: Column | None = None) -> Column:
+def snapshot_label(path: Column | None = None, modified_at: Column | None = None, marker: str = STAMP_MARKER) -> Column:
     """'dd-Mon-yyyy at hh:mm AM' from the stamp in the file name, else from the time.
 
     The stamp parts are cut without validation: date 2/3/rest, time 2/2.
@@ -108,7 +108,7 @@ def snapshot_label(path: Column | None = None, modified_at: Column | None = None
         F.lit(" "),
         a,
     )
-    stamped = base.contains(STAMP_MARKER) & (F.size(parts) >= 7)
+    stamped = base.contains(marker) & (F.size(parts) >= 7)
     return F.when(stamped, from_name).otherwise(local_stamp(modified_at, LABEL_FORMAT))
 
 
