@@ -146,3 +146,27 @@ SELECT s.snapshot_id, s.site, list_contains(s.sheet_names, 'Master_Data') AS has
   coalesce(r.has_diameter, false) AS has_diameter, coalesce(r.has_weld_report, false) AS has_weld_report,
   coalesce(r.has_xr_number, false) AS has_xr_number, coalesce(c.rows, 0) AS rows, coalesce(c.blank_rows, 0) AS blank_rows
 FROM snapshots s LEFT JOIN r USING (snapshot_id) LEFT JOIN c USING (snapshot_id)"""
+
+_ROLE_TESTS = [
+    ("date", False, "contains(H, 'DATE')"),
+    ("old_serial", False, "T IN ('SL. NO.', 'SL NO.', 'SL NO', 'SR NO', 'SR. NO.', 'SL.NO', 'SL. NO', 'SL.NO.')"),
+    ("diameter", True, "contains(H, 'DIA')"),
+    ("weld_report", True, "contains(H, 'F&W REPORT')"),
+    ("xr_number", True, "(T IN ('RT NO', 'RT NO.') OR starts_with(T, 'XR NO'))"),
+    ("r1_report", True, "(contains(H, 'R1') AND contains(H, 'REPORT'))"),
+    ("r1_result", True, "(contains(H, 'R1') AND contains(H, 'RESULT'))"),
+    ("r2_result", True, "(contains(H, 'R2') AND contains(H, 'RESULT'))"),
+    ("r3_result", True, "(contains(H, 'R3') AND contains(H, 'RESULT'))"),
+]
+
+RESOLVE_COLUMN_ROLES_SQL = f"""WITH h AS (
+  SELECT snapshot_id, unnest(headers) AS header, generate_subscripts(headers, 1) - 1 AS position FROM snapshots),
+t AS (SELECT *, upper(header) AS H, upper({_q.strip('header')}) AS T FROM h),
+m AS ({" UNION ALL ".join(
+    f"SELECT snapshot_id, '{role}' AS role, position, header FROM t WHERE {test}"
+    + (f" QUALIFY row_number() OVER (PARTITION BY snapshot_id ORDER BY position) = 1" if first else "")
+    for role, first, test in _ROLE_TESTS)}),
+roles AS (SELECT snapshot_id, role FROM snapshots CROSS JOIN (VALUES {", ".join(f"('{r}')" for r, _, _ in _ROLE_TESTS)}) AS v(role))
+SELECT r.snapshot_id, r.role, CAST(m.position AS INT) AS position, m.header,
+  CASE WHEN m.position < {len(TEXT_COLUMNS)} THEN {[c for c in TEXT_COLUMNS]}[m.position + 1] END AS "column"
+FROM roles r LEFT JOIN m ON m.snapshot_id = r.snapshot_id AND m.role = r.role"""
