@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from weldledger.operators.activity import distinct_users_by_month
 from weldledger.plans import activity, profile, reports
 from weldledger.functions.text import normalize_user
 from weldledger.functions.times import to_local

@@ -22,13 +22,11 @@ from weldledger.operators.progress import (
     rt_measures,
     rt_progress,
     status_rows,
-    truncated_pct,
     weld_progress,
     zero_filled,
     zero_filled_measures,
 )
 from weldledger.plans.register import cleaned_joints
-from weldledger.schema import RT_STATUSES
 from weldledger.sources.catalogue import current_register, current_sites
 from weldledger.sources.tables import job, read_table
 from weldledger.plans import sql_parts as _q

@@ -8,12 +8,12 @@ with the smaller path wins.  The stamp in a file name is only used for the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weldledger.functions.times import LABEL_FORMAT, epoch_micros, local_stamp
+from weldledger.functions.times import LABEL_FORMAT, epoch_micros, instant_to_ntz, local_stamp
 from weldledger.operators.clean import clean_register
-from weldledger.schema import REGISTER_COLUMNS, TEXT_COLUMNS
+from weldledger.schema import REGISTER_COLUMNS
 from weldledger.session import join_small
 
 # Marker of the workbook names that carry a date-time stamp.
@@ -22,15 +22,14 @@ STAMP_MARKER = "Merged_Master_Data_EXCEL_"
 # The sheet that holds the register.
 REGISTER_SHEET = "Master_Data"
 
-def catalogue_from_files(spark, folder: str, pattern: str = "*.xlsx", site_depth: int = 1) -> DataFrame:
+
+def catalogue_from_files(spark: SparkSession, folder: str, pattern: str = "*.xlsx", site_depth: int = 1) -> DataFrame:
     """A snapshot catalogue from a folder of workbooks: (path, site, modified_at, size_bytes).
 
     Lists files with the ``binaryFile`` source without reading their content;
     ``site`` is the name of the folder ``site_depth`` levels above each file.
     Modification times are returned as zone-less UTC timestamps.
     """
-    from weldledger.functions.times import instant_to_ntz
-
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", pattern)
@@ -159,16 +158,3 @@ def register_with_sites(catalogue: DataFrame, joints: DataFrame) -> DataFrame:
     sites = catalogue.select("snapshot_id", "site")
     return join_small(joints, sites, "snapshot_id")
 
-
-__all__ = [
-    "REGISTER_SHEET",
-    "STAMP_MARKER",
-    "TEXT_COLUMNS",
-    "current_register",
-    "has_register_sheet",
-    "latest_snapshot",
-    "recency_key",
-    "register_with_sites",
-    "snapshot_label",
-    "snapshot_order",
-]
