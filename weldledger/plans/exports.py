@@ -12,6 +12,7 @@ from weldledger.plans.register import SEARCH_CHAIN, SEARCH_CONTAINS, SEARCH_EXAC
 from weldledger.plans.reports import current
 from weldledger.session import run_dir
 from weldledger.sources.exports import (
+    MAX_DATA_ROWS,
     export_csv,
     export_workbooks,
     file_stamp,
@@ -19,7 +20,7 @@ from weldledger.sources.exports import (
     read_csv_records,
 )
 from weldledger.plans import sql_parts as _q
-from weldledger.sources.exports import MAX_DATA_ROWS
+from weldledger.schema import TEXT_COLUMNS
 
 # A typical download request.
 EXPORT_NOTE = "Generated by the weld register search"
@@ -63,3 +64,29 @@ r AS (SELECT row_number() OVER (ORDER BY row_id) AS serial_no, line_no FROM cur
 SELECT coalesce(line_no, '') AS line_no, CAST(ceil(count(*) / {MAX_DATA_ROWS}) AS INT) AS workbooks,
   count(*) AS data_rows, min(serial_no) AS first_serial, max(serial_no) AS last_serial
 FROM r GROUP BY ALL"""
+
+
+def _export_csv_sql() -> str:
+    cols = [c for c in TEXT_COLUMNS if c != "sl_no"]
+
+    def empty(c: str) -> str:
+        return f"({c} IS NULL OR {c} IN ('', 'None', 'none', 'NAN', 'nan'))"
+
+    flags = ", ".join(f"coalesce(bool_or(NOT {empty(c)}), false) AS k_{c}" for c in cols)
+    header = " || ".join(["['Sl. No.']"] + [f"(CASE WHEN k_{c} THEN ['{c}'] ELSE []::VARCHAR[] END)" for c in cols])
+    cells = " || ".join(
+        ["[CAST(serial_no AS VARCHAR)]"]
+        + [f"(CASE WHEN k_{c} THEN [CASE WHEN {empty(c)} THEN '' ELSE {c} END] ELSE []::VARCHAR[] END)" for c in cols]
+    )
+    width = " + ".join(["1"] + [f"CAST(k_{c} AS INT)" for c in cols])
+    return f"""WITH {_q.current_ctes()},
+r AS (SELECT row_number() OVER (ORDER BY row_id) AS serial_no, {", ".join(cols)} FROM cur
+      WHERE area = 'PIPE RACK' AND r1_result = 'ACC' AND contains(upper(contractor), 'DELTA')),
+k AS (SELECT {flags}, count(*) AS n FROM r)
+SELECT 0 AS record, {header} AS cells FROM k
+UNION ALL SELECT serial_no, {cells} FROM r CROSS JOIN k
+UNION ALL SELECT n + 1, list_transform(range({width}), lambda x: '') FROM k
+UNION ALL SELECT n + 2, ['{EXPORT_NOTE}'] || list_transform(range({width} - 1), lambda x: '') FROM k"""
+
+
+SEARCH_EXPORT_CSV_SQL = _export_csv_sql()
