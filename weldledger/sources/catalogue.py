@@ -111,6 +111,12 @@ def snapshot_label(path: Column | None = None, modified_at: Column | None = None
     return F.when(stamped, from_name).otherwise(local_stamp(modified_at, LABEL_FORMAT))
 
 
+def _newest_ids(latest: DataFrame) -> list | None:
+    """The newest snapshot ids when there are at most MAX_PRUNED_SNAPSHOTS of them."""
+    ids = [r[0] for r in latest.select("snapshot_id").limit(MAX_PRUNED_SNAPSHOTS + 1).collect()]
+    return ids if len(ids) <= MAX_PRUNED_SNAPSHOTS else None
+
+
 def current_register(
     catalogue: DataFrame,
     joints: DataFrame,
@@ -119,12 +125,19 @@ def current_register(
 ) -> DataFrame:
     """The rows of each site's newest workbook, cleaned, with ``site`` added.
 
-    The newest-file table has one row per site, so it is joined to the rows
-    as a broadcast when its size allows; the register rows never shuffle here.
-    ``extra`` names further catalogue columns to carry (e.g. ``modified_at``).
+    The newest snapshot ids (one per site) are fetched first and, within a
+    size bound, filter the scan: the predicate reaches Parquet, whose row-group
+    statistics skip other snapshots' rows.  The newest-file table is then
+    joined for the site (broadcast when its measured size allows), so the
+    register rows never shuffle here.  ``extra`` names further catalogue
+    columns to carry (e.g. ``modified_at``).
     """
     latest = latest_snapshot(catalogue, by).select("snapshot_id", *by, *[c for c in extra if c != "path"])
-    rows = join_small(joints.select(*REGISTER_COLUMNS), latest, "snapshot_id")
+    rows = joints.select(*REGISTER_COLUMNS)
+    ids = _newest_ids(latest)
+    if ids is not None:
+        rows = rows.filter(F.col("snapshot_id").isin(ids))
+    rows = join_small(rows, latest, "snapshot_id")
     return clean_register(rows).select(*by, *REGISTER_COLUMNS, *[c for c in extra if c != "path"])
 
 
@@ -142,8 +155,8 @@ def stored_current_register(catalogue: DataFrame, register_table: DataFrame, by:
     bound the table is semi-joined with the ids instead.
     """
     latest = latest_snapshot(catalogue, by).select("snapshot_id")
-    ids = [r[0] for r in latest.limit(MAX_PRUNED_SNAPSHOTS + 1).collect()]
-    if len(ids) <= MAX_PRUNED_SNAPSHOTS:
+    ids = _newest_ids(latest)
+    if ids is not None:
         return register_table.filter(F.col("snapshot_id").isin(ids))
     return register_table.join(latest, "snapshot_id", "left_semi")
 
