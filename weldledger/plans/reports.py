@@ -216,7 +216,7 @@ def contractor_acceptance_ranking(spark: SparkSession, base_dir: str) -> DataFra
     by_pct = prog.groupBy("acc_pct").agg(F.count(F.lit(1)).alias("_n"))
     higher = Window.orderBy(F.col("acc_pct").desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = by_pct.select("acc_pct", (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).cast("int").alias("rank"))
-    return prog.join(F.broadcast(ranks), "acc_pct").select(
+    return prog.join(ranks, "acc_pct").select(
         "contractor", "scope_joints", "scope_dia", "acc_dia", "acc_pct", "rank"
     )
 
