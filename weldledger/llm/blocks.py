@@ -10,7 +10,7 @@ document, and no bucket grows with it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -26,13 +26,18 @@ from weldledger.session import run_dir, ship_package
 MESSAGE = "block long, bucket int, data binary"
 
 
-def write_blocks(docs: DataFrame, key: str, name: str, block_bytes: int = 4 << 20) -> tuple[DataFrame, int]:
-    """Write (key, text) of all rows as blocks, and give the table (block, payload) and the number of buckets to use."""
+def write_blocks(
+    docs: DataFrame, key: str, name: str, others: Sequence[str] = (), block_bytes: int = 4 << 20
+) -> tuple[DataFrame, int]:
+    """Write all rows as blocks, and give the table (block, payload) and the number of buckets to use.
+
+    A payload has the columns key, text, and ``others`` under their positions.
+    """
     spark = docs.sparkSession
     ship_package(spark)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
+        number = TaskContext.get().partitionId() << 20
         for batch in batches:
             for part in slices(batch, max_bytes=block_bytes):
                 sink = pa.BufferOutputStream()
@@ -43,7 +48,8 @@ def write_blocks(docs: DataFrame, key: str, name: str, block_bytes: int = 4 << 2
                 number += 1
 
     path = f"{run_dir(spark, name)}/blocks"
-    rows = docs.select(F.col(key).cast("long").alias("key"), "text")
+    rest = [docs[c].alias(str(i)) for i, c in enumerate(others)]
+    rows = docs.select(docs[key].cast("long").alias("key"), docs["text"].cast("string").alias("text"), *rest)
     rows.mapInArrow(run, "block long, size long, payload binary").write.option("compression", "none").parquet(path)
     blocks = spark.read.schema("block long, size long, payload binary").parquet(path)
     size = blocks.agg(F.sum("size")).first()[0] or 0

@@ -8,7 +8,7 @@ length; the smallest document id of every pair decides who keeps the string.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -65,17 +65,19 @@ def _double(rows: pd.DataFrame, width: int, half: int) -> pd.DataFrame:
     return rows.assign(data=out)[[len(x) > 0 for x in out]]
 
 
-def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", width: int = 50) -> DataFrame:
-    """Per row of ``docs`` (key, text): key, n_bytes, n_removed, removed_spans and kept_bytes.
+def remove_repeated_bytes(
+    docs: DataFrame, key: str = "doc_id", width: int = 50, others: Sequence[str] = ()
+) -> DataFrame:
+    """Per row of ``docs`` (key, text): key, n_bytes, n_removed, removed_spans, kept_bytes and the columns ``others``.
 
     A byte is removed if it lies in a string of ``width`` UTF-8 bytes that also
     begins in a document with a smaller ``key``.  ``removed_spans`` has the
     first byte and the end of every removed run.  ``key`` is an integer; a
     null one is larger than all others.  Rows with the same key keep what only
-    they hold.  Null texts are empty; other columns are left out.  ``width``
+    they hold.  Null texts are empty.  ``width``
     is 2 to 120.
     """
-    blocks, n = b.write_blocks(docs, key, "strings")
+    blocks, n = b.write_blocks(docs, key, "strings", others)
     half = (width + 1) // 2
 
     def seeds(block: int, payload: bytes, _: dict) -> Iterator[pa.RecordBatch]:
@@ -123,13 +125,12 @@ def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", width: int = 50)
             left = np.r_[0, np.cumsum(~gone)][bounds].astype(np.int32)
             kept = pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer(left), pa.py_buffer(data[~gone])])
             yield pa.RecordBatch.from_arrays(
-                [part.column("key"), pa.array(np.diff(bounds)), *b.removal(gone, bounds), kept],
-                [key, "n_bytes", "n_removed", "removed_spans", "kept_bytes"],
+                [part.column("key"), pa.array(np.diff(bounds)), *b.removal(gone, bounds), kept, *part.columns[2:]],
+                [key, "n_bytes", "n_removed", "removed_spans", "kept_bytes", *others],
             )
 
     found = b.repeated(b.visit(blocks, None, seeds, b.MESSAGE), np.uint32)
     sent = b.visit(blocks, found, stretches, b.MESSAGE)
     found = sent.groupBy("bucket").applyInPandas(lambda rows: _double(rows, width, half), b.MESSAGE)
-    return b.visit(
-        blocks, found, remove, f"`{key}` long, n_bytes long, n_removed long, removed_spans array<int>, kept_bytes binary"
-    )
+    schema = f"`{key}` long, n_bytes long, n_removed long, removed_spans array<int>, kept_bytes binary"
+    return b.visit(blocks, found, remove, ", ".join([schema, *(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in others)]))
