@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Words of running text: everything but ASCII white space.
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
@@ -56,10 +57,10 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def slices(batch: pa.RecordBatch, text: str = "text", max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text: str = "text", max_bytes: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``max_bytes`` of text, at least one row each; no row is cut."""
-    sizes = batch.column(text).cast(pa.large_string()) if not pa.types.is_large_string(batch.column(text).type) else batch.column(text)
-    _, bounds = text_bytes(sizes)
+    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+    bounds = np.r_[0, np.cumsum(sizes, dtype=np.int64)]
     at = 0
     while at < batch.num_rows:
         end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + max_bytes, "right")) - 1)

@@ -37,11 +37,12 @@ def write_blocks(
     ship_package(spark)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        small = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=5))
         number = TaskContext.get().partitionId() << 20
         for batch in batches:
             for part in slices(batch, max_bytes=block_bytes):
                 sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                with pa.ipc.new_stream(sink, part.schema, options=small) as out:
                     out.write_batch(part)
                 row = [[number], [part.get_total_buffer_size()], pa.array([sink.getvalue().to_pybytes()], pa.binary())]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in row], ["block", "size", "payload"])
@@ -57,7 +58,7 @@ def write_blocks(
 
 
 def parts_of(payload: bytes) -> Iterator[pa.RecordBatch]:
-    """The rows of a block, about a megabyte of text at a time."""
+    """The rows of a block, some hundred kilobytes of text at a time."""
     for batch in pa.ipc.open_stream(payload):
         yield from slices(batch)
 

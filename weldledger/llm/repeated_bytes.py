@@ -4,6 +4,8 @@ Round one names the prefix of half the threshold at sampled positions and
 drops all those whose name is unique.  Round two sorts, in buckets, the pairs
 of names that stand half a threshold apart, which name prefixes of the full
 length; the smallest document id of every pair decides who keeps the string.
+Of equal stretches of text, a block sends only that of its smallest document:
+what that one loses, or holds first, all others lose.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from weldledger.llm import blocks as b
-from weldledger.llm.arrays import byte_values, mix, text_bytes, window_hashes
+from weldledger.llm.arrays import byte_values, mix, text_bytes, window_hashes, word_hashes
 
 _CODEC = "zstd"
 _LAST = np.iinfo(np.int64).max
@@ -30,8 +32,8 @@ def _pack(arrays: list[np.ndarray]) -> bytes:
 def _unpack(data: bytes) -> tuple[np.ndarray, ...]:
     n, size = np.frombuffer(data, np.int64, 2)
     raw = pa.decompress(data[16:], int(size), _CODEC, asbytes=True)
-    docs, firsts, sizes = (np.frombuffer(raw, t, n, k * n) for t, k in ((np.int64, 0), (np.uint32, 8), (np.uint8, 12)))
-    return docs, firsts, sizes, np.frombuffer(raw, np.uint8, offset=13 * n)
+    docs, hashes, sizes = (np.frombuffer(raw, t, n, k * n) for t, k in ((np.int64, 0), (np.uint64, 8), (np.uint8, 16)))
+    return docs, hashes, sizes, np.frombuffer(raw, np.uint8, offset=17 * n)
 
 
 def _gather(data: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -39,10 +41,30 @@ def _gather(data: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarra
     return data[np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - sizes - first, sizes)]
 
 
+class _Stretches:
+    """The text of all windows that each anchor of a part stands for."""
+
+    def __init__(self, part: pa.RecordBatch, width: int, half: int):
+        self.data, self.bounds = text_bytes(part.column("text"))
+        starts, anchor, seeds = b.anchors(byte_values(self.data), self.bounds, width, half)
+        new = np.flatnonzero(np.r_[True, (np.diff(anchor) != 0) | (np.diff(starts) != 1)]) if len(starts) else starts
+        self.first, last = starts[new], starts[np.append(new[1:], len(starts))[: len(new)] - 1]
+        self.seeds, self.sizes = seeds[anchor[new]], last - self.first + width
+        self.hashes = word_hashes(self.data, self.first, last + width) + self.sizes.astype(np.uint64)
+        ids = part.column("key").fill_null(int(_LAST)).to_numpy()
+        self.docs = ids[np.searchsorted(self.bounds, self.first, "right") - 1]
+
+
+def _smallest(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Position of the smallest document of every distinct hash, in the order of the hashes."""
+    order = np.lexsort((docs, hashes))
+    return order[np.flatnonzero(np.r_[True, np.diff(hashes[order]) != 0])] if len(order) else order
+
+
 def _double(rows: pd.DataFrame, width: int, half: int) -> pd.DataFrame:
     """Per message of one bucket, the windows that stand in a document with a smaller id."""
     sent = [_unpack(x) for x in rows["data"]]
-    docs, firsts, sizes, data = (np.concatenate(x) for x in zip(*sent))
+    docs, stretches, sizes, data = (np.concatenate(x) for x in zip(*sent))
     sizes = sizes.astype(np.int64)
     names, ends = window_hashes(byte_values(data), half), np.cumsum(sizes)
     windows = sizes - width + 1
@@ -60,7 +82,7 @@ def _double(rows: pd.DataFrame, width: int, half: int) -> pd.DataFrame:
     for x in sent:
         mine = slice(done, done + len(x[0]))
         use = bits[mine] > 0
-        out.append(firsts[mine][use].astype(np.uint64).tobytes() + bits[mine][use].tobytes())
+        out.append(stretches[mine][use].tobytes() + bits[mine][use].tobytes())
         done = mine.stop
     return rows.assign(data=out)[[len(x) > 0 for x in out]]
 
@@ -89,39 +111,43 @@ def remove_repeated_bytes(
         yield b.send_hashes(block, b.at_most_twice(found), n, np.uint32)
 
     def stretches(block: int, payload: bytes, replies: dict) -> Iterator[pa.RecordBatch]:
-        """Round two gets, for every anchor left, the text of all windows that it stands for."""
-        known, base, found = b.Received(replies, n, np.uint32), 0, []
+        """Round two gets the text around every anchor left."""
+        known, found = b.Received(replies, n, np.uint32), []
         for part in b.parts_of(payload):
-            data, bounds = text_bytes(part.column("text"))
-            starts, anchor, hashes = b.anchors(byte_values(data), bounds, width, half)
-            new = np.flatnonzero(np.r_[True, (np.diff(anchor) != 0) | (np.diff(starts) != 1)]) if len(starts) else starts
-            last = np.append(new[1:], len(starts)) - 1
-            use = known.holds(hashes[anchor[new]])
-            new, last = new[use], last[use]
-            ids = part.column("key").fill_null(int(_LAST)).to_numpy()
-            docs = ids[np.searchsorted(bounds, starts[new], "right") - 1]
-            sizes = starts[last] - starts[new] + width
-            found.append((hashes[anchor[new]], docs, starts[new] + base, sizes, _gather(data, starts[new], sizes)))
-            base += len(data)
-        hashes, docs, firsts, sizes, data = (np.concatenate(x) for x in zip(*found))
+            x = _Stretches(part, width, half)
+            use = np.flatnonzero(known.holds(x.seeds))
+            use = use[_smallest(x.hashes[use], x.docs[use])]
+            found.append((x.seeds[use], x.docs[use], x.hashes[use], x.sizes[use], _gather(x.data, x.first[use], x.sizes[use])))
+        seeds, docs, hashes, sizes, data = (np.concatenate(x) for x in zip(*found))
         ends = np.cumsum(sizes)
 
         def pack(at: np.ndarray) -> bytes:
+            at = at[_smallest(hashes[at], docs[at])]
             own = _gather(data, (ends - sizes)[at], sizes[at])
-            return _pack([docs[at], firsts[at].astype(np.uint32), sizes[at].astype(np.uint8), own])
+            return _pack([docs[at], hashes[at], sizes[at].astype(np.uint8), own])
 
-        yield b.messages(block, (hashes % np.uint64(n)).astype(np.int64), pack)
+        yield b.messages(block, (seeds % np.uint64(n)).astype(np.int64), pack)
 
     def remove(block: int, payload: bytes, replies: dict) -> Iterator[pa.RecordBatch]:
         pairs = [np.frombuffer(x, np.uint64).reshape(2, -1) for data in replies.values() for x in data]
-        firsts, bits = np.concatenate(pairs, 1) if pairs else np.zeros((2, 0), np.uint64)
-        starts = [firsts[(bits >> np.uint64(i)) & np.uint64(1) > 0].astype(np.int64) + i for i in range(width - half + 1)]
-        starts, base = np.sort(np.concatenate(starts)), 0
+        told, bits = np.concatenate(pairs, 1) if pairs else np.zeros((2, 1), np.uint64)
+        order = np.argsort(told)
+        told, bits = told[order], bits[order]
+        found = [(x.hashes, x.docs) for x in (_Stretches(part, width, half) for part in b.parts_of(payload))]
+        hashes, docs = (np.concatenate(x) for x in zip(*found))
+        holder = _smallest(hashes, docs)
+        hashes, docs = hashes[holder], docs[holder]
         for part in b.parts_of(payload):
-            data, bounds = text_bytes(part.column("text"))
-            low, high = np.searchsorted(starts, [base, base + len(data)])
-            gone = b.covered(len(data), starts[low:high] - base, width)
-            base += len(data)
+            x = _Stretches(part, width, half)
+            data, bounds = x.data, x.bounds
+            at = np.minimum(np.searchsorted(told, x.hashes), len(told) - 1)
+            mask = np.where(told[at] == x.hashes, bits[at], np.uint64(0))
+            mask = np.where(x.docs > docs[np.searchsorted(hashes, x.hashes)], ~np.uint64(0), mask)
+            starts = [
+                x.first[((mask >> np.uint64(i)) & np.uint64(1) > 0) & (x.sizes >= width + i)] + i
+                for i in range(width - half + 1)
+            ]
+            gone = b.covered(len(data), np.concatenate(starts), width)
             left = np.r_[0, np.cumsum(~gone)][bounds].astype(np.int32)
             kept = pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer(left), pa.py_buffer(data[~gone])])
             yield pa.RecordBatch.from_arrays(

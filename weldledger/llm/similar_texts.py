@@ -8,9 +8,10 @@ one signature.  Sets at the threshold agree on each part with a chance of 0.17
 or more, so a pair that shares none of 96 is one in ten million.  Pairs that
 share one are compared exactly.
 
-First every set meets one partner only, which settles large groups of copies
-without comparing all their pairs.  Then all pairs are compared that share a
-signature and are not yet linked, directly or through others.
+First every set meets a few partners, which settles large groups of copies
+without comparing all their pairs.  Then all pairs are compared that
+share a signature and are not yet linked, directly or through others.  Comparisons
+use 32 bits of each shingle's hash.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from weldledger.session import run_dir
 #: Members of a set in one part of the domain, on average.
 _PART = 4.5
 _ROWS = 1 << 22
+#: Groups of up to so many sets are kept as pairs.
+_FEW = 4
 
 
 def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,14 +90,19 @@ def _groups(rows: pd.DataFrame) -> pd.DataFrame:
     else:
         sent = [np.frombuffer(pa.decompress(x[8:], int(np.frombuffer(x, np.int64, 1)[0]), "zstd", asbytes=True), np.uint32) for x in rows["data"]]
         values = np.concatenate([x[: len(x) // 2] for x in sent])
-        nodes = np.concatenate([x[len(x) // 2 :].astype(np.int64) + block * _ROWS for x, block in zip(sent, rows["block"])])
+        nodes = np.concatenate([np.cumsum(x[len(x) // 2 :], dtype=np.int64) + block * _ROWS for x, block in zip(sent, rows["block"])])
         order = np.lexsort((nodes, values))
         values, nodes = values[order], nodes[order]
-        new = np.r_[True, values[1:] != values[:-1]] if len(values) else np.zeros(0, bool)
-        sizes = np.diff(np.append(np.flatnonzero(new), len(values)))
-        lead, shared = np.repeat(nodes[new], sizes), np.repeat(sizes, sizes) > 1
-        group = values[shared].astype(np.int64) + (int(rows["bucket"].iloc[0]) << 32)
-        out.append(pd.DataFrame({"node": nodes[shared], "signature": group, "leader": lead[shared]}))
+        first = np.flatnonzero(np.r_[True, values[1:] != values[:-1]]) if len(values) else order
+        sizes = np.diff(np.append(first, len(values)))
+        # Small groups as pairs, each with its smaller node as leader.
+        pairs = [(first[sizes > j] + i, first[sizes > j] + j) for j in range(1, _FEW) for i in range(j)]
+        pairs = [(x[sizes[sizes > j] <= _FEW], y[sizes[sizes > j] <= _FEW]) for (x, y), j in zip(pairs, (j for j in range(1, _FEW) for _ in range(j)))]
+        x, y = (np.concatenate(p) for p in zip(*pairs))
+        out.append(pd.DataFrame({"node": nodes[y], "leader": nodes[x]}))
+        large = np.repeat(sizes, sizes) > _FEW
+        group = values[large].astype(np.int64) + (int(rows["bucket"].iloc[0]) << 32)
+        out.append(pd.DataFrame({"node": nodes[large], "signature": group, "leader": np.repeat(nodes[first], sizes)[large]}))
     return pd.concat(out).reindex(columns=["node", "key", "size", "twin", "signature", "leader"])
 
 
@@ -150,6 +158,14 @@ def _chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
                 base += part.num_rows
 
 
+def _linked_more(new: DataFrame, links: DataFrame | None, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``new`` links; all links, and the components that they make."""
+    new.write.parquet(path)
+    new = new.sparkSession.read.schema("a long, b long").parquet(path)
+    links = new if links is None else links.unionByName(new)
+    return links, connected_components(links)
+
+
 def _link(
     docs: DataFrame, key: str, others: Sequence[str], words: int, percent: int, n_signatures: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -182,7 +198,7 @@ def _link(
         rows, found = rows[order].astype(np.uint32), found[order]
 
         def pack(at: np.ndarray) -> bytes:
-            raw = (found[at] >> np.uint64(32)).astype(np.uint32).tobytes() + rows[at].tobytes()
+            raw = (found[at] >> np.uint64(32)).astype(np.uint32).tobytes() + np.diff(rows[at], prepend=np.uint32(0)).tobytes()
             return np.int64(len(raw)).tobytes() + pa.compress(raw, "zstd", asbytes=True)
 
         yield b.messages(block, (found % np.uint64(n)).astype(np.int64), pack)
@@ -194,15 +210,19 @@ def _link(
     sent.groupBy("bucket").applyInPandas(_groups, schema).write.parquet(f"{folder}/groups")
     groups = spark.read.schema(schema).parquet(f"{folder}/groups")
     texts = groups.where("size is not null").select("node", "key", "size", "twin")
-    shared = groups.where("signature is not null").select("signature", "node", "leader")
+    shared = groups.where("signature is not null").select("signature", "node")
+    pairs = groups.where("node <> leader").groupBy(F.col("node").alias("a"), F.col("leader").alias("b")).count()
+    pairs.write.parquet(f"{folder}/pairs")
+    pairs = spark.read.schema("a long, b long, count long").parquet(f"{folder}/pairs")
 
     # The sets of all texts that share a signature.
-    wanted = shared.groupBy("node").agg(F.lit(1).alias("x"))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     rows = wanted.groupBy(F.shiftright("node", 22).alias("block")).agg(F.collect_list((F.col("node") % _ROWS).cast("int")).alias("rows"))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, part, own, base in _chosen(batches):
             members, bounds = shingle_sets(part.column("text").take(pa.array(own)), words)
+            members = (members >> np.uint64(32)).astype(np.uint32)
             sets = [members[x:y].tobytes() for x, y in zip(bounds[:-1], bounds[1:])]
             nodes = own.astype(np.int64) + base + block * _ROWS
             yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(sets, pa.binary())], ["node", "members"])
@@ -215,8 +235,9 @@ def _link(
         for batch in batches:
             good = []
             for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
+                x, y = (np.frombuffer(s.as_buffer(), np.uint32) for s in (x, y))
+                both = np.sort(np.concatenate([x, y]))
+                both = np.count_nonzero(both[1:] == both[:-1])
                 good.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
@@ -224,22 +245,29 @@ def _link(
         left, right = (sets.select(F.col("node").alias(c), F.col("members").alias(f"of_{c}")) for c in "ab")
         return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(alike, "a long, b long")
 
-    # Round one: the partner that leads most of a set's signatures.
-    leads = shared.where("node <> leader").groupBy("node", "leader").count()
-    best = leads.groupBy("node").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("b"))
-    linked(best.select(F.col("node").alias("a"), "b")).write.parquet(f"{folder}/first")
-    links = spark.read.schema("a long, b long").parquet(f"{folder}/first")
-    found = connected_components(links)
+    # Round one: the partner with which a set shares most signatures, and for large groups some of their
+    # hubs: the set that shares signatures with most others, as an original does with its copies, and three by chance.
+    best = pairs.groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b"))
+    sizes = shared.groupBy("signature").agg(F.count("*").alias("n"))
+    busy = shared.join(sizes, "signature").groupBy("node").agg(F.sum("n").alias("busy"))
+    orders = [F.col("busy"), *(F.xxhash64(F.lit(i), "node") for i in range(3))]
+    hubs = [F.struct(F.lit(i).alias("i"), F.max_by("node", F.struct(x, "node")).alias("hub")) for i, x in enumerate(orders)]
+    hubs = shared.join(busy, "node").groupBy("signature").agg(F.array(*hubs).alias("hubs"))
+    met = shared.join(hubs, "signature").select("node", F.inline("hubs")).where("node <> hub").groupBy("node", "i", "hub").count()
+    met = met.groupBy("node", "i").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
+    first = best.unionByName(met.select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b"))).distinct()
+    links, found = _linked_more(linked(first), None, f"{folder}/first")
 
     # Round two: all pairs that share a signature across components.
     placed = shared.join(found, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     placed = placed.join(mixed.select("signature"), "signature")
     left, right = (placed.select("signature", F.col("node").alias(c), F.col("component").alias(f"in_{c}")) for c in "ab")
-    pairs = left.join(right, "signature").where("in_a < in_b").select("a", "b").distinct()
-    linked(pairs).write.parquet(f"{folder}/second")
-    links = links.unionByName(spark.read.schema("a long, b long").parquet(f"{folder}/second"))
-    found = connected_components(links)
+    crossing = left.join(right, "signature").where("in_a < in_b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    for c in "ab":
+        pairs = pairs.join(found.select(F.col("node").alias(c), F.col("component").alias(f"in_{c}")), c, "left")
+    pairs = pairs.where("coalesce(in_a, a) <> coalesce(in_b, b)").select("a", "b").join(best, ["a", "b"], "left_anti")
+    links, found = _linked_more(linked(pairs.unionByName(crossing).distinct()), links, f"{folder}/second")
 
     # Twins follow the text that was compared for them.
     found = texts.join(found.withColumnRenamed("node", "twin"), "twin", "left").withColumn("component", F.coalesce("component", "twin"))
