@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from weldledger.plans.logs import append_feedback_events, append_search_events
-from weldledger.sources import logs
+from weldledger.sources import joint_table, logs
 from weldledger.sources.joint_table import merge_joint_table
 
 
@@ -40,11 +41,21 @@ def test_uncommitted_batch_is_invisible(spark, tmp_path):
     assert logs.read_search_log(spark, log).count() == 1
 
 
-def test_merge_resumes_after_a_stop(spark, sf0001, tmp_path):
+def test_merge_resumes_after_a_stop(spark, sf0001, tmp_path, monkeypatch):
     cat = spark.read.parquet(f"{sf0001}/snapshots.parquet")
     wj = spark.read.parquet(f"{sf0001}/weld_joints.parquet")
     once = merge_joint_table(cat, wj, str(tmp_path / "once"))
-    merge_joint_table(cat, wj, str(tmp_path / "twice"), max_rounds=1)
+    merge, calls = joint_table._merge, []
+
+    def stopped(*tables):
+        calls.append(1)
+        if len(calls) > 1:
+            raise RuntimeError("stopped")
+        return merge(*tables)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(joint_table, "_merge", stopped)
+        merge_joint_table(cat, wj, str(tmp_path / "twice"))
     resumed = merge_joint_table(cat, wj, str(tmp_path / "twice"))
     again = merge_joint_table(cat, wj, str(tmp_path / "twice"))
     for other in (resumed, again):

@@ -47,22 +47,5 @@ def type_cells(df: DataFrame, column: str) -> DataFrame:
         "kind",
         F.when(F.col("kind") == "int", x.cast("bigint")).alias("int_value"),
         F.when(F.col("kind") == "float", x).alias("float_value"),
-        c.alias("text_value"),
-    )
-
-
-def type_cell(cell: Column) -> Column:
-    """Single-expression form: struct(kind, int_value, float_value, text_value)."""
-    s = strip_ws(cell)
-    zero_padded = (F.length(s) > 1) & s.startswith("0") & (F.substring(s, 2, 1) != ".")
-    numeric = ~zero_padded & s.rlike(DECIMAL_PATTERN) & (_significant_digits(s) <= MAX_SIGNIFICANT_DIGITS)
-    x = F.when(numeric, s.try_cast("double"))
-    finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-    whole = (x == F.floor(x)) & (F.abs(x) < F.lit(2.0**63))
-    kind = F.when(finite & whole, F.lit("int")).when(finite, F.lit("float")).otherwise(F.lit("text"))
-    return F.struct(
-        kind.alias("kind"),
-        F.when(kind == "int", x.cast("bigint")).alias("int_value"),
-        F.when(kind == "float", x).alias("float_value"),
-        cell.alias("text_value"),
+        F.when(F.col("kind") == "text", c).alias("text_value"),
     )

@@ -86,8 +86,9 @@ def _layout(t: Column) -> Column:
 def _ymd(t: Column, layout: Column, parts: Column) -> Column:
     """struct(y, m, d) from a '-'-separated token of a known layout."""
     p0, p1, p2 = (F.try_element_at(parts, F.lit(i)) for i in (1, 2, 3))
-    by_name = F.array_position(F.array(*[F.lit(x) for x in MONTH_ABBREVIATIONS]), p1) + F.array_position(
-        F.array(*[F.lit(x) for x in MONTH_NAMES]), p1
+    # MAY is both a short and a full name.
+    by_name = F.greatest(
+        *(F.array_position(F.array(*[F.lit(x) for x in names]), p1) for names in (MONTH_ABBREVIATIONS, MONTH_NAMES))
     )
     a = p0.try_cast("int")
     b = p1.try_cast("int")

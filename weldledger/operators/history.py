@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from weldledger.operators.clean import clean_register_text
 from weldledger.operators.joints import in_rt_scope_expr, rt_status_expr, weight_expr, welded_expr
 from weldledger.schema import REGISTER_COLUMNS, TEXT_COLUMNS
-from weldledger.session import join_small
 from weldledger.sources.catalogue import snapshot_order
 
 JOINT_KEY: tuple[str, ...] = ("site", "line_no", "joint_no")
@@ -41,7 +40,7 @@ def keyed_rows(catalogue: DataFrame, joints: DataFrame) -> DataFrame:
     order = snapshot_order(catalogue).select("snapshot_id", "site", "modified_at", "seq", "previous_snapshot_id")
     rows = clean_register_text(joints.select(*REGISTER_COLUMNS))
     rows = rows.filter(_key_present("line_no") & _key_present("joint_no"))
-    return join_small(rows, order, "snapshot_id")
+    return rows.join(order, "snapshot_id")
 
 
 FACTS = ("weight", "welded", "rt_status")

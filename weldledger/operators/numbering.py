@@ -2,8 +2,11 @@
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Instead the rows are range-partitioned on the order key, each partition is
-sorted, the rows of each (partition, group) are counted, running offsets are
+sorted, and the result is written once, with partition and position.  From
+that copy the rows of each (partition, group) are counted, running offsets are
 computed over that small count table, and each row gets offset + position.
+(Range boundaries are sampled: partitioning twice could cut the rows in two
+ways, and the offsets would not fit.)
 The count table has at most (partitions x groups-per-partition) rows.
 """
 
@@ -14,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weldledger.session import run_dir
+
 # Bits of monotonically_increasing_id() that hold the row's position in its partition.
 _POSITION_BITS = 33
 
@@ -34,11 +39,13 @@ def number_rows(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*by, *order]
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    tagged = ranged.select(
+    path = run_dir(spark, "numbering")
+    ranged.select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mono"),
-    )
+    ).write.parquet(path)
+    tagged = spark.read.parquet(path)
     pos_mask = (1 << _POSITION_BITS) - 1
     counts = tagged.groupBy("_part", *by).agg(
         F.count(F.lit(1)).alias("_n"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weldledger.operators.roles import has_role, resolve_column_roles as roles_of
-from weldledger.schema import REGISTER_COLUMNS, TEXT_COLUMNS
+from weldledger.schema import REGISTER_COLUMNS, REGISTER_SCHEMA, TEXT_COLUMNS
 from weldledger.session import run_dir
 from weldledger.sources.catalogue import (
     current_register,
@@ -97,7 +97,7 @@ def store_current_register(catalogue: DataFrame, joints: DataFrame, target: str)
     rejected.write.mode("overwrite").parquet(f"{target}/_rejected")
     rows = current_register(usable.select("snapshot_id", "site", "path", "modified_at"), joints)
     rows.write.mode("overwrite").partitionBy("site").parquet(f"{target}/register")
-    return spark.read.parquet(f"{target}/register").select("site", *REGISTER_COLUMNS)
+    return spark.read.schema(REGISTER_SCHEMA).parquet(f"{target}/register").select("site", *REGISTER_COLUMNS)
 
 
 @job

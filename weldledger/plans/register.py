@@ -255,4 +255,4 @@ x AS (SELECT *, CASE WHEN numeric THEN TRY_CAST(s AS DOUBLE) END AS x FROM n),
 k AS (SELECT *, CASE WHEN x IS NOT NULL AND isfinite(x) AND x = floor(x) AND abs(x) < 9223372036854775808.0 THEN 'int'
                      WHEN x IS NOT NULL AND isfinite(x) THEN 'float' ELSE 'text' END AS kind FROM x)
 SELECT row_id, column_name, kind, CASE WHEN kind = 'int' THEN CAST(x AS BIGINT) END AS int_value,
-  CASE WHEN kind = 'float' THEN x END AS float_value, v AS text_value FROM k"""
+  CASE WHEN kind = 'float' THEN x END AS float_value, CASE WHEN kind = 'text' THEN v END AS text_value FROM k"""

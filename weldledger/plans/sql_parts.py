@@ -78,8 +78,8 @@ def date_reading_ctes(source: str, column: str = "weld_date", prefix: str = "dr"
     p1, p2, p3 = (f"split_part(_t, '-', {i})" for i in (1, 2, 3))
     yy = f"CASE WHEN length({p3}) = 2 THEN 2000 + TRY_CAST({p3} AS INT) ELSE TRY_CAST({p3} AS INT) END"
     by_name = (
-        f"nullif(coalesce(list_position({_list(MONTH_ABBREVIATIONS)}, {p2}), 0)"
-        f" + coalesce(list_position({_list(MONTH_NAMES)}, {p2}), 0), 0)"
+        f"coalesce(list_position({_list(MONTH_ABBREVIATIONS)}, {p2}),"
+        f" list_position({_list(MONTH_NAMES)}, {p2}))"
     )
     a, b = f"TRY_CAST({p1} AS INT)", f"TRY_CAST({p2} AS INT)"
     ctes = f"""

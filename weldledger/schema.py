@@ -47,3 +47,8 @@ def quote(name: str) -> str:
 def col(name: str) -> Column:
     """A column reference that is safe for any header text."""
     return F.col(quote(name))
+
+# Stored register tables are read with it: the types of partition columns are never guessed from their values.
+REGISTER_SCHEMA = "site string, " + ", ".join(
+    f"{c} {'bigint' if c in ('row_id', 'snapshot_id') else 'int' if c == 'sheet_row' else 'string'}" for c in REGISTER_COLUMNS
+)

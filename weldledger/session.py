@@ -1,14 +1,10 @@
-"""Session-level helpers: where jobs may write, and how to join small tables."""
+"""Session-level helpers: where jobs may write, and code for Python workers."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# A side of a join with at most this many rows is broadcast.
-BROADCAST_ROW_LIMIT = 200_000
+from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -40,23 +36,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/weldledger/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a large table with a side that is usually small.
-
-    With adaptive execution on, the join is planned as usual and Spark
-    broadcasts the small side only when its measured size at run time is
-    under ``spark.sql.adaptive.autoBroadcastJoinThreshold``, keeping the
-    shuffle join otherwise.  Without it, the small side is counted first and
-    broadcast only when it has at most ``limit`` rows.
-    """
-    spark = big.sparkSession
-    if spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
-        return big.join(small, on, how)
-    n = small.limit(limit + 1).count()
-    side = F.broadcast(small) if n <= limit else small
-    return big.join(side, on, how)
-
-
 _SHIPPED: set[int] = set()
 
 

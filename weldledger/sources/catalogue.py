@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from weldledger.functions.times import LABEL_FORMAT, epoch_micros, instant_to_ntz, local_stamp
 from weldledger.operators.clean import clean_register
 from weldledger.schema import REGISTER_COLUMNS
-from weldledger.session import join_small
 
 # Marker of the workbook names that carry a date-time stamp.
 STAMP_MARKER = "Merged_Master_Data_EXCEL_"
@@ -111,12 +110,6 @@ def snapshot_label(path: Column | None = None, modified_at: Column | None = None
     return F.when(stamped, from_name).otherwise(local_stamp(modified_at, LABEL_FORMAT))
 
 
-def _newest_ids(latest: DataFrame) -> list | None:
-    """The newest snapshot ids when there are at most MAX_PRUNED_SNAPSHOTS of them."""
-    ids = [r[0] for r in latest.select("snapshot_id").limit(MAX_PRUNED_SNAPSHOTS + 1).collect()]
-    return ids if len(ids) <= MAX_PRUNED_SNAPSHOTS else None
-
-
 def current_register(
     catalogue: DataFrame,
     joints: DataFrame,
@@ -125,39 +118,22 @@ def current_register(
 ) -> DataFrame:
     """The rows of each site's newest workbook, cleaned, with ``site`` added.
 
-    The newest snapshot ids (one per site) are fetched first and, within a
-    size bound, filter the scan: the predicate reaches Parquet, whose row-group
-    statistics skip other snapshots' rows.  The newest-file table is then
-    joined for the site (broadcast when its measured size allows), so the
-    register rows never shuffle here.  ``extra`` names further catalogue
-    columns to carry (e.g. ``modified_at``).
+    The newest-file table has one row per site; Spark broadcasts it where its
+    measured size allows.  ``extra`` names further catalogue columns to carry
+    (e.g. ``modified_at``).
     """
     latest = latest_snapshot(catalogue, by).select("snapshot_id", *by, *[c for c in extra if c != "path"])
-    rows = joints.select(*REGISTER_COLUMNS)
-    ids = _newest_ids(latest)
-    if ids is not None:
-        rows = rows.filter(F.col("snapshot_id").isin(ids))
-    rows = join_small(rows, latest, "snapshot_id")
+    rows = joints.select(*REGISTER_COLUMNS).join(latest, "snapshot_id")
     return clean_register(rows).select(*by, *REGISTER_COLUMNS, *[c for c in extra if c != "path"])
 
 
-# Up to this many newest snapshot ids are used as a partition filter.
-MAX_PRUNED_SNAPSHOTS = 10_000
-
-
 def stored_current_register(catalogue: DataFrame, register_table: DataFrame, by: tuple[str, ...] = ("site",)) -> DataFrame:
     """Each site's newest rows from an already cleaned table partitioned by snapshot_id.
 
-    The newest snapshot ids (one per site) are fetched first; when there are
-    at most ``MAX_PRUNED_SNAPSHOTS`` of them they become a filter on the
-    partition column, so the scan lists and reads only those partitions and
-    the read does not grow with the number of stored snapshots.  Beyond that
-    bound the table is semi-joined with the ids instead.
+    The join is on the partition column, so Spark's dynamic partition pruning
+    can leave out the partitions of other snapshots.
     """
     latest = latest_snapshot(catalogue, by).select("snapshot_id")
-    ids = _newest_ids(latest)
-    if ids is not None:
-        return register_table.filter(F.col("snapshot_id").isin(ids))
     return register_table.join(latest, "snapshot_id", "left_semi")
 
 
@@ -169,5 +145,5 @@ def current_sites(catalogue: DataFrame, by: tuple[str, ...] = ("site",)) -> Data
 def register_with_sites(catalogue: DataFrame, joints: DataFrame) -> DataFrame:
     """All register rows with their site, for rows whose snapshot is catalogued."""
     sites = catalogue.select("snapshot_id", "site")
-    return join_small(joints, sites, "snapshot_id")
+    return joints.join(sites, "snapshot_id")
 

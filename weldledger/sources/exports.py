@@ -85,13 +85,19 @@ def append_trailer(table: DataFrame, note: str, order: str = "serial_no") -> Dat
 def export_csv(table: DataFrame, out_dir: str, name: str, note: str) -> str:
     """Write ``table`` (numbered by serial_no) as one CSV file with header and trailer.
 
-    The rows are sorted by serial number across the cluster; the single
-    output file is then written by one task, as one file needs one writer.
-    Returns the path of the file's folder.
+    One task sorts the rows by record number and writes them, as one file
+    needs one writer.  Returns the path of the file.
     """
-    rows = append_trailer(table, note).orderBy("_record").drop("_record").coalesce(1)
-    path = f"{out_dir}/{name}"
-    rows.write.mode("error").options(**CSV_WRITE_OPTIONS).csv(path)
+    rows = append_trailer(table, note).repartition(1).sortWithinPartitions("_record").drop("_record")
+    path, parts = f"{out_dir}/{name}", f"{out_dir}/{name}.parts"
+    rows.write.mode("error").options(**CSV_WRITE_OPTIONS).csv(parts)
+    jvm = table.sparkSession.sparkContext._jvm
+    folder, target = (jvm.org.apache.hadoop.fs.Path(x) for x in (parts, path))
+    fs = folder.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    part = next(f.getPath() for f in fs.listStatus(folder) if f.getPath().getName().startswith("part-"))
+    if not fs.rename(part, target):
+        raise FileExistsError(path)
+    fs.delete(folder, True)
     return path
 
 
@@ -121,7 +127,9 @@ def export_workbooks(table: DataFrame, out_dir: str, prefix: str, stamp: str, no
     ship_package(table.sparkSession)
     cols = list(table.columns)
     header = _header(cols)
-    typed = table.withColumn("_group", F.coalesce(F.col(by).cast("string"), F.lit("")))
+    # A column that is empty throughout may have been pruned; then all rows form one group.
+    group = F.col(by).cast("string") if by in cols else F.lit(None).cast("string")
+    typed = table.withColumn("_group", F.coalesce(group, F.lit("")))
     positioned = number_rows(typed, ["serial_no"], "_pos", by=["_group"])
     chunked = positioned.withColumn("_chunk", ((F.col("_pos") - 1) / F.lit(MAX_DATA_ROWS)).cast("bigint"))
     cells = chunked
@@ -142,13 +150,13 @@ def export_workbooks(table: DataFrame, out_dir: str, prefix: str, stamp: str, no
         def value(cell, column):
             if column == "serial_no":
                 return int(cell)
-            if cell is None or cell["text_value"] in (None, ""):
+            if cell is None:
                 return None
             if cell["kind"] == "int":
                 return int(cell["int_value"])
             if cell["kind"] == "float":
                 return float(cell["float_value"])
-            return cell["text_value"]
+            return cell["text_value"] or None
 
         def rows():
             yield 1, header

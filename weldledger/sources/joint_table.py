@@ -102,12 +102,12 @@ def _empty_state(spark: SparkSession) -> DataFrame:
     )
 
 
-def merge_joint_table(catalogue: DataFrame, joints: DataFrame, table: str, max_rounds: int | None = None) -> DataFrame:
+def merge_joint_table(catalogue: DataFrame, joints: DataFrame, table: str) -> DataFrame:
     """Apply every workbook not yet merged into the joint table at ``table``.
 
     Workbooks are applied in rounds: round r takes each site's r-th pending
     workbook in time order.  Each round writes a new version and then commits
-    it; ``max_rounds`` stops early (a restart continues from there).
+    it, so a run that was stopped continues from the last one.
     Returns the latest committed version.
     """
     spark = catalogue.sparkSession
@@ -131,8 +131,6 @@ def merge_joint_table(catalogue: DataFrame, joints: DataFrame, table: str, max_r
     _key_states(catalogue, joints).join(ordered, "snapshot_id").write.partitionBy("_step").parquet(staged)
     incoming_all = spark.read.parquet(staged)
     for step in range(1, steps + 1):
-        if max_rounds is not None and step > max_rounds:
-            break
         round_no += 1
         token = uuid.uuid4().hex[:12]
         version = f"{table}/state/v{round_no:06d}-{token}"

@@ -17,8 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from weldledger.operators.clean import clean_register
-from weldledger.schema import REGISTER_COLUMNS
-from weldledger.session import join_small
+from weldledger.schema import REGISTER_COLUMNS, REGISTER_SCHEMA
 from weldledger.sources.catalogue import has_register_sheet
 from weldledger.sources.logs import epoch_batch_id
 
@@ -26,7 +25,7 @@ from weldledger.sources.logs import epoch_batch_id
 def loaded_snapshots(spark: SparkSession, table: str) -> DataFrame:
     """Snapshot ids whose rows are already in the table."""
     try:
-        return spark.read.parquet(f"{table}/_loaded").select("snapshot_id")
+        return spark.read.schema("snapshot_id bigint").parquet(f"{table}/_loaded")
     except AnalysisException:
         return spark.createDataFrame([], "snapshot_id bigint")
 
@@ -38,7 +37,13 @@ def load_snapshots(snapshots: DataFrame, joints: DataFrame, table: str, batch: s
     only after its partition has been written, so a stop in between makes the
     next run rewrite that partition rather than skip or duplicate it.
     """
-    done = loaded_snapshots(snapshots.sparkSession, table)
+    spark = snapshots.sparkSession
+    try:
+        spark.read.parquet(f"{table}/_loaded/batch={batch}")
+        return  # written last, so a replayed batch has nothing left to do
+    except AnalysisException:
+        pass
+    done = loaded_snapshots(spark, table)
     snaps = snapshots.select("snapshot_id", "site", "path", "modified_at", "sheet_names").join(
         done, "snapshot_id", "left_anti"
     )
@@ -46,7 +51,7 @@ def load_snapshots(snapshots: DataFrame, joints: DataFrame, table: str, batch: s
         "snapshot_id", "site", "path", F.lit("no Master_Data sheet").alias("reason")
     ).write.mode("overwrite").parquet(f"{table}/_rejected/batch={batch}")
     accepted = snaps.filter(has_register_sheet()).select("snapshot_id", "site")
-    rows = clean_register(join_small(joints.select(*REGISTER_COLUMNS), accepted, "snapshot_id"))
+    rows = clean_register(joints.select(*REGISTER_COLUMNS).join(accepted, "snapshot_id"))
     (
         rows.select("site", *REGISTER_COLUMNS)
         .write.mode("overwrite")
@@ -74,10 +79,6 @@ def start_snapshot_ingest(
 def read_register_table(spark: SparkSession, table: str) -> DataFrame:
     """The loaded rows, in register column order; empty before the first load."""
     try:
-        rows = spark.read.parquet(f"{table}/register")
+        return spark.read.schema(REGISTER_SCHEMA).parquet(f"{table}/register").select("site", *REGISTER_COLUMNS)
     except AnalysisException:
-        return spark.createDataFrame([], "site string, " + ", ".join(
-            f"{c} {'bigint' if c in ('row_id', 'snapshot_id') else 'int' if c == 'sheet_row' else 'string'}"
-            for c in REGISTER_COLUMNS
-        ))
-    return rows.select("site", *REGISTER_COLUMNS)
+        return spark.createDataFrame([], REGISTER_SCHEMA)
