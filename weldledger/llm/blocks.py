@@ -54,7 +54,7 @@ def write_blocks(
     rows.mapInArrow(run, "block long, size long, payload binary").write.option("compression", "none").parquet(path)
     blocks = spark.read.schema("block long, size long, payload binary").parquet(path)
     size = blocks.agg(F.sum("size")).first()[0] or 0
-    return blocks.select("block", "payload"), max(256, size >> 21)
+    return blocks.select("block", "payload"), max(256, size >> 23)
 
 
 def parts_of(payload: bytes) -> Iterator[pa.RecordBatch]:
