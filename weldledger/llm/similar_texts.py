@@ -8,10 +8,12 @@ one signature.  Sets at the threshold agree on each part with a chance of 0.17
 or more, so a pair that shares none of 96 is one in ten million.  Pairs that
 share one are compared exactly.
 
-First every set meets a few partners, which settles large groups of copies
-without comparing all their pairs.  Then all pairs are compared that
-share a signature and are not yet linked, directly or through others.  Comparisons
-use 32 bits of each shingle's hash.
+Sets that share signatures are compared in chunks of bounded size, all sets of a
+chunk at once, so that a set travels once for each chunk that it meets and not
+once for each partner.  First every chunk is compared with itself and with a few
+hubs of its family, which settles large groups of copies.  Then chunks meet that
+share a signature across components.  Comparisons use 32 bits of each shingle's
+hash.
 """
 
 from __future__ import annotations
@@ -32,8 +34,8 @@ from weldledger.session import run_dir
 #: Members of a set in one part of the domain, on average.
 _PART = 4.5
 _ROWS = 1 << 22
-#: Groups of up to so many sets are kept as pairs.
-_FEW = 4
+#: Chunks hold about 2 ** 17 members, a set counting for 128 more than it has.
+_CHUNK_BITS, _SET = 17, 128
 
 
 def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,15 +97,62 @@ def _groups(rows: pd.DataFrame) -> pd.DataFrame:
         values, nodes = values[order], nodes[order]
         first = np.flatnonzero(np.r_[True, values[1:] != values[:-1]]) if len(values) else order
         sizes = np.diff(np.append(first, len(values)))
-        # Small groups as pairs, each with its smaller node as leader.
-        pairs = [(first[sizes > j] + i, first[sizes > j] + j) for j in range(1, _FEW) for i in range(j)]
-        pairs = [(x[sizes[sizes > j] <= _FEW], y[sizes[sizes > j] <= _FEW]) for (x, y), j in zip(pairs, (j for j in range(1, _FEW) for _ in range(j)))]
-        x, y = (np.concatenate(p) for p in zip(*pairs))
-        out.append(pd.DataFrame({"node": nodes[y], "leader": nodes[x]}))
-        large = np.repeat(sizes, sizes) > _FEW
-        group = values[large].astype(np.int64) + (int(rows["bucket"].iloc[0]) << 32)
-        out.append(pd.DataFrame({"node": nodes[large], "signature": group, "leader": np.repeat(nodes[first], sizes)[large]}))
-    return pd.concat(out).reindex(columns=["node", "key", "size", "twin", "signature", "leader"])
+        leaders = np.repeat(nodes[first], sizes)
+        sizes = np.repeat(sizes, sizes)
+        several = sizes > 1
+        group = values[several].astype(np.int64) + (int(rows["bucket"].iloc[0]) << 32)
+        out.append(pd.DataFrame({"node": nodes[several], "signature": group, "n": sizes[several], "leader": leaders[several]}))
+    return pd.concat(out).reindex(columns=["node", "key", "size", "twin", "signature", "n", "leader"])
+
+
+def _overlaps(left: list[np.ndarray], right: list[np.ndarray] | None) -> np.ndarray:
+    """How many members each set on the left shares with each on the right, or with each on the left if there is no right."""
+    sides = [(len(sets), np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])) for sets in (left, right) if sets]
+    if right:
+        shared = np.intersect1d(sides[0][1], sides[1][1])
+    else:
+        shared, counts = np.unique(sides[0][1], return_counts=True)
+        shared = shared[counts > 1]
+    found = np.zeros((sides[0][0], sides[-1][0]), np.float32)
+    for at in range(0, len(shared), 2048):
+        some, tables = shared[at : at + 2048], []
+        for n, members, owner in sides:
+            place = np.minimum(np.searchsorted(some, members), len(some) - 1)
+            here = some[place] == members
+            table = np.zeros((n, len(some)), np.float32)
+            table[owner[here], place[here]] = 1
+            tables.append(table)
+        found += tables[0] @ tables[-1].T
+    return found
+
+
+def _links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Compare the two sides of every meeting, or its one side with itself; links that connect what is similar."""
+    out = [np.zeros((0, 2), np.int64)]
+    for _, meeting in rows.groupby("meeting"):
+        meeting = meeting.sort_values("side")
+        sets = [np.frombuffer(x, np.uint32) for x in meeting["members"]]
+        sizes = np.array([len(s) for s in sets], np.float64)
+        n = int((meeting["side"] == 0).sum())
+        base = n if n < len(sets) else 0
+        both = _overlaps(sets[:n], sets[n:])
+        x, y = np.nonzero(100 * both >= percent * (sizes[:n, None] + sizes[None, base:] - both))
+        y, nodes, lowest, before = y + base, meeting["node"].to_numpy(), np.arange(len(sets)), None
+        while not np.array_equal(lowest, before):
+            before = lowest.copy()
+            least = np.minimum(lowest[x], lowest[y])
+            np.minimum.at(lowest, x, least)
+            np.minimum.at(lowest, y, least)
+            lowest = lowest[lowest]
+        more = lowest != np.arange(len(sets))
+        out.append(np.stack([nodes[more], nodes[lowest[more]]], 1))
+    return pd.DataFrame(np.concatenate(out), columns=["a", "b"])
+
+
+def _in_chunks(nodes: DataFrame) -> DataFrame:
+    """Deal the nodes of every family among chunks of bounded size."""
+    parts = nodes.groupBy("family").agg((F.shiftright(F.sum("weight"), _CHUNK_BITS) + 1).alias("parts"))
+    return nodes.join(parts, "family").withColumn("chunk", F.xxhash64("family", F.pmod(F.xxhash64("node"), "parts")))
 
 
 def link_similar_texts(
@@ -205,19 +254,21 @@ def _link(
         data = pa.array([np.concatenate(facts, 1).astype(np.int64).tobytes()], pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([-1 - block % n], pa.int32()), data], ["block", "bucket", "data"])
 
-    schema = "node long, key long, size long, twin long, signature long, leader long"
+    schema = "node long, key long, size long, twin long, signature long, n long, leader long"
     sent = b.visit(blocks, None, sign, b.MESSAGE)
     sent.groupBy("bucket").applyInPandas(_groups, schema).write.parquet(f"{folder}/groups")
     groups = spark.read.schema(schema).parquet(f"{folder}/groups")
     texts = groups.where("size is not null").select("node", "key", "size", "twin")
-    shared = groups.where("signature is not null").select("signature", "node")
-    pairs = groups.where("node <> leader").groupBy(F.col("node").alias("a"), F.col("leader").alias("b")).count()
-    pairs.write.parquet(f"{folder}/pairs")
-    pairs = spark.read.schema("a long, b long, count long").parquet(f"{folder}/pairs")
+    shared = groups.where("signature is not null").select("signature", "node", "n", "leader")
+
+    # Alike sets share signatures with the same first set, which names their family.
+    nodes = shared.groupBy("node").agg(F.min("leader").alias("family"), F.sum("n").alias("busy"))
+    nodes = nodes.join(texts.select("node", (F.col("size") + _SET).alias("weight")), "node")
+    nodes.write.parquet(f"{folder}/nodes")
+    nodes = spark.read.schema("node long, family long, busy long, weight long").parquet(f"{folder}/nodes")
 
     # The sets of all texts that share a signature.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    rows = wanted.groupBy(F.shiftright("node", 22).alias("block")).agg(F.collect_list((F.col("node") % _ROWS).cast("int")).alias("rows"))
+    rows = nodes.groupBy(F.shiftright("node", 22).alias("block")).agg(F.collect_list((F.col("node") % _ROWS).cast("int")).alias("rows"))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, part, own, base in _chosen(batches):
@@ -231,43 +282,50 @@ def _link(
     chosen.mapInArrow(pick, "node long, members binary").write.parquet(f"{folder}/sets")
     sets = spark.read.schema("node long, members binary").parquet(f"{folder}/sets")
 
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint32) for s in (x, y))
-                both = np.sort(np.concatenate([x, y]))
-                both = np.count_nonzero(both[1:] == both[:-1])
-                good.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        left, right = (sets.select(F.col("node").alias(c), F.col("members").alias(f"of_{c}")) for c in "ab")
-        return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(alike, "a long, b long")
-
-    # Round one: the partner with which a set shares most signatures, and for large groups some of their
-    # hubs: the set that shares signatures with most others, as an original does with its copies, and three by chance.
-    best = pairs.groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b"))
-    sizes = shared.groupBy("signature").agg(F.count("*").alias("n"))
-    busy = shared.join(sizes, "signature").groupBy("node").agg(F.sum("n").alias("busy"))
+    def linked(met: DataFrame) -> DataFrame:
+        met = met.join(sets, "node").withColumn("bucket", F.pmod(F.xxhash64("meeting"), F.lit(n)))
+        return met.groupBy("bucket").applyInPandas(lambda rows: _links(rows, percent), "a long, b long")
+
+    # Round one: every chunk, and with it some hubs of its family: the set that shares signatures
+    # with most others, as an original does with its copies, and three by chance.
+    placed = _in_chunks(nodes)
+    placed.write.parquet(f"{folder}/chunks")
+    nodes = placed = spark.read.schema(placed.schema).parquet(f"{folder}/chunks")
     orders = [F.col("busy"), *(F.xxhash64(F.lit(i), "node") for i in range(3))]
-    hubs = [F.struct(F.lit(i).alias("i"), F.max_by("node", F.struct(x, "node")).alias("hub")) for i, x in enumerate(orders)]
-    hubs = shared.join(busy, "node").groupBy("signature").agg(F.array(*hubs).alias("hubs"))
-    met = shared.join(hubs, "signature").select("node", F.inline("hubs")).where("node <> hub").groupBy("node", "i", "hub").count()
-    met = met.groupBy("node", "i").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
-    first = best.unionByName(met.select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b"))).distinct()
-    links, found = _linked_more(linked(first), None, f"{folder}/first")
-
-    # Round two: all pairs that share a signature across components.
-    placed = shared.join(found, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    placed = placed.join(mixed.select("signature"), "signature")
-    left, right = (placed.select("signature", F.col("node").alias(c), F.col("component").alias(f"in_{c}")) for c in "ab")
-    crossing = left.join(right, "signature").where("in_a < in_b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    for c in "ab":
-        pairs = pairs.join(found.select(F.col("node").alias(c), F.col("component").alias(f"in_{c}")), c, "left")
-    pairs = pairs.where("coalesce(in_a, a) <> coalesce(in_b, b)").select("a", "b").join(best, ["a", "b"], "left_anti")
-    links, found = _linked_more(linked(pairs.unionByName(crossing).distinct()), links, f"{folder}/second")
+    hubs = F.array(*(F.max_by("node", F.struct(x, "node")) for x in orders))
+    hubs = placed.where("parts > 1").groupBy("family", "parts").agg(hubs.alias("hubs"))
+    hubs = hubs.select("family", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "hubs")
+    hubs = hubs.select(F.xxhash64("family", "part").alias("chunk"), F.explode("hubs").alias("node"))
+    first = placed.select("chunk", "node").unionByName(hubs).distinct()
+    links, found = _linked_more(linked(first.select(F.col("chunk").alias("meeting"), F.lit(0).alias("side"), "node")), None, f"{folder}/first")
+
+    # Round two: chunks that share a signature across components.  A family of one chunk stays as it is
+    # and needn't meet itself again.  In larger ones, large components have chunks of their own, which
+    # needn't meet each other.
+    nodes = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    weights = nodes.groupBy("component").agg(F.sum("weight").alias("total"))
+    nodes = nodes.join(weights, "component").withColumn("settled", F.col("parts") == 1)
+    family = F.when(F.shiftright("total", _CHUNK_BITS) > 0, F.col("component")).otherwise(F.col("family"))
+    again = _in_chunks(nodes.where("not settled").drop("parts", "chunk").withColumn("family", family))
+    columns = ["node", "component", "total", "settled", "chunk"]
+    placed = nodes.where("settled").select(columns).unionByName(again.select(columns))
+    placed.write.parquet(f"{folder}/placed")
+    placed = spark.read.schema(placed.schema).parquet(f"{folder}/placed")
+    inside = [F.min("component").alias("low"), F.max("component").alias("high"), F.max(F.struct("total", "component")).alias("main")]
+    spots = shared.join(placed, "node").groupBy("signature", "chunk", "settled").agg(*inside)
+    spots.write.parquet(f"{folder}/spots")
+    spots = spark.read.schema(spots.schema).parquet(f"{folder}/spots")
+    main = spots.groupBy("signature").agg(F.max("main").alias("main"), F.min("low").alias("low"), F.max("high").alias("high"), F.count("*").alias("chunks"), F.min("settled").alias("settled"))
+    main = main.where("low <> high and (chunks > 1 or not settled)").select("signature", F.col("main.component").alias("main"))
+    spots = spots.drop("main").join(main, "signature")
+    left = spots.where("low <> main or high <> main").select("signature", F.col("chunk").alias("a"), F.col("low").alias("low_a"), F.col("high").alias("high_a"))
+    met = left.join(spots, "signature").where("least(low, low_a) <> greatest(high, high_a) and (a <> chunk or not settled)")
+    met = met.select(F.least("a", "chunk").alias("a"), F.greatest("a", "chunk").alias("b")).distinct()
+    sides = F.when(F.col("a") == F.col("b"), F.array("a")).otherwise(F.array("a", "b"))
+    met.write.parquet(f"{folder}/met")
+    met = spark.read.schema("a long, b long").parquet(f"{folder}/met")
+    met = met.select(F.xxhash64("a", "b").alias("meeting"), F.posexplode(sides).alias("side", "chunk")).join(placed, "chunk")
+    links, found = _linked_more(linked(met.select("meeting", "side", "node")), links, f"{folder}/second")
 
     # Twins follow the text that was compared for them.
     found = texts.join(found.withColumnRenamed("node", "twin"), "twin", "left").withColumn("component", F.coalesce("component", "twin"))
