@@ -315,17 +315,20 @@ def _link(
     spots = shared.join(placed, "node").groupBy("signature", "chunk", "settled").agg(*inside)
     spots.write.parquet(f"{folder}/spots")
     spots = spark.read.schema(spots.schema).parquet(f"{folder}/spots")
-    main = spots.groupBy("signature").agg(F.max("main").alias("main"), F.min("low").alias("low"), F.max("high").alias("high"), F.count("*").alias("chunks"), F.min("settled").alias("settled"))
+    whole = [F.max("main").alias("main"), F.min("low").alias("low"), F.max("high").alias("high"), F.count("*").alias("chunks")]
+    main = spots.groupBy("signature").agg(*whole, F.min("settled").alias("settled"))
     main = main.where("low <> high and (chunks > 1 or not settled)").select("signature", F.col("main.component").alias("main"))
-    spots = spots.drop("main").join(main, "signature")
-    left = spots.where("low <> main or high <> main").select("signature", F.col("chunk").alias("a"), F.col("low").alias("low_a"), F.col("high").alias("high_a"))
-    met = left.join(spots, "signature").where("least(low, low_a) <> greatest(high, high_a) and (a <> chunk or not settled)")
-    met = met.select(F.least("a", "chunk").alias("a"), F.greatest("a", "chunk").alias("b")).distinct()
-    sides = F.when(F.col("a") == F.col("b"), F.array("a")).otherwise(F.array("a", "b"))
-    met.write.parquet(f"{folder}/met")
-    met = spark.read.schema("a long, b long").parquet(f"{folder}/met")
-    met = met.select(F.xxhash64("a", "b").alias("meeting"), F.posexplode(sides).alias("side", "chunk")).join(placed, "chunk")
-    links, found = _linked_more(linked(met.select("meeting", "side", "node")), links, f"{folder}/second")
+    # A set goes only to chunks that hold one of another component under a signature of its own.  Most
+    # sets under a signature may be in its main component; they skip the chunks that hold no other.
+    pure = (F.col("low") == F.col("main")) & (F.col("high") == F.col("main"))
+    spots = spots.drop("main", "settled").withColumnRenamed("chunk", "other").join(main, "signature").withColumn("pure", pure)
+    kinds = F.when(F.col("component") == F.col("main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    met = shared.select("signature", "node").join(placed, "node").join(main, "signature").withColumn("pure", F.explode(kinds))
+    met = met.join(spots.drop("main"), ["signature", "pure"])
+    met = met.where("(chunk <> other or not settled) and (low <> component or high <> component)")
+    side = (F.col("chunk") > F.col("other")).cast("int").alias("side")
+    met = met.select(F.xxhash64(F.least("chunk", "other"), F.greatest("chunk", "other")).alias("meeting"), side, "node").distinct()
+    links, found = _linked_more(linked(met), links, f"{folder}/second")
 
     # Twins follow the text that was compared for them.
     found = texts.join(found.withColumnRenamed("node", "twin"), "twin", "left").withColumn("component", F.coalesce("component", "twin"))
