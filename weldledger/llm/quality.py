@@ -30,6 +30,8 @@ from weldledger.session import ship_package
 
 #: Feature numbers are hashes below this.
 SIZE = 1 << 20
+#: (row, feature) pairs that training counts at a time.
+_PAIRS = 1 << 21
 
 
 def _distinct(rows: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,15 +99,23 @@ class Classifier:
         """``least`` is the number of standard errors by which a feature's documents must differ from all."""
         self.rounds, self.least = rounds, least
 
-    def fit(self, n: int, rows: np.ndarray, features: np.ndarray, good: np.ndarray) -> Classifier:
-        base = np.clip(good.mean(), 0.01, 0.99)
-        seen = np.bincount(features, minlength=SIZE)
-        kept = np.bincount(features, good[rows], minlength=SIZE)
+    def fit(self, rows: np.ndarray, features: np.ndarray, label: np.ndarray) -> Classifier:
+        """Learn from the documents whose label is not NaN."""
+        taught = ~np.isnan(label)
+        good = label[taught]
+        n, base = len(good), np.clip(good.mean(), 0.01, 0.99)
+        seen, kept = np.zeros(SIZE), np.zeros(SIZE)
+        for at in range(0, len(rows), _PAIRS):
+            labels = label[rows[at : at + _PAIRS]]
+            inside = ~np.isnan(labels)
+            some = features[at : at + _PAIRS][inside]
+            seen += np.bincount(some, minlength=SIZE)
+            kept += np.bincount(some, labels[inside], minlength=SIZE)
         error = np.sqrt(np.maximum(seen, 1) * base * (1 - base))
         use = (np.abs(kept - seen * base) > self.least * error) & (seen >= 5)
         number = np.cumsum(use) - 1
-        known = use[features]
-        rows, columns = rows[known], number[features[known]]
+        known = use[features] & taught[rows]
+        rows, columns = (np.cumsum(taught) - 1)[rows[known]], number[features[known]]
         w, bias, speed, bias_speed = np.zeros(use.sum()), np.log(base / (1 - base)), np.full(use.sum(), 1e-8), 1e-8
         for _ in range(self.rounds):
             error = 1 / (1 + np.exp(-np.clip(bias + np.bincount(rows, w[columns], minlength=n), -30, 30))) - good
@@ -119,7 +129,8 @@ class Classifier:
         return self
 
     def logit(self, n: int, rows: np.ndarray, features: np.ndarray) -> np.ndarray:
-        return np.clip(self.bias + np.bincount(rows, self.weights[features], minlength=n), -30, 30)
+        known = (self.weights != 0)[features]
+        return np.clip(self.bias + np.bincount(rows[known], self.weights[features[known]], minlength=n), -30, 30)
 
 
 @dataclass
@@ -184,17 +195,14 @@ def train(
     held = has & (np.cumsum(has) % 5 == 0)
     features = []
     for name in ("text", "about"):
-        parts = [np.frombuffer(x, np.int32) for x in table[name].to_pylist()]
-        features.append((np.repeat(np.arange(len(parts)), [len(p) for p in parts]), np.concatenate(parts).astype(np.int64)))
+        parts = [np.frombuffer(x.as_buffer(), np.int32) for x in table[name]]
+        features.append((np.repeat(np.arange(len(parts), dtype=np.int32), [len(p) for p in parts]), np.concatenate(parts)))
+    del table, parts
 
     n = len(label)
     taught = [np.where(has & ~held, label, np.nan) for _ in features]
     for turn in range(rounds + 1):
-        classifiers = []
-        for (row, feature), known in zip(features, taught):
-            use = ~np.isnan(known)
-            number, inside = np.cumsum(use) - 1, use[row]
-            classifiers.append(Classifier().fit(int(use.sum()), number[row[inside]], feature[inside], known[use]))
+        classifiers = [Classifier().fit(*pairs, known) for pairs, known in zip(features, taught)]
         logits = [c.logit(n, *f) for c, f in zip(classifiers, features)]
         if turn < rounds:
             for me, other in ((0, 1), (1, 0)):
