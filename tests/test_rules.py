@@ -166,6 +166,33 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
     assert before == after
 
 
+def test_stamps_keep_times_that_the_session_time_zone_skips(spark):
+    from weldledger.functions.times import LABEL_FORMAT, local_stamp
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = spark.sql("SELECT explode(array(TIMESTAMP_NTZ'2024-03-09 21:00:07', TIMESTAMP_NTZ'2024-01-01 18:30:00', NULL)) AS ts")
+        got = [tuple(r) for r in times.select(local_stamp(times.ts), local_stamp(times.ts, LABEL_FORMAT)).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [
+        ("2024-03-10 02:30:07 AM", "10-Mar-2024 at 02:30 AM"),
+        ("2024-01-02 12:00:00 AM", "02-Jan-2024 at 12:00 AM"),
+        (None, None),
+    ]
+
+
+def test_search_log_keeps_blank_and_missing_names_apart(spark, tmp_path):
+    from weldledger.sources.logs import append_search_log, read_search_log
+
+    # Made-up log records.
+    rows = [(1, "2024-01-01 12:00:00 AM", "", "a"), (2, "2024-01-01 12:00:00 AM", None, ' b, "c"\n'), (3, "2024-01-01 12:00:00 AM", " ", "")]
+    records = spark.createDataFrame(rows, "event_id long, date_time string, user_name string, search_query string")
+    append_search_log(records, str(tmp_path / "log"))
+    assert {tuple(r) for r in read_search_log(spark, str(tmp_path / "log")).collect()} == {r[1:] for r in rows}
+
+
 def test_drop_serial_columns(spark):
     from weldledger.operators.clean import drop_serial_columns
 

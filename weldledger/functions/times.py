@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 # The fixed offset at which register users read times.
 LOCAL_OFFSET = "INTERVAL '5:30' HOUR TO MINUTE"
 
-# Layout of log stamps, e.g. 2024-01-02 12:30:00 AM.
-LOG_STAMP_FORMAT = "yyyy-MM-dd hh:mm:ss a"
+# Layouts are a pattern for the day, and a format for hour, minute, second and AM or PM.
+# Log stamps, e.g. 2024-01-02 12:30:00 AM.
+LOG_STAMP_FORMAT = ("yyyy-MM-dd", " %02d:%02d:%02d %s")
 
-# Layout of the "last updated" label, e.g. 02-Jan-2024 at 12:30 AM.
-LABEL_FORMAT = "dd-MMM-yyyy 'at' hh:mm a"
-
-# Layout of the stamp in export file names, e.g. 20250102_123000_AM.
-FILE_STAMP_FORMAT = "yyyyMMdd_hhmmss_a"
+# The "last updated" label, e.g. 02-Jan-2024 at 12:30 AM.
+LABEL_FORMAT = ("dd-MMM-yyyy", " at %02d:%02d %4$s")
 
 
 def to_local(ts_utc: Column) -> Column:
@@ -23,8 +21,17 @@ def to_local(ts_utc: Column) -> Column:
     return ts_utc.cast("timestamp_ntz") + F.expr(LOCAL_OFFSET)
 
 
-def local_stamp(ts_utc: Column, fmt: str = LOG_STAMP_FORMAT) -> Column:
-    return F.date_format(to_local(ts_utc), fmt)
+def local_stamp(ts_utc: Column, layout: tuple[str, str] = LOG_STAMP_FORMAT) -> Column:
+    """Local time as text.
+
+    The clock is printed from its fields: formatting the timestamp itself would
+    move times that the session time zone skips when its clocks change.
+    """
+    local = to_local(ts_utc)
+    day, clock = layout
+    half = F.when(F.hour(local) < 12, "AM").otherwise("PM")
+    hour = (F.hour(local) + 11) % 12 + 1
+    return F.concat(F.date_format(F.to_date(local), day), F.format_string(clock, hour, F.minute(local), F.second(local), half))
 
 
 def local_day(ts_utc: Column) -> Column:

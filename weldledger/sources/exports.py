@@ -90,7 +90,8 @@ def export_csv(table: DataFrame, out_dir: str, name: str, note: str) -> str:
     """
     rows = append_trailer(table, note).repartition(1).sortWithinPartitions("_record").drop("_record")
     path, parts = f"{out_dir}/{name}", f"{out_dir}/{name}.parts"
-    rows.write.mode("error").options(**CSV_WRITE_OPTIONS).csv(parts)
+    # Spreadsheets read empty and missing cells alike; both stay bare.
+    rows.write.mode("error").options(**CSV_WRITE_OPTIONS | {"emptyValue": ""}).csv(parts)
     jvm = table.sparkSession.sparkContext._jvm
     folder, target = (jvm.org.apache.hadoop.fs.Path(x) for x in (parts, path))
     fs = folder.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration())

@@ -33,7 +33,8 @@ SEARCH_LOG_COLUMNS = ("date_time", "user_name", "search_query")
 SEARCH_LOG_SCHEMA = "date_time string, user_name string, search_query string"
 
 # Options that keep CSV cells exactly as written: quote only fields holding a
-# comma, quote or line break, double inner quotes, trim nothing.
+# comma, quote or line break, double inner quotes, trim nothing.  An empty cell
+# is written as "" to tell it from a missing one.
 CSV_WRITE_OPTIONS = {
     "header": "false",
     "quote": '"',
@@ -42,7 +43,7 @@ CSV_WRITE_OPTIONS = {
     "quoteAll": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "",
+    "emptyValue": '""',
     "nullValue": "",
     "lineSep": "\n",
     "encoding": "UTF-8",
