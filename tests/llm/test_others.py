@@ -101,3 +101,18 @@ def test_quality(spark):
     assert len(got) == len(rows)
     assert sum(got[i] == kinds[i] for i in range(800, 1200)) >= 390
     assert train(docs, labels.limit(0)) is None and score_quality(docs, None).where("keep").count() == len(rows)
+
+
+def test_quality_learns_from_every_document_without_a_label(spark):
+    # Made-up texts; labels cover one source, and few documents come from "rare", whose name begins like the other's.
+    chance, common = random.Random(3), "a source with a long name " * 3
+    kinds = [i % 4 > 0 for i in range(26_000)]
+    sources = [common + ("rare" if i > 2000 and not k and i % 1600 == 0 else "usual") for i, k in enumerate(kinds)]
+    words = {True: [f"good{i}" for i in range(30)], False: [f"evil{i}" for i in range(30)]}
+    rows = [(i, " ".join(chance.choices(words[k], k=12)), s, "en") for i, (k, s) in enumerate(zip(kinds, sources))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, int(kinds[i]), 0) for i in range(2000)], "doc_id long, quality int, toxic int")
+    model = train(docs, labels)
+    same = spark.createDataFrame([(i, rows[1][1], common + s, "en") for i, s in enumerate(("usual", "rare"))], docs.schema)
+    usual, rare = (r.metadata_score for r in score_quality(same, model).orderBy("doc_id").collect())
+    assert rare < 0.5 < usual

@@ -26,12 +26,14 @@ from weldledger.llm.arrays import (
     word_hashes,
     word_spans,
 )
-from weldledger.session import ship_package
+from weldledger.session import run_dir, ship_package
 
 #: Feature numbers are hashes below this.
 SIZE = 1 << 20
 #: (row, feature) pairs that training counts at a time.
 _PAIRS = 1 << 21
+#: Slopes are added in steps of one part in this many.
+_UNIT = 1 << 30
 
 
 def _distinct(rows: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,48 +91,75 @@ def views(batch: pa.RecordBatch, wanted: np.ndarray | None = None) -> list[tuple
 
 def hash_text(value: str | None) -> int:
     """A stable number for a label; null has its own."""
-    return 0 if value is None else int.from_bytes(value.encode()[:64], "little") % ((1 << 58) - 27) + 1
+    return 0 if value is None else int.from_bytes(value.encode(), "little") % ((1 << 58) - 27) + 1
 
 
+@dataclass
 class Classifier:
-    """Logistic regression on those features that go with the label beyond chance."""
+    """Logistic regression: the features that it knows, their weights and the bias."""
+
+    known: np.ndarray
+    weights: np.ndarray
+    bias: float
+
+    def knows(self) -> np.ndarray:
+        """Whether it knows each feature."""
+        flags = np.zeros(SIZE, bool)
+        flags[self.known] = True
+        return flags
+
+    def logit(self, n: int, rows: np.ndarray, features: np.ndarray) -> np.ndarray:
+        weights = np.zeros(SIZE)
+        weights[self.known] = self.weights
+        return np.clip(self.bias + np.bincount(rows, weights[features], minlength=n), -30, 30)
 
-    def __init__(self, rounds: int = 150, least: float = 5.0):
+
+class Lessons:
+    """Training of one view's classifier on labelled documents, and on sums over any number of others.
+
+    It learns those features that go with the label beyond chance.  Sums have
+    an entry for each feature and, at ``SIZE``, one for all documents.
+    """
+
+    def __init__(self, rows: np.ndarray, features: np.ndarray, good: np.ndarray, least: float = 5.0):
         """``least`` is the number of standard errors by which a feature's documents must differ from all."""
-        self.rounds, self.least = rounds, least
-
-    def fit(self, rows: np.ndarray, features: np.ndarray, label: np.ndarray) -> Classifier:
-        """Learn from the documents whose label is not NaN."""
-        taught = ~np.isnan(label)
-        good = label[taught]
-        n, base = len(good), np.clip(good.mean(), 0.01, 0.99)
-        seen, kept = np.zeros(SIZE), np.zeros(SIZE)
+        self.rows, self.features, self.good, self.least = rows, features, good, least
+        self.seen, self.kept = np.zeros(SIZE + 1), np.zeros(SIZE + 1)
         for at in range(0, len(rows), _PAIRS):
-            labels = label[rows[at : at + _PAIRS]]
-            inside = ~np.isnan(labels)
-            some = features[at : at + _PAIRS][inside]
-            seen += np.bincount(some, minlength=SIZE)
-            kept += np.bincount(some, labels[inside], minlength=SIZE)
+            some = features[at : at + _PAIRS]
+            self.seen += np.bincount(some, minlength=SIZE + 1)
+            self.kept += np.bincount(some, good[rows[at : at + _PAIRS]], minlength=SIZE + 1)
+        self.seen[SIZE], self.kept[SIZE] = len(good), good.sum()
+        self.weights, self.speed = np.zeros(SIZE), np.full(SIZE, 1e-8)
+        self.bias, self.bias_speed = None, 1e-8
+
+    def choose(self, seen: np.ndarray | float = 0, kept: np.ndarray | float = 0) -> None:
+        """Choose the features to learn; ``seen`` and ``kept`` count the other documents, and the good ones of them."""
+        seen, kept = self.seen + seen, self.kept + kept
+        self.n, base = seen[SIZE], np.clip(kept[SIZE] / seen[SIZE], 0.01, 0.99)
+        seen, kept = seen[:SIZE], kept[:SIZE]
         error = np.sqrt(np.maximum(seen, 1) * base * (1 - base))
         use = (np.abs(kept - seen * base) > self.least * error) & (seen >= 5)
-        number = np.cumsum(use) - 1
-        known = use[features] & taught[rows]
-        rows, columns = (np.cumsum(taught) - 1)[rows[known]], number[features[known]]
-        w, bias, speed, bias_speed = np.zeros(use.sum()), np.log(base / (1 - base)), np.full(use.sum(), 1e-8), 1e-8
-        for _ in range(self.rounds):
-            error = 1 / (1 + np.exp(-np.clip(bias + np.bincount(rows, w[columns], minlength=n), -30, 30))) - good
-            slope = np.bincount(columns, error[rows], minlength=len(w)) / n + 1e-4 * w
-            speed += slope**2
-            bias_speed += error.mean() ** 2
-            w -= 0.5 * slope / np.sqrt(speed)
-            bias -= 0.1 * error.mean() / np.sqrt(bias_speed)
-        self.weights, self.bias = np.zeros(SIZE, np.float32), float(bias)
-        self.weights[use] = w
-        return self
-
-    def logit(self, n: int, rows: np.ndarray, features: np.ndarray) -> np.ndarray:
-        known = (self.weights != 0)[features]
-        return np.clip(self.bias + np.bincount(rows[known], self.weights[features[known]], minlength=n), -30, 30)
+        self.use, number = np.flatnonzero(use), np.cumsum(use) - 1
+        known = use[self.features]
+        self.at = self.rows[known], number[self.features[known]]
+        self.bias = np.log(base / (1 - base)) if self.bias is None else self.bias
+
+    def step(self, slopes: np.ndarray | None = None) -> None:
+        """One step down the slope of the loss; ``slopes`` has the other documents' part of it."""
+        (rows, columns), w = self.at, self.weights[self.use]
+        error = 1 / (1 + np.exp(-np.clip(self.bias + np.bincount(rows, w[columns], minlength=len(self.good)), -30, 30))) - self.good
+        slope, bias_slope = np.bincount(columns, error[rows], minlength=len(w)), error.sum()
+        if slopes is not None:
+            slope, bias_slope = slope + slopes[self.use], bias_slope + slopes[SIZE]
+        slope, bias_slope = slope / self.n + 1e-4 * w, bias_slope / self.n
+        self.speed[self.use] += slope**2
+        self.bias_speed += bias_slope**2
+        self.weights[self.use] = w - 0.5 * slope / np.sqrt(self.speed[self.use])
+        self.bias -= 0.1 * bias_slope / np.sqrt(self.bias_speed)
+
+    def classifier(self) -> Classifier:
+        return Classifier(self.use, self.weights[self.use], float(self.bias))
 
 
 @dataclass
@@ -142,7 +171,7 @@ class QualityModel:
 
     def score(self, batch: pa.RecordBatch) -> list[np.ndarray]:
         """Probability of being fit for training by text, by metadata, and by both."""
-        n, found = batch.num_rows, views(batch, self.classifiers[0].weights != 0)
+        n, found = batch.num_rows, views(batch, self.classifiers[0].knows())
         logits = [c.logit(n, *v) for c, v in zip(self.classifiers, found)]
         both = self.combine[0] + self.combine[1] * logits[0] + self.combine[2] * logits[1]
         return [1 / (1 + np.exp(-np.clip(x, -30, 30))) for x in (*logits, both)]
@@ -159,25 +188,8 @@ def _combine(logits: list[np.ndarray], good: np.ndarray) -> np.ndarray:
     return np.r_[w[0], np.maximum(w[1:], 0)]
 
 
-def train(
-    docs: DataFrame, labels: DataFrame, labelled: int = 20_000, unlabelled: int = 8_000, rounds: int = 3, sure: float = 0.98
-) -> QualityModel | None:
-    """Train on at most ``labelled`` labelled documents and ``unlabelled`` others, chosen by a hash of doc_id.
-
-    A document is good if all its labels say quality 1 and none says toxic 1.
-    Every fifth labelled document is held out to weigh the two views.  None if
-    the labels do not hold both kinds.
-    """
-    ship_package(docs.sparkSession)
-    labels = labels.where("doc_id is not null and quality is not null")
-    good = F.min(((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("int"))
-    known = labels.groupBy("doc_id").agg(good.alias("good"))
-    order = F.xxhash64("doc_id")
-    chosen = known.orderBy(order, "doc_id").limit(labelled)
-    others = docs.where("doc_id is not null").select("doc_id").distinct().join(known, "doc_id", "left_anti")
-    others = others.orderBy(order, "doc_id").limit(unlabelled).select("doc_id", F.lit(None).cast("int").alias("good"))
-    # Both samples are bounded by their limits.
-    sample = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen.unionByName(others)), "doc_id")
+def _features(docs: DataFrame) -> DataFrame:
+    """The feature numbers of both views as packed 32-bit integers, for ``docs`` (doc_id, good, text, source, lang)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,30 +198,107 @@ def train(
                 lists = [pa.array([x.astype(np.int32).tobytes() for x in view], pa.binary()) for view in found]
                 yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.string()), part["good"], *lists], ["id", "good", "text", "about"])
 
-    table = sample.mapInArrow(run, "id string, good int, text binary, about binary").toArrow().sort_by("id")
-    label = table["good"].to_numpy(zero_copy_only=False)
-    has = np.array([x is not None and x == x for x in label], bool)
-    if len({*label[has]}) < 2:
+    return docs.mapInArrow(run, "id string, good int, text binary, about binary")
+
+
+def _pairs(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = text_bytes(packed.cast(pa.large_binary()))
+    return np.repeat(np.arange(len(packed), dtype=np.int32), np.diff(bounds) // 4), data.view(np.int32)
+
+
+def _sums(others: DataFrame, markers: list[Classifier], sure: float, learners: list[Classifier] | None = None) -> np.ndarray:
+    """Sums over those documents of ``others`` that a view's marker is sure about, for the other view's features.
+
+    For each view the number of documents and of good ones; with ``learners``
+    the slope of their loss instead, and 0.  Slopes are added as integers, so
+    that the order of tasks does not matter.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, 2, SIZE + 1))
+        wanted = [c.knows() for c in learners or markers]
+        useful = [a | c.knows() for a, c in zip(wanted, markers)]
+        for batch in batches:
+            n, found = batch.num_rows, [_pairs(batch[name]) for name in ("text", "about")]
+            if learners:
+                found = [(rows[keep], features[keep]) for keep, (rows, features) in ((u[f[1]], f) for u, f in zip(useful, found))]
+            chances = [1 / (1 + np.exp(-c.logit(n, *f))) for c, f in zip(markers, found)]
+            for view, (rows, features) in enumerate(found):
+                chance = chances[1 - view]
+                certain, good = (chance > sure) | (chance < 1 - sure), chance > 0.5
+                keep = certain[rows]
+                if learners:
+                    keep &= wanted[view][features]
+                    error = 1 / (1 + np.exp(-learners[view].logit(n, rows, features))) - good
+                    values = [np.rint(error * _UNIT)]
+                else:
+                    values = [np.ones(n), good.astype(float)]
+                rows, features = rows[keep], features[keep]
+                for i, value in enumerate(values):
+                    sums[view, i] += np.bincount(features, value[rows], minlength=SIZE + 1)
+                    sums[view, i, SIZE] += value[certain].sum()
+        view, feature = np.nonzero(sums.any(axis=1))
+        columns = [view.astype(np.int32), feature.astype(np.int32), *(sums[view, i, feature].astype(np.int64) for i in (0, 1))]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["view", "feature", "a", "b"])
+
+    found = others.mapInArrow(run, "view int, feature int, a long, b long").groupBy("view", "feature").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    # At most one row for each feature of a view.
+    table, sums = found.toArrow(), np.zeros((2, 2, SIZE + 1))
+    for i, name in enumerate(("a", "b")):
+        sums[table["view"].to_numpy(), i, table["feature"].to_numpy()] = table[name].to_numpy()
+    return sums / _UNIT if learners else sums
+
+
+def train(
+    docs: DataFrame, labels: DataFrame, labelled: int = 20_000, rounds: int = 3, sure: float = 0.98, steps: int = 8
+) -> QualityModel | None:
+    """Train on at most ``labelled`` labelled documents, chosen by a hash of doc_id, and on all without a label.
+
+    A document is good if all its labels say quality 1 and none says toxic 1.
+    Every fifth labelled document is held out to weigh the two views.  The
+    documents without a label stay in Spark: each of the ``steps`` that a
+    classifier learns in a round takes sums over all that the other one marked.
+    None if the labels do not hold both kinds.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    labels = labels.where("doc_id is not null and quality is not null")
+    good = F.min(((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("int"))
+    known = labels.groupBy("doc_id").agg(good.alias("good"))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled)
+    docs = docs.select("doc_id", "text", "source", "lang")
+    # The sample is bounded by its limit.
+    table = _features(docs.join(F.broadcast(chosen), "doc_id")).toArrow().sort_by("id")
+    good = table["good"].to_numpy().astype(float)
+    if len({*good}) < 2:
         return None
-    label = np.where(has, label, 0).astype(float)
-    held = has & (np.cumsum(has) % 5 == 0)
-    features = []
+    held = np.arange(1, len(good) + 1) % 5 == 0
+    place, lessons, tests = np.where(held, np.cumsum(held), np.cumsum(~held)) - 1, [], []
     for name in ("text", "about"):
-        parts = [np.frombuffer(x.as_buffer(), np.int32) for x in table[name]]
-        features.append((np.repeat(np.arange(len(parts), dtype=np.int32), [len(p) for p in parts]), np.concatenate(parts)))
-    del table, parts
-
-    n = len(label)
-    taught = [np.where(has & ~held, label, np.nan) for _ in features]
-    for turn in range(rounds + 1):
-        classifiers = [Classifier().fit(*pairs, known) for pairs, known in zip(features, taught)]
-        logits = [c.logit(n, *f) for c, f in zip(classifiers, features)]
-        if turn < rounds:
-            for me, other in ((0, 1), (1, 0)):
-                chance = 1 / (1 + np.exp(-logits[me]))
-                certain = ~has & np.isnan(taught[other]) & ((chance > sure) | (chance < 1 - sure))
-                taught[other][certain] = chance[certain] > 0.5
-    return QualityModel(classifiers, _combine([x[held] for x in logits], label[held]))
+        rows, features = _pairs(table[name].combine_chunks())
+        out = held[rows]
+        tests.append((place[rows[out]], features[out]))
+        lessons.append(Lessons(place[rows[~out]].astype(np.int32), features[~out], good[~held]))
+    del table, rows, features, out
+    for lesson in lessons:
+        lesson.choose()
+        for _ in range(150):
+            lesson.step()
+
+    folder = run_dir(spark, "quality")
+    others = docs.join(known, "doc_id", "left_anti").withColumn("good", F.lit(None).cast("int"))
+    _features(others).select("text", "about").write.parquet(folder)
+    others = spark.read.parquet(folder)
+    for _ in range(rounds):
+        markers = [x.classifier() for x in lessons]
+        for lesson, (seen, kept) in zip(lessons, _sums(others, markers, sure)):
+            lesson.choose(seen, kept)
+        for _ in range(steps):
+            slopes = _sums(others, markers, sure, [x.classifier() for x in lessons])
+            for lesson, (slope, _) in zip(lessons, slopes):
+                lesson.step(slope)
+    classifiers = [x.classifier() for x in lessons]
+    return QualityModel(classifiers, _combine([c.logit(held.sum(), *t) for c, t in zip(classifiers, tests)], good[held]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, threshold: float = 0.5) -> DataFrame:
