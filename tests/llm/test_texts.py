@@ -136,6 +136,11 @@ def test_mix(spark):
     assert ordered(map(tuple, mix_sources(docs).collect())) == ordered(map(tuple, got))
 
 
+def test_mix_takes_a_source_whole_when_its_target_rounds_up_to_it(spark):
+    docs = spark.createDataFrame([(1, "one two three", "a"), (2, "four", "b")], "doc_id long, text string, source string")
+    assert {r.source: r.taken for r in mix_sources(docs).collect()} == {"a": 3, "b": 1}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     items = spark.createDataFrame([], "item_id long, text string")

@@ -78,6 +78,9 @@ def mix_sources(
     targets = source_targets(by_range.groupBy("source").agg(F.sum("_words").alias("source_size")), weights, max_epochs)
     targets = targets.withColumn("_epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
     targets = targets.withColumn("_budget", F.round(F.col("target") - F.col("_epochs") * F.col("source_size")).cast("long"))
+    # A budget that rounds up to the whole source is one more epoch.
+    whole = (F.col("source_size") > 0) & (F.col("_budget") >= F.col("source_size"))
+    targets = targets.withColumns({"_epochs": F.col("_epochs") + whole.cast("int"), "_budget": F.when(whole, 0).otherwise(F.col("_budget"))})
     targets.write.parquet(f"{folder}/targets")
     targets = spark.read.parquet(f"{folder}/targets")
 
