@@ -11,7 +11,7 @@ from weldledger.llm.neighbours import nearest_neighbours
 from weldledger.llm.quality import score_quality, train
 from weldledger.llm.tokens import count_tokens, read_vocabulary
 from weldledger.llm.url_rules import judge_urls, rule_table
-from weldledger.llm.web_archive import derive_records, digest, record_bytes
+from weldledger.llm.web_archive import derive_records, digest, plain_text, record_bytes
 
 
 def test_tokens_match_the_library(spark):
@@ -85,6 +85,12 @@ def test_archive_records(spark):
     assert body.decode() == text["content"] and f"WARC-Block-Digest: {digest(body)}".encode() in head
 
 
+def test_text_of_a_page_whose_head_is_not_closed():
+    page = "<html><head><meta charset=utf-8><title>A</title><style>p {}</style><script>x()</script><body><p>One<p>two"
+    assert plain_text(page) == "One\ntwo"
+    assert plain_text(page.replace("<body>", "</head><body>")) == "One\ntwo"
+
+
 def test_quality(spark):
     chance = random.Random(2)
     words = [f"word{i}" for i in range(300)]
