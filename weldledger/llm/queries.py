@@ -15,11 +15,15 @@ from weldledger.llm.contamination import find_benchmark_text, id_digest
 from weldledger.llm.mixing import mix_sources
 from weldledger.llm.neighbours import nearest_neighbours
 from weldledger.llm.quality import score_quality, train
+from weldledger.llm.ranked_search import index_documents, search
 from weldledger.llm.repeated_bytes import remove_repeated_bytes
 from weldledger.llm.repeated_words import remove_repeated_passages
+from weldledger.llm.rule_ledger import POLICIES, passes, rule_ledger
 from weldledger.llm.similar_texts import link_similar_texts
 from weldledger.llm.tokens import count_tokens, read_vocabulary
 from weldledger.llm.url_rules import judge_urls, rule_table
+from weldledger.llm.vector_codes import encode_vectors, error_by_label, learn_codebooks
+from weldledger.session import run_dir
 
 #: Verdict, host and path of the rules for crawled pages.
 URL_RULES = [
@@ -109,3 +113,25 @@ def documents_without_repeated_strings(spark: SparkSession, base_dir: str) -> Da
     left = remove_repeated_bytes(_read(spark, base_dir, "documents"))
     n_spans = (F.size("removed_spans") / 2).cast("long").alias("n_spans")
     return left.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the quality rules measure in each document, and whether the current policy keeps it."""
+    ledger = rule_ledger(_read(spark, base_dir, "documents"))
+    shown = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "failures"]
+    return ledger.select(*shown, (~passes(POLICIES["base"])).alias("base_failed"), passes(POLICIES["v2"]).alias("kept"))
+
+
+def documents_for_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fifty documents that fit each benchmark item best by their words."""
+    return search(index_documents(_read(spark, base_dir, "documents")), _read(spark, base_dir, "benchmark"))
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vector as sixteen codebook numbers, and what that costs in accuracy, by vector and by label."""
+    vectors = _read(spark, base_dir, "embeddings")
+    books = learn_codebooks(vectors)
+    path = run_dir(spark, "codes")
+    encode_vectors(vectors, books).select("vec_id", "label", "code", "error").write.parquet(path)
+    digest = F.lit(books.digest() if books else None).cast("string").alias("codebooks_sha256")
+    return error_by_label(spark.read.parquet(path)).select("vec_id", "code", "error", "label_error", digest)
