@@ -127,3 +127,48 @@ def change_counts(states: DataFrame, compared: str = "v") -> DataFrame:
         F.count(F.lit(1)).alias("removed")
     )
     return here.join(gone, ["site", "seq"], "full")
+
+
+def joint_versions(states: DataFrame, compared: Sequence[str] = COMPARED_COLUMNS) -> DataFrame:
+    """Fold every joint's equal states in consecutive snapshots into one row.
+
+    ``states`` has one row per snapshot and joint key.  A version ends with a
+    changed value or a snapshot that does not list the joint.  Adds to the key
+    and ``compared``: ``from_seq`` and ``to_seq``, ``from_snapshot_id`` and
+    ``to_snapshot_id``, and ``snapshots``, how many it spans.  The rows of a
+    key are few, one per snapshot; versions form where the window left them.
+    """
+    w = _key_window()
+    values = F.struct(*compared)
+    same = (F.lag("seq").over(w) == F.col("seq") - 1) & (F.lag(values).over(w) == values)
+    marked = states.select(*JOINT_KEY, "seq", "snapshot_id", values.alias("_v"), (~F.coalesce(same, F.lit(False))).cast("int").alias("_new"))
+    numbered = marked.withColumn("_version", F.sum("_new").over(w))
+    ends = F.struct("seq", "snapshot_id")
+    runs = numbered.groupBy(*JOINT_KEY, "_version").agg(
+        F.min(ends).alias("_from"), F.max(ends).alias("_to"), F.count("*").alias("snapshots"), F.any_value("_v").alias("_v")
+    )
+    return runs.select(
+        *JOINT_KEY,
+        F.col("_from.seq").alias("from_seq"),
+        F.col("_to.seq").alias("to_seq"),
+        F.col("_from.snapshot_id").alias("from_snapshot_id"),
+        F.col("_to.snapshot_id").alias("to_snapshot_id"),
+        "snapshots",
+        "_v.*",
+    )
+
+
+def restore_registers(versions: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The joints of every snapshot in ``catalogue``, from the versions alone: ``snapshot_id``, key and values.
+
+    ``versions`` needs the snapshot ids of ``joint_versions``, not the places;
+    filter the result by snapshot to see one past register.
+    """
+    order = snapshot_order(catalogue).select("site", "snapshot_id", F.col("seq").alias("_seq"))
+    first = order.select("site", F.col("snapshot_id").alias("from_snapshot_id"), F.col("_seq").alias("_first"))
+    left_out = {*JOINT_KEY, "from_seq", "to_seq", "from_snapshot_id", "to_snapshot_id", "snapshots", "is_current"}
+    values = [c for c in versions.columns if c not in left_out]
+    # A version spans as many places as snapshots, from its first one on.
+    spans = F.sequence(F.col("_first"), (F.col("_first") + F.col("snapshots") - 1).cast("int"))
+    spread = versions.join(first, ["site", "from_snapshot_id"]).withColumn("_seq", F.explode(spans))
+    return spread.join(order, ["site", "_seq"]).select("snapshot_id", *JOINT_KEY, *values)

@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weldledger.operators.history import COMPARED_COLUMNS, change_counts, consecutive, joint_states, keyed_rows
+from weldledger.operators.history import (
+    COMPARED_COLUMNS,
+    change_counts,
+    consecutive,
+    joint_states,
+    joint_versions,
+    keyed_rows,
+)
 from weldledger.operators.progress import rt_progress, weld_progress
 from weldledger.plans.register import cleaned_joints
-from weldledger.sources.catalogue import snapshot_order
+from weldledger.sources.catalogue import latest_snapshot, snapshot_order
 from weldledger.sources.tables import job, read_table
 from weldledger.plans import sql_parts as _q
 from weldledger.schema import TEXT_COLUMNS
@@ -144,6 +151,20 @@ def current_joint_state_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+@job
+def joint_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every joint's register history, one row per unchanged stretch of workbooks.
+
+    Stored, it takes the place of all past registers: ``restore_registers``
+    gives any of them back.
+    """
+    versions = joint_versions(_states(spark, base_dir, columns=COMPARED_COLUMNS, facts=()))
+    newest = latest_snapshot(read_table(spark, base_dir, "snapshots")).select("site", F.col("snapshot_id").alias("newest"))
+    current = (F.col("to_snapshot_id") == F.col("newest")).alias("is_current")
+    columns = ["site", "line_no", "joint_no", "from_snapshot_id", "to_snapshot_id", "snapshots"]
+    return versions.join(newest, "site").select(*columns, current, *COMPARED_COLUMNS)
+
+
 # ----------------------------------------------------------- reference SQL
 
 
@@ -230,3 +251,13 @@ SELECT site, snapshot_id, modified_at,
   scope_joints, scope_dia, acc_dia, acc_pct,
   acc_dia - lag(acc_dia) OVER (PARTITION BY site ORDER BY modified_at, path DESC) AS acc_dia_gain
 FROM j"""
+
+JOINT_VERSION_HISTORY_SQL = f"""WITH {_STATES},
+v AS (SELECT *, ({", ".join(_COMPARED)}) AS v FROM st),
+m AS (SELECT *, lag(seq) OVER w IS DISTINCT FROM seq - 1 OR lag(v) OVER w IS DISTINCT FROM v AS starts
+      FROM v WINDOW w AS (PARTITION BY site, line_no, joint_no ORDER BY seq)),
+n AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY site, line_no, joint_no ORDER BY seq) AS version FROM m),
+newest AS (SELECT site, max(seq) AS seq FROM ord GROUP BY site)
+SELECT n.site, line_no, joint_no, min_by(snapshot_id, n.seq) AS from_snapshot_id, max_by(snapshot_id, n.seq) AS to_snapshot_id,
+  count(*) AS snapshots, max(n.seq) = any_value(newest.seq) AS is_current, {", ".join(_COMPARED)}
+FROM n JOIN newest USING (site) GROUP BY n.site, line_no, joint_no, version, {", ".join(_COMPARED)}"""

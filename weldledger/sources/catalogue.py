@@ -22,10 +22,13 @@ STAMP_MARKER = "Merged_Master_Data_EXCEL_"
 REGISTER_SHEET = "Master_Data"
 
 
-def catalogue_from_files(spark: SparkSession, folder: str, pattern: str = "*.xlsx", site_depth: int = 1) -> DataFrame:
+def catalogue_from_files(
+    spark: SparkSession, folder: str, pattern: str = "*.xlsx", site_depth: int = 1, content: bool = False
+) -> DataFrame:
     """A snapshot catalogue from a folder of workbooks: (path, site, modified_at, size_bytes).
 
-    Lists files with the ``binaryFile`` source without reading their content;
+    Lists files with the ``binaryFile`` source; their bytes are only read for
+    a last column ``content``, if wanted and used.
     ``site`` is the name of the folder ``site_depth`` levels above each file.
     Modification times are returned as zone-less UTC timestamps.
     """
@@ -34,7 +37,7 @@ def catalogue_from_files(spark: SparkSession, folder: str, pattern: str = "*.xls
         .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
         .load(folder)
-        .select("path", "modificationTime", "length")
+        .select("path", "modificationTime", "length", *(["content"] if content else []))
     )
     parts = F.split(F.col("path"), "/")
     return files.select(
@@ -42,6 +45,7 @@ def catalogue_from_files(spark: SparkSession, folder: str, pattern: str = "*.xls
         F.element_at(parts, -1 - site_depth).alias("site"),
         instant_to_ntz(F.col("modificationTime")).alias("modified_at"),
         F.col("length").alias("size_bytes"),
+        *(["content"] if content else []),
     )
 
 
@@ -53,11 +57,14 @@ def recency_key() -> Column:
 def latest_snapshot(catalogue: DataFrame, by: tuple[str, ...] = ("site",)) -> DataFrame:
     """One row per group: its most recently modified file.
 
-    An aggregate (``min_by``) rather than a window, so that a group with very
-    many files is still combined map-side in parallel.
+    Returns ``by``, those of ``snapshot_id`` and ``file_id`` that the catalogue
+    has, ``path`` and ``modified_at``.  An aggregate (``min_by``) rather than a
+    window, so that a group with very many files is still combined map-side in
+    parallel.
     """
-    pick = F.min_by(F.struct("snapshot_id", "path", "modified_at"), recency_key())
-    return catalogue.groupBy(*by).agg(pick.alias("_p")).select(*by, "_p.snapshot_id", "_p.path", "_p.modified_at")
+    names = [c for c in ("snapshot_id", "file_id", "path", "modified_at") if c in catalogue.columns]
+    pick = F.min_by(F.struct(*names), recency_key())
+    return catalogue.groupBy(*by).agg(pick.alias("_p")).select(*by, *[f"_p.{c}" for c in names])
 
 
 def snapshot_order(catalogue: DataFrame) -> DataFrame:
