@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -31,9 +34,37 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+_made: ContextVar[list[str] | None] = ContextVar("weldledger_made", default=None)
+
+
+def _fresh_dir(spark: SparkSession, name: str) -> str:
+    return f"{shared_dir(spark)}/weldledger/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared folder for one run of a job."""
-    return f"{shared_dir(spark)}/weldledger/{name}-{uuid.uuid4().hex[:12]}"
+    path, made = _fresh_dir(spark, name), _made.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def made_dirs() -> Iterator[list[str]]:
+    """The list of run folders that jobs make inside the ``with`` block."""
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield made
+    finally:
+        _made.reset(token)
+
+
+def remove_dirs(spark: SparkSession, made: Sequence[str]) -> None:
+    """Remove run folders listed by ``made_dirs``, which nothing reads any more."""
+    for path in made:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 _SHIPPED: set[int] = set()
@@ -64,7 +95,7 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(root)))
     from weldledger.sources.xlsx import write_file
 
-    target = f"{run_dir(spark, 'pyfiles')}/weldledger.zip"
+    target = f"{_fresh_dir(spark, 'pyfiles')}/weldledger.zip"
     write_file(target, buf.getvalue())
     sc.addPyFile(target)
     _SHIPPED.add(key)
