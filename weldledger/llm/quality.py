@@ -114,43 +114,56 @@ class Classifier:
         return np.clip(self.bias + np.bincount(rows, weights[features], minlength=n), -30, 30)
 
 
+#: Sums over many documents for one view: features, in order, and two sums for each; feature ``SIZE`` stands for all documents.
+Sums = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
 class Lessons:
     """Training of one view's classifier on labelled documents, and on sums over any number of others.
 
-    It learns those features that go with the label beyond chance.  Sums have
-    an entry for each feature and, at ``SIZE``, one for all documents.
+    It learns those features that go with the label beyond chance.
     """
 
     def __init__(self, rows: np.ndarray, features: np.ndarray, good: np.ndarray, least: float = 5.0):
         """``least`` is the number of standard errors by which a feature's documents must differ from all."""
         self.rows, self.features, self.good, self.least = rows, features, good, least
-        self.seen, self.kept = np.zeros(SIZE + 1), np.zeros(SIZE + 1)
+        self.seen, self.kept = np.zeros(SIZE + 1, np.int64), np.zeros(SIZE + 1, np.int64)
         for at in range(0, len(rows), _PAIRS):
             some = features[at : at + _PAIRS]
             self.seen += np.bincount(some, minlength=SIZE + 1)
-            self.kept += np.bincount(some, good[rows[at : at + _PAIRS]], minlength=SIZE + 1)
+            self.kept += np.bincount(some[good[rows[at : at + _PAIRS]] > 0], minlength=SIZE + 1)
         self.seen[SIZE], self.kept[SIZE] = len(good), good.sum()
         self.weights, self.speed = np.zeros(SIZE), np.full(SIZE, 1e-8)
         self.bias, self.bias_speed = None, 1e-8
 
-    def choose(self, seen: np.ndarray | float = 0, kept: np.ndarray | float = 0) -> None:
-        """Choose the features to learn; ``seen`` and ``kept`` count the other documents, and the good ones of them."""
-        seen, kept = self.seen + seen, self.kept + kept
+    def choose(self, others: Sums | None = None) -> None:
+        """Choose the features to learn; ``others`` counts the other documents, and the good ones of them."""
+        seen, kept = self.seen, self.kept
+        if others:
+            seen, kept = seen.copy(), kept.copy()
+            seen[others[0]] += others[1]
+            kept[others[0]] += others[2]
         self.n, base = seen[SIZE], np.clip(kept[SIZE] / seen[SIZE], 0.01, 0.99)
-        seen, kept = seen[:SIZE], kept[:SIZE]
-        error = np.sqrt(np.maximum(seen, 1) * base * (1 - base))
-        use = (np.abs(kept - seen * base) > self.least * error) & (seen >= 5)
-        self.use, number = np.flatnonzero(use), np.cumsum(use) - 1
-        known = use[self.features]
-        self.at = self.rows[known], number[self.features[known]]
+        often = np.flatnonzero(seen[:SIZE] >= 5)
+        seen, kept = seen[often], kept[often]
+        self.use = often[np.abs(kept - seen * base) > self.least * np.sqrt(seen * base * (1 - base))]
+        number = np.full(SIZE, -1, np.int32)
+        number[self.use] = np.arange(len(self.use))
+        found = []
+        for at in range(0, len(self.rows), _PAIRS):
+            columns = number[self.features[at : at + _PAIRS]]
+            found.append((self.rows[at : at + _PAIRS][columns >= 0], columns[columns >= 0]))
+        self.at = tuple(np.concatenate(x) for x in zip(*found)) if found else (self.rows, self.features)
         self.bias = np.log(base / (1 - base)) if self.bias is None else self.bias
 
-    def step(self, slopes: np.ndarray | None = None) -> None:
-        """One step down the slope of the loss; ``slopes`` has the other documents' part of it."""
+    def step(self, others: Sums | None = None) -> None:
+        """One step down the slope of the loss; ``others`` has the other documents' part of it."""
         (rows, columns), w = self.at, self.weights[self.use]
         error = 1 / (1 + np.exp(-np.clip(self.bias + np.bincount(rows, w[columns], minlength=len(self.good)), -30, 30))) - self.good
         slope, bias_slope = np.bincount(columns, error[rows], minlength=len(w)), error.sum()
-        if slopes is not None:
+        if others:
+            slopes = np.zeros(SIZE + 1)
+            slopes[others[0]] = others[1] / _UNIT
             slope, bias_slope = slope + slopes[self.use], bias_slope + slopes[SIZE]
         slope, bias_slope = slope / self.n + 1e-4 * w, bias_slope / self.n
         self.speed[self.use] += slope**2
@@ -206,12 +219,12 @@ def _pairs(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(packed), dtype=np.int32), np.diff(bounds) // 4), data.view(np.int32)
 
 
-def _sums(others: DataFrame, markers: list[Classifier], sure: float, learners: list[Classifier] | None = None) -> np.ndarray:
+def _sums(others: DataFrame, markers: list[Classifier], sure: float, learners: list[Classifier] | None = None) -> list[Sums]:
     """Sums over those documents of ``others`` that a view's marker is sure about, for the other view's features.
 
     For each view the number of documents and of good ones; with ``learners``
-    the slope of their loss instead, and 0.  Slopes are added as integers, so
-    that the order of tasks does not matter.
+    the slope of their loss in ``_UNIT`` parts instead, and 0.  Slopes are added
+    as integers, so that the order of tasks does not matter.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,10 +256,9 @@ def _sums(others: DataFrame, markers: list[Classifier], sure: float, learners: l
 
     found = others.mapInArrow(run, "view int, feature int, a long, b long").groupBy("view", "feature").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
     # At most one row for each feature of a view.
-    table, sums = found.toArrow(), np.zeros((2, 2, SIZE + 1))
-    for i, name in enumerate(("a", "b")):
-        sums[table["view"].to_numpy(), i, table["feature"].to_numpy()] = table[name].to_numpy()
-    return sums / _UNIT if learners else sums
+    table = found.toArrow()
+    view, *columns = (table[c].to_numpy() for c in ("view", "feature", "a", "b"))
+    return [tuple(c[view == i] for c in columns) for i in (0, 1)]
 
 
 def train(
@@ -280,22 +292,25 @@ def train(
         tests.append((place[rows[out]], features[out]))
         lessons.append(Lessons(place[rows[~out]].astype(np.int32), features[~out], good[~held]))
     del table, rows, features, out
+    pa.default_memory_pool().release_unused()
     for lesson in lessons:
         lesson.choose()
         for _ in range(150):
             lesson.step()
 
     folder = run_dir(spark, "quality")
-    others = docs.join(known, "doc_id", "left_anti").withColumn("good", F.lit(None).cast("int"))
-    _features(others).select("text", "about").write.parquet(folder)
+    # The features are joined, not the texts.  A merge join moves them alike at every size of the labels.
+    others = _features(docs.withColumn("good", F.lit(None).cast("int")))
+    labelled = known.select(F.col("doc_id").cast("string").alias("id")).hint("merge")
+    others.join(labelled, "id", "left_anti").select("text", "about").write.parquet(folder)
     others = spark.read.parquet(folder)
     for _ in range(rounds):
         markers = [x.classifier() for x in lessons]
-        for lesson, (seen, kept) in zip(lessons, _sums(others, markers, sure)):
-            lesson.choose(seen, kept)
+        for lesson, counts in zip(lessons, _sums(others, markers, sure)):
+            lesson.choose(counts)
         for _ in range(steps):
             slopes = _sums(others, markers, sure, [x.classifier() for x in lessons])
-            for lesson, (slope, _) in zip(lessons, slopes):
+            for lesson, slope in zip(lessons, slopes):
                 lesson.step(slope)
     classifiers = [x.classifier() for x in lessons]
     return QualityModel(classifiers, _combine([c.logit(held.sum(), *t) for c, t in zip(classifiers, tests)], good[held]))
