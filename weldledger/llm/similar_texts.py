@@ -34,8 +34,8 @@ from weldledger.session import run_dir
 #: Members of a set in one part of the domain, on average.
 _PART = 4.5
 _ROWS = 1 << 22
-#: Chunks hold about 2 ** 17 members, a set counting for 128 more than it has.
-_CHUNK_BITS, _SET = 17, 128
+#: Chunks hold about 2 ** 20 members, a set counting for 128 more than it has.
+_CHUNK_BITS, _SET = 20, 128
 
 
 def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,8 +86,9 @@ def _groups(rows: pd.DataFrame) -> pd.DataFrame:
     facts = rows["bucket"] < 0
     out = []
     if facts.any():
-        data = np.concatenate([np.frombuffer(x, np.int64).reshape(5, -1) for x in rows["data"][facts]], 1)
-        out.append(pd.DataFrame({"node": data[0], "key": pd.array(data[1], "Int64"), "size": data[2], "twin": data[3]}))
+        data = np.concatenate([np.frombuffer(x, np.int64).reshape(6, -1) for x in rows["data"][facts]], 1)
+        columns = {"node": data[0], "key": pd.array(data[1], "Int64"), "size": data[2], "twin": data[3], "whole": data[5]}
+        out.append(pd.DataFrame(columns))
         out[0].loc[data[4] == 0, "key"] = pd.NA
     else:
         sent = [np.frombuffer(pa.decompress(x[8:], int(np.frombuffer(x, np.int64, 1)[0]), "zstd", asbytes=True), np.uint32) for x in rows["data"]]
@@ -102,7 +103,7 @@ def _groups(rows: pd.DataFrame) -> pd.DataFrame:
         several = sizes > 1
         group = values[several].astype(np.int64) + (int(rows["bucket"].iloc[0]) << 32)
         out.append(pd.DataFrame({"node": nodes[several], "signature": group, "n": sizes[several], "leader": leaders[several]}))
-    return pd.concat(out).reindex(columns=["node", "key", "size", "twin", "signature", "n", "leader"])
+    return pd.concat(out).reindex(columns=["node", "key", "size", "twin", "whole", "signature", "n", "leader"])
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray] | None) -> np.ndarray:
@@ -236,7 +237,8 @@ def _link(
             ids = part.column("key")
             own = block * _ROWS
             node = np.arange(base, base + len(twin)) + own
-            facts.append(np.stack([node, ids.fill_null(0).to_numpy(), sizes, twin + own, ids.is_valid().to_numpy(zero_copy_only=False)]))
+            known = ids.is_valid().to_numpy(zero_copy_only=False)
+            facts.append(np.stack([node, ids.fill_null(0).to_numpy(), sizes, twin + own, known, whole.view(np.int64)]))
             keep = np.repeat(first, sizes)
             row, value = signatures(members[keep], np.r_[0, np.cumsum(np.where(first, sizes, 0))], percent, n_signatures)
             rows.append(row + base)
@@ -254,13 +256,23 @@ def _link(
         data = pa.array([np.concatenate(facts, 1).astype(np.int64).tobytes()], pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([-1 - block % n], pa.int32()), data], ["block", "bucket", "data"])
 
-    schema = "node long, key long, size long, twin long, signature long, n long, leader long"
+    schema = "node long, key long, size long, twin long, whole long, signature long, n long, leader long"
     sent = b.visit(blocks, None, sign, b.MESSAGE)
     sent.groupBy("bucket").applyInPandas(_groups, schema).write.parquet(f"{folder}/groups")
     groups = spark.read.schema(schema).parquet(f"{folder}/groups")
-    texts = groups.where("size is not null").select("node", "key", "size", "twin")
+    texts = groups.where("size is not null").select("node", "key", "size", "twin", "whole")
     shared = groups.where("signature is not null").select("signature", "node", "n", "leader")
 
+    # Equal sets of different blocks share every signature, so the first of them stands for all from here on.
+    equal = texts.where("node = twin and size > 0").groupBy("whole", "size").agg(F.min("node").alias("first"), F.count("*").alias("copies"))
+    texts = texts.join(equal.where("copies > 1").drop("copies"), ["whole", "size"], "left")
+    texts = texts.select("node", "key", "size", F.coalesce("first", "twin").alias("twin"), (F.col("twin") == F.col("node")).alias("sent"))
+    texts.write.parquet(f"{folder}/texts")
+    texts = spark.read.schema("node long, key long, size long, twin long, sent boolean").parquet(f"{folder}/texts")
+    shared = shared.join(texts.where("sent and twin <> node").select("node"), "node", "left_anti")
+    shared.write.parquet(f"{folder}/shared")
+    shared = spark.read.schema("node long, signature long, n long, leader long").parquet(f"{folder}/shared")
+
     # Alike sets share signatures with the same first set, which names their family.
     nodes = shared.groupBy("node").agg(F.min("leader").alias("family"), F.sum("n").alias("busy"))
     nodes = nodes.join(texts.select("node", (F.col("size") + _SET).alias("weight")), "node")
@@ -311,27 +323,28 @@ def _link(
     placed = nodes.where("settled").select(columns).unionByName(again.select(columns))
     placed.write.parquet(f"{folder}/placed")
     placed = spark.read.schema(placed.schema).parquet(f"{folder}/placed")
-    inside = [F.min("component").alias("low"), F.max("component").alias("high"), F.max(F.struct("total", "component")).alias("main")]
-    spots = shared.join(placed, "node").groupBy("signature", "chunk", "settled").agg(*inside)
-    spots.write.parquet(f"{folder}/spots")
-    spots = spark.read.schema(spots.schema).parquet(f"{folder}/spots")
-    whole = [F.max("main").alias("main"), F.min("low").alias("low"), F.max("high").alias("high"), F.count("*").alias("chunks")]
-    main = spots.groupBy("signature").agg(*whole, F.min("settled").alias("settled"))
-    main = main.where("low <> high and (chunks > 1 or not settled)").select("signature", F.col("main.component").alias("main"))
+    shared.select("signature", "node").join(placed, "node").write.parquet(f"{folder}/marked")
+    marked = spark.read.schema(placed.select("node", "component", "total", "settled", "chunk").schema.add("signature", "long")).parquet(f"{folder}/marked")
+    inside = [F.min("component").alias("low"), F.max("component").alias("high")]
+    whole = [F.max(F.struct("total", "component")).alias("main"), F.min("settled").alias("settled"), F.min("chunk").alias("a"), F.max("chunk").alias("b")]
+    # Most signatures lie within one component or in one chunk that has met itself; they are done.
+    main = marked.groupBy("signature").agg(*inside, *whole).where("low <> high and (a <> b or not settled)")
+    marked.join(main.select("signature", F.col("main.component").alias("main")), "signature").write.parquet(f"{folder}/open")
+    marked = spark.read.schema(marked.schema.add("main", "long")).parquet(f"{folder}/open")
     # A set goes only to chunks that hold one of another component under a signature of its own.  Most
     # sets under a signature may be in its main component; they skip the chunks that hold no other.
+    spots = marked.groupBy("signature", "main", F.col("chunk").alias("other")).agg(*inside)
     pure = (F.col("low") == F.col("main")) & (F.col("high") == F.col("main"))
-    spots = spots.drop("main", "settled").withColumnRenamed("chunk", "other").join(main, "signature").withColumn("pure", pure)
+    spots = spots.withColumn("pure", pure).drop("main")
     kinds = F.when(F.col("component") == F.col("main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-    met = shared.select("signature", "node").join(placed, "node").join(main, "signature").withColumn("pure", F.explode(kinds))
-    met = met.join(spots.drop("main"), ["signature", "pure"])
+    met = marked.withColumn("pure", F.explode(kinds)).join(spots, ["signature", "pure"])
     met = met.where("(chunk <> other or not settled) and (low <> component or high <> component)")
     side = (F.col("chunk") > F.col("other")).cast("int").alias("side")
     met = met.select(F.xxhash64(F.least("chunk", "other"), F.greatest("chunk", "other")).alias("meeting"), side, "node").distinct()
     links, found = _linked_more(linked(met), links, f"{folder}/second")
 
     # Twins follow the text that was compared for them.
-    found = texts.join(found.withColumnRenamed("node", "twin"), "twin", "left").withColumn("component", F.coalesce("component", "twin"))
+    found = texts.drop("sent").join(found.withColumnRenamed("node", "twin"), "twin", "left").withColumn("component", F.coalesce("component", "twin"))
     first = F.min_by(F.struct("key", "node"), F.struct(F.col("key").isNull(), "key", "node"))
     smallest = found.groupBy("component").agg(first.alias("first"))
     return blocks, found.join(smallest, "component").select(
