@@ -88,7 +88,7 @@ def _double(rows: pd.DataFrame, width: int, half: int) -> pd.DataFrame:
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, key: str = "doc_id", width: int = 50, others: Sequence[str] = ()
+    docs: DataFrame, key: str = "doc_id", width: int = 50, others: Sequence[str] = (), whole_characters: bool = False
 ) -> DataFrame:
     """Per row of ``docs`` (key, text): key, n_bytes, n_removed, removed_spans, kept_bytes and the columns ``others``.
 
@@ -96,8 +96,9 @@ def remove_repeated_bytes(
     begins in a document with a smaller ``key``.  ``removed_spans`` has the
     first byte and the end of every removed run.  ``key`` is an integer; a
     null one is larger than all others.  Rows with the same key keep what only
-    they hold.  Null texts are empty.  ``width``
-    is 2 to 120.
+    they hold.  Null texts are empty.  ``width`` is 2 to 120.  With
+    ``whole_characters``, a character that loses a byte goes as a whole, so
+    that what is kept is text.
     """
     blocks, n = b.write_blocks(docs, key, "strings", others)
     half = (width + 1) // 2
@@ -148,6 +149,9 @@ def remove_repeated_bytes(
                 for i in range(width - half + 1)
             ]
             gone = b.covered(len(data), np.concatenate(starts), width)
+            if whole_characters:
+                character = np.cumsum((data & 0xC0) != 0x80) - 1
+                gone = (np.bincount(character, gone) > 0)[character] if len(data) else gone
             left = np.r_[0, np.cumsum(~gone)][bounds].astype(np.int32)
             kept = pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer(left), pa.py_buffer(data[~gone])])
             yield pa.RecordBatch.from_arrays(
