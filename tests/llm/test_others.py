@@ -3,6 +3,8 @@
 import json
 import os
 import random
+import time
+from html.parser import HTMLParser
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from weldledger.llm.neighbours import nearest_neighbours
 from weldledger.llm.quality import score_quality, train
 from weldledger.llm.tokens import count_tokens, read_vocabulary
 from weldledger.llm.url_rules import judge_urls, rule_table
-from weldledger.llm.web_archive import derive_records, digest, plain_text, record_bytes
+from weldledger.llm.web_archive import derive_records, digest, read_page, record_bytes
 
 
 def test_tokens_match_the_library(spark):
@@ -74,21 +76,65 @@ def test_neighbours(spark):
 def test_archive_records(spark):
     # A made-up response, and odd ones.
     page = "<html><head><title>A &amp; B</title></head><body><p>One<br>two <b>three</b></p><a href='/x?a=1&amp;b=2'>four</a></body></html>"
-    rows = [(1, "<urn:uuid:1>", "http://a", "d", f"HTTP/1.1 200 OK\r\nX: y\r\n\r\n{page}"), (2, "<urn:uuid:2>", None, None, None), (None, None, "", "", "x")]
-    responses = spark.createDataFrame(rows, "id long, record_id string, target_uri string, date string, message string")
+    rows = [(1, "<urn:uuid:1>", "http://a", "d", f"HTTP/1.1 200 OK\r\nX: y\r\nX: z\r\n\r\n{page}", "sha1:STATED")]
+    rows += [(2, "<urn:uuid:2>", None, None, None, None), (None, None, "", "", "x", None)]
+    responses = spark.createDataFrame(rows, "id long, record_id string, target_uri string, date string, message string, payload_digest string")
     got = {(r.id, r.warc_type): r.asDict() for r in derive_records(responses, "id").collect()}
     assert len(got) == 6
     text, about = got[1, "conversion"], json.loads(got[1, "metadata"]["content"])
     assert text["content"] == "One\ntwo three\nfour" and text["refers_to"] == "<urn:uuid:1>"
-    assert about == {"status": "HTTP/1.1 200 OK", "headers": {"X": "y"}, "title": "A & B", "links": ["/x?a=1&b=2"]}
+    assert about == {"status": "HTTP/1.1 200 OK", "headers": [["X", "y"], ["X", "z"]], "title": "A & B", "links": ["/x?a=1&b=2"]}
     head, body = record_bytes(text).split(b"\r\n\r\n")[:2]
     assert body.decode() == text["content"] and f"WARC-Block-Digest: {digest(body)}".encode() in head
+    assert b"WARC-Source-Payload-Digest: sha1:STATED" in head and got[None, "conversion"]["source_digest"] == digest(b"x")
+    assert derive_records(responses.limit(0), "id").count() == 0
 
 
 def test_text_of_a_page_whose_head_is_not_closed():
     page = "<html><head><meta charset=utf-8><title>A</title><style>p {}</style><script>x()</script><body><p>One<p>two"
-    assert plain_text(page) == "One\ntwo"
-    assert plain_text(page.replace("<body>", "</head><body>")) == "One\ntwo"
+    assert read_page(page) == ("One\ntwo", "A", [])
+    assert read_page(page.replace("<body>", "</head><body>"))[0] == "One\ntwo"
+
+
+class PlainReader(HTMLParser):
+    """Words, title and links of a page by the standard parser."""
+
+    def __init__(self):
+        super().__init__()
+        self.inside, self.words, self.title, self.links = [], [], "", []
+
+    def handle_starttag(self, tag, attrs):
+        if tag in ("script", "style", "noscript", "template", "title"):
+            self.inside.append(tag)
+        self.links += [v for k, v in attrs if tag == "a" and k == "href"]
+
+    def handle_endtag(self, tag):
+        if tag in self.inside:
+            self.inside.remove(tag)
+
+    def handle_data(self, data):
+        if "title" in self.inside:
+            self.title += data
+        elif not self.inside:
+            self.words.append(data)
+
+
+def test_pages_read_like_the_standard_parser_does(spark, sf0001):
+    for page in spark.read.parquet(f"{sf0001}/pages.parquet").collect():
+        plain = PlainReader()
+        plain.feed(page.html or "")
+        plain.close()
+        text, title, links = read_page(page.html or "")
+        assert "".join(text.split()) == "".join("".join(plain.words).split())
+        assert (title or "", links) == (plain.title.strip(), plain.links)
+
+
+def test_time_grows_with_the_page_only():
+    # Tags that are never closed, as broken pages have them.
+    for piece in ("<a ", "<title>", "<!--", "<a href=", "<a href='x' ", "<script>", "</title ", "<p", "<", "<a>"):
+        began = time.process_time()
+        read_page(piece * (1_000_000 // len(piece)))
+        assert time.process_time() - began < 5
 
 
 def test_quality(spark):
