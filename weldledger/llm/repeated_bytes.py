@@ -1,6 +1,7 @@
-"""Remove byte strings that a document with a smaller id also holds, by distributed prefix doubling.
+"""Remove byte strings that a document with a smaller id also holds, by one doubling of prefixes.
 
-Round one names the prefix of half the threshold at sampled positions and
+Only whether strings of the threshold's length are equal matters, not how they
+sort, so hashes stand for ranks and one doubling is enough.  Round one names the prefix of half the threshold at sampled positions and
 drops all those whose name is unique.  Round two sorts, in buckets, the pairs
 of names that stand half a threshold apart, which name prefixes of the full
 length; the smallest document id of every pair decides who keeps the string.

@@ -1,11 +1,9 @@
-"""Remove passages that occur more than once, found in the subtrees of a distributed suffix tree.
-
-The suffix tree over all words is never built whole.  Suffixes are dealt into
-groups by their prefixes, and every group is small enough for one task.  Two
-levels of the tree matter: nodes at about half the window's depth show which
-suffixes can repeat at all, and only those go on to the subtrees in which a
-node at the window's full depth, with two leaves or more, is a repeat.
-Nodes are told by 64-bit hashes of the words on their path.
+"""Remove passages that occur more than once, found by hashes of word windows.
+
+No suffix tree is built.  A repeat of a given length only needs to know which
+windows of that length begin twice, so windows are hashed, dealt into buckets
+by their hash, and counted.  Seeds of about half the length go first: a window
+whose chosen seed stands nowhere else is unique and never sent.
 """
 
 from __future__ import annotations
