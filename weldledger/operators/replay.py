@@ -1,17 +1,11 @@
-"""Re-running logged filter chains against the workbook they were made on.
+"""Re-running logged filter chains: the rows they left, and what their menus offered.
 
-Pairing every request with every row of its workbook would emit
-requests x rows pairs.  Instead:
-
-1. each row's cells are counted per (snapshot, column, offered value);
-2. each distinct chain (per workbook) is reduced to its distinct usable
-   pairs and looks up the count of each pair; a chain of one pair is
-   answered by that count alone;
-3. a longer chain joins only its rarest pair to the cells, giving candidate
-   rows, and keeps the candidates whose other cells match the other pairs.
-
-The work is bounded by the rarest pair of each chain, not by the sum of all
-pairs, and identical chains on the same workbook are evaluated once.
+Chains made on the same workbook mostly begin alike.  Their steps form a tree
+with one node for each distinct beginning, and the register's rows descend it
+level by level.  At every node a row meets at most one child for each column,
+so a join never multiplies rows, however many requests share a chain, and a
+common value is split among tasks like any other large join side.  Every level
+is a table in the shared folder that keeps only the rows still in play.
 """
 
 from __future__ import annotations
@@ -19,85 +13,136 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weldledger.operators.facets import offered_value
 from weldledger.operators.filters import NULL_CHOICE
 from weldledger.schema import TEXT_COLUMNS
+from weldledger.session import run_dir
 
 
-def _offered(c: str) -> Column:
-    return F.coalesce(F.col(c), F.lit(NULL_CHOICE))
+def _usable(filters: Column) -> Column:
+    """The steps that filter something: those with a column and a value."""
+    pairs = F.filter(filters, lambda p: p["column"].isNotNull() & p["value"].isNotNull())
+    return F.transform(pairs, lambda p: F.struct(p["column"].alias("column"), p["value"].alias("value")))
 
 
-def cell_index(rows: DataFrame, columns=TEXT_COLUMNS) -> DataFrame:
-    """(snapshot_id, column, value, row_id) for every cell; null cells index as 'nan'."""
-    cells = rows.select(
+def _steps(events: DataFrame) -> DataFrame:
+    """Every step of every distinct chain, with the usable steps before it and up to it."""
+    chains = events.select("snapshot_id", "filters").distinct()
+    steps = chains.select("*", F.posexplode("filters").alias("at", "pair"))
+    return steps.select(
         "snapshot_id",
-        "row_id",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), _offered(c).alias("value")) for c in columns])).alias("c"),
+        "filters",
+        (F.col("at") + 1).alias("step"),
+        F.col("pair.column").alias("column_name"),
+        F.col("pair.value").alias("value"),
+        _usable(F.slice("filters", F.lit(1), F.col("at"))).alias("before"),
+        _usable(F.slice("filters", F.lit(1), F.col("at") + 1)).alias("after"),
     )
-    return cells.select("snapshot_id", "c.column", "c.value", "row_id")
 
 
-def replay_filters(events: DataFrame, rows: DataFrame) -> DataFrame:
-    """(event_id, snapshot_id, matched_rows) for every event, over cleaned rows."""
-    known = F.array(*[F.lit(c) for c in TEXT_COLUMNS])
-    chain = F.array_sort(
-        F.array_distinct(
-            F.transform(
-                F.filter("filters", lambda p: p["column"].isNotNull() & p["value"].isNotNull()),
-                lambda p: F.struct(p["column"].alias("column"), p["value"].alias("value")),
-            )
+def _cells(value_of, wanted: str) -> Column:
+    """(column, value) of those cells whose columns the array ``wanted`` names."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), value_of(c).alias("value")) for c in TEXT_COLUMNS])
+    return F.explode(F.filter(cells, lambda cell: F.array_contains(F.col(wanted), cell["column"])))
+
+
+def _descend(nodes: DataFrame, rows: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Rows left at every node, and how many values each column in its ``menus`` offers there.
+
+    ``nodes`` holds node, snapshot_id, depth, parent, the step (column, value)
+    that leads to it, the columns that its children filter, and its menus.
+    Nodes that no row reaches are left out.
+    """
+    spark = nodes.sparkSession
+    depth = nodes.agg(F.max("depth")).first()[0]
+    about = ["node", "onward", "menus"]
+    at = rows.select("snapshot_id", *TEXT_COLUMNS).join(nodes.where("depth = 0").select("snapshot_id", *about), "snapshot_id")
+    at = at.drop("snapshot_id")
+    left, offered = [], []
+    for level in range((depth or 0) + 1):
+        at.write.parquet(f"{folder}/rows-{level}")
+        at = spark.read.schema(at.schema).parquet(f"{folder}/rows-{level}")
+        left.append(at.groupBy("node").agg(F.count("*").alias("rows_left")))
+        menu = at.select("node", _cells(offered_value, "menus").alias("cell")).select("node", "cell.*")
+        offered.append(menu.where("value <> ''").distinct().groupBy("node", "column").agg(F.count("*").alias("offered")))
+        children = nodes.where(F.col("depth") == level + 1).select(
+            F.col("parent").alias("__parent"), F.col("column").alias("__column"), F.col("value").alias("__value"), *about
         )
-    )
-    flagged = events.select("event_id", "snapshot_id", chain.alias("chain")).select(
-        "event_id",
-        "snapshot_id",
-        F.to_json("chain").alias("chain_key"),
-        "chain",
-        F.size("chain").alias("k"),
-        F.exists("chain", lambda p: ~F.array_contains(known, p["column"])).alias("unknown_column"),
-    )
-    # The cleaned rows feed four branches; a reliable checkpoint in the
-    # shared checkpoint folder computes them once and cuts the lineage.
-    rows = rows.select("row_id", "snapshot_id", *TEXT_COLUMNS).checkpoint()
-    per_snapshot = rows.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("_all"))
-
-    chains = flagged.filter((F.col("k") > 0) & ~F.col("unknown_column")).select(
-        "snapshot_id", "chain_key", "chain", "k"
-    ).distinct()
-    pairs = chains.select("snapshot_id", "chain_key", "k", F.explode("chain").alias("p")).select(
-        "snapshot_id", "chain_key", "k", F.col("p.column").alias("column"), F.col("p.value").alias("value")
-    )
-    # Only the columns some chain names (at most the 18 register columns) are
-    # indexed, and only cells holding a pair that some chain uses are kept.
-    names = [r[0] for r in pairs.select("column").distinct().collect() if r[0] in TEXT_COLUMNS]
-    if not names:
-        names = [TEXT_COLUMNS[0]]
-    used = pairs.select("snapshot_id", "column", "value").distinct()
-    cells = cell_index(rows, names).join(used, ["snapshot_id", "column", "value"], "left_semi")
-    pair_counts = cells.groupBy("snapshot_id", "column", "value").agg(F.count(F.lit(1)).alias("n"))
-    looked_up = pairs.join(pair_counts, ["snapshot_id", "column", "value"], "left").withColumn(
-        "n", F.coalesce("n", F.lit(0))
-    )
-    rarest = looked_up.groupBy("snapshot_id", "chain_key", "k").agg(
-        F.min(F.struct("n", "column", "value")).alias("r")
-    ).select("snapshot_id", "chain_key", "k", "r.n", "r.column", "r.value")
+        chosen = at.where(F.size("onward") > 0).select(
+            F.col("node").alias("__parent"),
+            *TEXT_COLUMNS,
+            _cells(lambda c: F.coalesce(F.col(c), F.lit(NULL_CHOICE)), "onward").alias("cell"),
+        )
+        chosen = chosen.withColumns({"__column": F.col("cell.column"), "__value": F.col("cell.value")})
+        at = chosen.join(children, ["__parent", "__column", "__value"]).select(*TEXT_COLUMNS, *about)
+    for more, rest in zip(left[1:], offered[1:]):
+        left[0], offered[0] = left[0].unionByName(more), offered[0].unionByName(rest)
+    return left[0], offered[0]
 
-    single = rarest.filter((F.col("k") == 1) | (F.col("n") == 0)).select(
-        "snapshot_id", "chain_key", F.when(F.col("k") == 1, F.col("n")).otherwise(F.lit(0)).alias("_matched")
-    )
-    multi = rarest.filter((F.col("k") > 1) & (F.col("n") > 0)).select("snapshot_id", "chain_key", "column", "value")
-    candidates = multi.join(cells, ["snapshot_id", "column", "value"]).select("snapshot_id", "chain_key", "row_id")
-    row_values = rows.select("row_id", F.create_map(*[x for c in names for x in (F.lit(c), _offered(c))]).alias("cells"))
-    chain_of = chains.filter(F.col("k") > 1).select("snapshot_id", "chain_key", "chain")
-    checked = candidates.join(row_values, "row_id").join(chain_of, ["snapshot_id", "chain_key"])
-    holds = F.forall("chain", lambda p: F.element_at(F.col("cells"), p["column"]) == p["value"])
-    multi_counts = checked.filter(holds).groupBy("snapshot_id", "chain_key").agg(F.count(F.lit(1)).alias("_matched"))
-    counts = single.unionByName(multi_counts)
-
-    out = flagged.join(counts, ["snapshot_id", "chain_key"], "left").join(per_snapshot, "snapshot_id", "left")
-    matched = (
-        F.when(F.col("unknown_column"), F.lit(0))
-        .when(F.col("k") == 0, F.coalesce(F.col("_all"), F.lit(0)))
-        .otherwise(F.coalesce(F.col("_matched"), F.lit(0)))
+
+def _tree(events: DataFrame, steps: DataFrame, menus: bool, folder: str) -> DataFrame:
+    """One node for each distinct beginning of the chains on a workbook; see ``_descend``."""
+    spark = events.sparkSession
+    chains = events.select("snapshot_id", _usable(F.col("filters")).alias("chain")).distinct()
+    parts = F.transform(F.sequence(F.lit(0), F.size("chain")), lambda n: F.slice("chain", F.lit(1), n))
+    named = chains.select("snapshot_id", F.explode(parts).alias("path")).distinct()
+    named.withColumn("node", F.monotonically_increasing_id()).write.parquet(f"{folder}/paths")
+    paths = spark.read.parquet(f"{folder}/paths")
+    last = F.try_element_at("path", F.lit(-1))
+    nodes = paths.select(
+        "*",
+        F.size("path").alias("depth"),
+        last["column"].alias("column"),
+        last["value"].alias("value"),
+        F.when(F.size("path") > 0, F.slice("path", F.lit(1), F.size("path") - 1)).alias("above"),
     )
-    return out.select("event_id", "snapshot_id", matched.cast("bigint").alias("matched_rows"))
+    parents = paths.select("snapshot_id", F.col("path").alias("above"), F.col("node").alias("parent"))
+    nodes = nodes.join(parents, ["snapshot_id", "above"], "left")
+    onward = nodes.where("depth > 0").groupBy(F.col("parent").alias("node")).agg(F.collect_set("column").alias("onward"))
+    nodes = nodes.join(onward, "node", "left")
+    if menus:
+        asked = steps.groupBy("snapshot_id", F.col("before").alias("path")).agg(F.collect_set("column_name").alias("menus"))
+        nodes = nodes.join(asked, ["snapshot_id", "path"], "left")
+    else:
+        nodes = nodes.withColumn("menus", F.lit(None).cast("array<string>"))
+    none = F.array().cast("array<string>")
+    nodes = nodes.withColumns({c: F.coalesce(c, none) for c in ("onward", "menus")}).drop("above")
+    nodes.write.parquet(f"{folder}/nodes")
+    return spark.read.schema(nodes.schema).parquet(f"{folder}/nodes")
+
+
+def replay_filters(events: DataFrame, rows: DataFrame) -> DataFrame:
+    """(event_id, snapshot_id, matched_rows) for every event, over cleaned rows.
+
+    A step on a column that the register doesn't have leaves no rows; one
+    without a column or a value changes nothing.
+    """
+    folder = run_dir(events.sparkSession, "replay")
+    nodes = _tree(events, _steps(events), False, folder)
+    left, _ = _descend(nodes, rows, folder)
+    found = nodes.join(left, "node").select("snapshot_id", F.col("path").alias("chain"), "rows_left")
+    asked = events.select("event_id", "snapshot_id", _usable(F.col("filters")).alias("chain"))
+    matched = F.coalesce("rows_left", F.lit(0)).cast("bigint").alias("matched_rows")
+    return asked.join(found, ["snapshot_id", "chain"], "left").select("event_id", "snapshot_id", matched)
+
+
+def filter_menus(events: DataFrame, rows: DataFrame) -> DataFrame:
+    """What every step of every event's chain offered and left, over cleaned rows.
+
+    One row per event and step that names a register column: event_id, step
+    (from 1), column_name, value, offered (distinct values in the menu, given
+    the steps before) and rows_left (rows that survive this step too).  Other
+    steps have no row but keep their number and their effect.
+    """
+    folder = run_dir(events.sparkSession, "menus")
+    steps = _steps(events).where(F.col("column_name").isin(*TEXT_COLUMNS))
+    nodes = _tree(events, steps, True, folder)
+    left, offered = _descend(nodes, rows, folder)
+    paths = nodes.select("snapshot_id", "path", "node")
+    menus = paths.join(offered, "node").select("snapshot_id", F.col("path").alias("before"), F.col("column").alias("column_name"), "offered")
+    ends = paths.join(left, "node").select("snapshot_id", F.col("path").alias("after"), "rows_left")
+    steps = steps.join(menus, ["snapshot_id", "before", "column_name"], "left").join(ends, ["snapshot_id", "after"], "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("offered", "rows_left")]
+    steps = steps.select("snapshot_id", "filters", "step", "column_name", "value", *counts)
+    found = events.select("event_id", "snapshot_id", "filters").join(steps, ["snapshot_id", "filters"])
+    return found.select("event_id", "step", "column_name", "value", "offered", "rows_left")
