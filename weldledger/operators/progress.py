@@ -38,17 +38,21 @@ def _dsum(c: Column) -> Column:
     return F.coalesce(F.sum(c), _zero())
 
 
-def weld_progress(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Total, welded and pending joints and diameter per group of cleaned rows."""
+def weld_aggregates() -> list[Column]:
+    """Joints and decimal diameter of cleaned rows, in all and welded."""
     w = weight_expr()
     welded = welded_expr()
-    agg = df.groupBy(*by).agg(
+    return [
         F.count(F.lit(1)).alias("total_joints"),
         F.count_if(welded).alias("done_joints"),
         _dsum(w).alias("_total"),
         _dsum(F.when(welded, w).otherwise(_zero())).alias("_done"),
-    )
-    return finish_weld_progress(agg, by)
+    ]
+
+
+def weld_progress(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Total, welded and pending joints and diameter per group of cleaned rows."""
+    return finish_weld_progress(df.groupBy(*by).agg(*weld_aggregates()), by)
 
 
 def finish_weld_progress(agg: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -84,12 +88,8 @@ def zero_filled(columns: Sequence[tuple[str, str]]) -> list[Column]:
     return [F.coalesce(F.col(n), F.lit(0).cast(t)).alias(n) for n, t in columns]
 
 
-def rt_measures(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Wide per-group RT measures: count and decimal diameter per status.
-
-    Rows outside the RT scope contribute nothing, so groups without scope rows
-    get zeros.  Columns: ``j_<status>``, ``d_<status>`` for the four statuses.
-    """
+def rt_aggregates() -> list[Column]:
+    """Joints and decimal diameter in RT scope per status: ``j_<status>`` and ``d_<status>``."""
     w = weight_expr()
     scope = in_rt_scope_expr()
     status = rt_status_expr()
@@ -98,7 +98,16 @@ def rt_measures(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         hit = scope & (status == F.lit(s))
         aggs.append(F.count_if(hit).alias(f"j_{s}"))
         aggs.append(_dsum(F.when(hit, w).otherwise(_zero())).alias(f"d_{s}"))
-    return df.groupBy(*by).agg(*aggs)
+    return aggs
+
+
+def rt_measures(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Wide per-group RT measures: count and decimal diameter per status.
+
+    Rows outside the RT scope contribute nothing, so groups without scope rows
+    get zeros.
+    """
+    return df.groupBy(*by).agg(*rt_aggregates())
 
 
 def scope_totals() -> list[Column]:

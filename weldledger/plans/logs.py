@@ -10,6 +10,7 @@ from weldledger.sources import logs
 from weldledger.sources.tables import job, read_table
 from weldledger.plans import sql_parts as _q
 from weldledger.plans.activity import SEARCH_LOG_RECORDS_SQL
+from weldledger.schema import RT_STATUSES
 
 
 @job
@@ -61,3 +62,11 @@ SELECT date_trunc('hour', ts) AS window_start, page, count(*) AS requests,
 
 INGEST_REGISTER_SNAPSHOTS_SQL = f"""WITH {_q.cleaned_register_ctes()}
 SELECT s.site, reg.* FROM reg JOIN snapshots s USING (snapshot_id) WHERE list_contains(s.sheet_names, 'Master_Data')"""
+
+PROGRESS_SUMMARY_SQL = f"""WITH reg AS ({_q.cleaned_text_select()}),
+r AS (SELECT snapshot_id, line_no, {_q.weight()} AS w, {_q.present('fw_report_no')} AS welded,
+        CASE WHEN {_q.in_scope()} THEN {_q.rt_status()} ELSE '' END AS status FROM reg)
+SELECT snapshot_id, line_no, count(*) AS total_joints, count(*) FILTER (WHERE welded) AS done_joints,
+  CAST(sum(w) AS DOUBLE) AS total_dia, CAST(coalesce(sum(w) FILTER (WHERE welded), 0) AS DOUBLE) AS done_dia,
+  {", ".join(f"count(*) FILTER (WHERE status = '{s}') AS {s.lower()}_joints, CAST(coalesce(sum(w) FILTER (WHERE status = '{s}'), 0) AS DOUBLE) AS {s.lower()}_dia" for s in RT_STATUSES)}
+FROM r GROUP BY snapshot_id, line_no"""

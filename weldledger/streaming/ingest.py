@@ -51,6 +51,9 @@ def load_snapshots(snapshots: DataFrame, joints: DataFrame, table: str, batch: s
         "snapshot_id", "site", "path", F.lit("no Master_Data sheet").alias("reason")
     ).write.mode("overwrite").parquet(f"{table}/_rejected/batch={batch}")
     accepted = snaps.filter(has_register_sheet()).select("snapshot_id", "site")
+    # The scan can skip what lies outside the batch's range of workbooks.
+    low, high = accepted.agg(F.min("snapshot_id"), F.max("snapshot_id")).first()
+    joints = joints.where(F.col("snapshot_id").between(low, high))
     rows = clean_register(joints.select(*REGISTER_COLUMNS).join(accepted, "snapshot_id"))
     (
         rows.select("site", *REGISTER_COLUMNS)

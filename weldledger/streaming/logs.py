@@ -35,7 +35,12 @@ def start_search_log_stream(
     records = log_records(unique)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        logs.write_search_batch(batch, log_dir, logs.epoch_batch_id(epoch, checkpoint))
+        # Two writes read the batch; without this, its stateful steps would run twice.
+        batch.persist()
+        try:
+            logs.write_search_batch(batch, log_dir, logs.epoch_batch_id(epoch, checkpoint))
+        finally:
+            batch.unpersist()
 
     writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
