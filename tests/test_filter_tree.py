@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from weldledger.operators.replay import filter_menus, replay_filters
+from weldledger.operators.menus import filter_menus
+from weldledger.operators.replay import replay_filters
 from weldledger.operators.tracing import searched_values, trace_values
 from weldledger.schema import TEXT_COLUMNS
 

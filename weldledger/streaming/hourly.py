@@ -1,11 +1,12 @@
 """Requests per hour and page from the event stream, with bounded lateness.
 
-Events that arrive more than ``LATENESS`` after they happened are not
-counted.  Per (hour, page) window the state holds the sets of event ids and
-users seen, so repeated deliveries count once and users are exact; the
-watermark evicts a window once no accepted event can reach it any more.  The
-query runs in update mode and each epoch writes the windows it changed; the
-result is the latest version of every window.
+Events that arrive more than ``LATENESS_HOURS`` after they happened are not
+counted.  Two steps keep state: the first drops repeated deliveries, with one
+row for each event, and the second counts, with one number for each hour, page
+and user.  No state row grows with the number of events, and the watermark
+evicts both once no accepted event can reach them any more.  The query runs in
+update mode and each epoch writes the counts it changed; reading takes the
+latest of each and adds up the users.
 """
 
 from __future__ import annotations
@@ -23,21 +24,15 @@ WINDOW = "1 hour"
 
 
 def hourly_counts(events: DataFrame) -> DataFrame:
-    """Streaming (window_start, page, requests, users) with window state."""
+    """Streaming (window_start, page, user, requests): requests of each user per hour and page."""
     late = (epoch_micros(F.col("arrived_at")) - epoch_micros(F.col("ts"))) > LATENESS_HOURS * 3_600_000_000
     accepted = events.filter(~F.coalesce(late, F.lit(False)))
     keyed = accepted.select(
         ntz_to_instant(F.col("ts")).alias("t"), "page", "event_id", normalize_user(F.col("user_name")).alias("user")
     ).withWatermark("t", f"{LATENESS_HOURS + 1} hours")
-    agg = keyed.groupBy(F.window("t", WINDOW).alias("w"), "page").agg(
-        F.collect_set("event_id").alias("_events"), F.collect_set("user").alias("_users")
-    )
-    return agg.select(
-        instant_to_ntz(F.col("w.start")).alias("window_start"),
-        "page",
-        F.size("_events").cast("bigint").alias("requests"),
-        F.size("_users").cast("bigint").alias("users"),
-    )
+    once = keyed.dropDuplicatesWithinWatermark(["event_id"])
+    agg = once.groupBy(F.window("t", WINDOW).alias("w"), "page", "user").agg(F.count("event_id").alias("requests"))
+    return agg.select(instant_to_ntz(F.col("w.start")).alias("window_start"), "page", "user", "requests")
 
 
 def start_hourly_counts(events: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -58,7 +53,5 @@ def read_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
         versions = spark.read.parquet(out_dir)
     except AnalysisException:
         return spark.createDataFrame([], "window_start timestamp_ntz, page string, requests bigint, users bigint")
-    latest = versions.groupBy("window_start", "page").agg(
-        F.max_by(F.struct("requests", "users"), "epoch").alias("v")
-    )
-    return latest.select("window_start", "page", "v.requests", "v.users")
+    latest = versions.groupBy("window_start", "page", "user").agg(F.max_by("requests", "epoch").alias("requests"))
+    return latest.groupBy("window_start", "page").agg(F.sum("requests").alias("requests"), F.count("user").alias("users"))
