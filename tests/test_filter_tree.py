@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from weldledger.operators.menus import filter_menus
 from weldledger.operators.replay import replay_filters
 from weldledger.operators.tracing import searched_values, trace_values
 from weldledger.schema import TEXT_COLUMNS
 
+from .test_plans import plan_text
+
 EVENTS = "event_id long, snapshot_id long, filters array<struct<column string, value string>>"
 
 
@@ -60,3 +64,17 @@ def test_searched_values_are_literal_and_of_any_length(spark):
         ("50%", "area"): (2, 0),
         ("STRASSE", "area"): (1, 3),
     }
+
+
+def _gathered(df) -> list[str]:
+    """The joins of a plan that gather one side whole, but for those with one row for each workbook."""
+    joins = [line for line in plan_text(df).split("== Physical Plan ==")[-1].splitlines() if "BroadcastHashJoin" in line]
+    return [line for line in joins if not re.search(r"Join \[snapshot_id#\d+L\], \[snapshot_id#\d+L\]", line)]
+
+
+def test_replay_gathers_no_chains_or_rows(spark):
+    rows = _rows(spark, {"area": "A", "line_no": "L1"}, {"area": "A", "line_no": "L2"})
+    events = spark.createDataFrame([(1, 1, [("area", "A"), ("line_no", "L1")]), (2, 1, [("area", "A")])], EVENTS)
+    found = replay_filters(events, rows)
+    assert {r.event_id: r.matched_rows for r in found.collect()} == {1: 1, 2: 2}
+    assert not _gathered(found)

@@ -1,103 +1,36 @@
 """Re-running logged filter chains against the workbook they were made on.
 
-Pairing every request with every row of its workbook would emit
-requests x rows pairs.  Instead:
-
-1. each row's cells are counted per (snapshot, column, offered value);
-2. each distinct chain (per workbook) is reduced to its distinct usable
-   pairs and looks up the count of each pair; a chain of one pair is
-   answered by that count alone;
-3. a longer chain joins only its rarest pair to the cells, giving candidate
-   rows, and keeps the candidates whose other cells match the other pairs.
-
-The work is bounded by the rarest pair of each chain, not by the sum of all
-pairs, and identical chains on the same workbook are evaluated once.
+Identical chains on the same workbook are evaluated once.  A chain of one pair
+is answered by the number of rows that hold it; for longer ones, rows that hold
+the same used pairs are counted together first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weldledger.operators.filters import NULL_CHOICE
+from weldledger.operators.chains import chain_of, number_pairs, stored, survivors
 from weldledger.schema import TEXT_COLUMNS
-
-
-def _offered(c: str) -> Column:
-    return F.coalesce(F.col(c), F.lit(NULL_CHOICE))
-
-
-def cell_index(rows: DataFrame, columns=TEXT_COLUMNS) -> DataFrame:
-    """(snapshot_id, column, value, row_id) for every cell; null cells index as 'nan'."""
-    cells = rows.select(
-        "snapshot_id",
-        "row_id",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), _offered(c).alias("value")) for c in columns])).alias("c"),
-    )
-    return cells.select("snapshot_id", "c.column", "c.value", "row_id")
+from weldledger.session import run_dir
 
 
 def replay_filters(events: DataFrame, rows: DataFrame) -> DataFrame:
     """(event_id, snapshot_id, matched_rows) for every event, over cleaned rows."""
-    known = F.array(*[F.lit(c) for c in TEXT_COLUMNS])
-    chain = F.array_sort(
-        F.array_distinct(
-            F.transform(
-                F.filter("filters", lambda p: p["column"].isNotNull() & p["value"].isNotNull()),
-                lambda p: F.struct(p["column"].alias("column"), p["value"].alias("value")),
-            )
-        )
-    )
-    flagged = events.select("event_id", "snapshot_id", chain.alias("chain")).select(
-        "event_id",
-        "snapshot_id",
-        F.to_json("chain").alias("chain_key"),
-        "chain",
-        F.size("chain").alias("k"),
-        F.exists("chain", lambda p: ~F.array_contains(known, p["column"])).alias("unknown_column"),
-    )
-    # The cleaned rows feed four branches; a reliable checkpoint in the
-    # shared checkpoint folder computes them once and cuts the lineage.
-    rows = rows.select("row_id", "snapshot_id", *TEXT_COLUMNS).checkpoint()
-    per_snapshot = rows.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("_all"))
-
-    chains = flagged.filter((F.col("k") > 0) & ~F.col("unknown_column")).select(
-        "snapshot_id", "chain_key", "chain", "k"
-    ).distinct()
-    pairs = chains.select("snapshot_id", "chain_key", "k", F.explode("chain").alias("p")).select(
-        "snapshot_id", "chain_key", "k", F.col("p.column").alias("column"), F.col("p.value").alias("value")
-    )
-    # Only the columns some chain names (at most the 18 register columns) are
-    # indexed, and only cells holding a pair that some chain uses are kept.
-    names = [r[0] for r in pairs.select("column").distinct().collect() if r[0] in TEXT_COLUMNS]
-    if not names:
-        names = [TEXT_COLUMNS[0]]
-    used = pairs.select("snapshot_id", "column", "value").distinct()
-    cells = cell_index(rows, names).join(used, ["snapshot_id", "column", "value"], "left_semi")
-    pair_counts = cells.groupBy("snapshot_id", "column", "value").agg(F.count(F.lit(1)).alias("n"))
-    looked_up = pairs.join(pair_counts, ["snapshot_id", "column", "value"], "left").withColumn(
-        "n", F.coalesce("n", F.lit(0))
-    )
-    rarest = looked_up.groupBy("snapshot_id", "chain_key", "k").agg(
-        F.min(F.struct("n", "column", "value")).alias("r")
-    ).select("snapshot_id", "chain_key", "k", "r.n", "r.column", "r.value")
-
-    single = rarest.filter((F.col("k") == 1) | (F.col("n") == 0)).select(
-        "snapshot_id", "chain_key", F.when(F.col("k") == 1, F.col("n")).otherwise(F.lit(0)).alias("_matched")
-    )
-    multi = rarest.filter((F.col("k") > 1) & (F.col("n") > 0)).select("snapshot_id", "chain_key", "column", "value")
-    candidates = multi.join(cells, ["snapshot_id", "column", "value"]).select("snapshot_id", "chain_key", "row_id")
-    row_values = rows.select("row_id", F.create_map(*[x for c in names for x in (F.lit(c), _offered(c))]).alias("cells"))
-    chain_of = chains.filter(F.col("k") > 1).select("snapshot_id", "chain_key", "chain")
-    checked = candidates.join(row_values, "row_id").join(chain_of, ["snapshot_id", "chain_key"])
-    holds = F.forall("chain", lambda p: F.element_at(F.col("cells"), p["column"]) == p["value"])
-    multi_counts = checked.filter(holds).groupBy("snapshot_id", "chain_key").agg(F.count(F.lit(1)).alias("_matched"))
-    counts = single.unionByName(multi_counts)
-
-    out = flagged.join(counts, ["snapshot_id", "chain_key"], "left").join(per_snapshot, "snapshot_id", "left")
-    matched = (
-        F.when(F.col("unknown_column"), F.lit(0))
-        .when(F.col("k") == 0, F.coalesce(F.col("_all"), F.lit(0)))
-        .otherwise(F.coalesce(F.col("_matched"), F.lit(0)))
-    )
-    return out.select("event_id", "snapshot_id", matched.cast("bigint").alias("matched_rows"))
+    folder = run_dir(events.sparkSession, "replay")
+    events = events.select("event_id", "snapshot_id", chain_of(F.col("filters")).alias("chain"))
+    chains = events.where(F.size("chain") > 0).select("snapshot_id", "chain").distinct()
+    chains = stored(chains.withColumn("chain_no", F.monotonically_increasing_id()), f"{folder}/chains")
+    numbered = rows.select("snapshot_id", *TEXT_COLUMNS).withColumn("row", F.monotonically_increasing_id())
+    used, held = number_pairs(chains, numbered, folder)
+
+    lists = held.groupBy("row").agg(F.sort_array(F.collect_list("pair")).alias("held"))
+    lists = lists.groupBy("held").agg(F.count("*").alias("rows"))
+    longer = survivors(used.where(F.size("pairs") > 1), lists).groupBy("chain_no").agg(F.sum("rows").alias("matched"))
+    matched = used.where(F.size("pairs") == 1).select("chain_no", F.col("n").alias("matched")).unionByName(longer)
+    matched = chains.join(matched.hint("merge"), "chain_no").select("snapshot_id", "chain", "matched")
+
+    every = rows.groupBy("snapshot_id").agg(F.count("*").alias("all"))
+    out = events.join(matched.hint("merge"), ["snapshot_id", "chain"], "left").join(every, "snapshot_id", "left")
+    left = F.coalesce(F.when(F.size("chain") == 0, F.col("all")).otherwise(F.col("matched")), F.lit(0))
+    return out.select("event_id", "snapshot_id", left.cast("bigint").alias("matched_rows"))
