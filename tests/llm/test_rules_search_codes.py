@@ -107,6 +107,18 @@ def test_ranked_search(spark, shard_bytes, block_words):
     assert len(found) == len(expected) and {(r.item_id, r.rank, r.doc_id, r.score) for r in found} == expected
 
 
+def test_index_files_hold_one_shard(spark):
+    docs = spark.createDataFrame([(i, f"word {i}") for i in range(6)], "doc_id long, text string").coalesce(1)
+    # Every batch of rows that reaches the size is a shard, and batches come with two rows.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        index = index_documents(docs, 1)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    shards = index.shards(spark)
+    assert (shards.count(), len(shards.inputFiles())) == (3, 3)
+
+
 def test_search_of_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     items = spark.createDataFrame([("q", "a")], "item_id string, text string")

@@ -101,7 +101,8 @@ def index_documents(docs: DataFrame, shard_bytes: int = 16 << 20) -> WordIndex:
 
     path = run_dir(spark, "words")
     schema = ", ".join([*(f"{name} binary" for name in _ARRAYS), "n long", "size long"])
-    rows.mapInArrow(run, schema).write.option("compression", "zstd").parquet(path)
+    # Parquet writers and readers hold many rows at once, however long they are; a file for each shard keeps that to one.
+    rows.mapInArrow(run, schema).write.option("compression", "zstd").option("maxRecordsPerFile", 1).parquet(path)
     total = spark.read.parquet(path).agg(F.sum("n"), F.sum("size")).first()
     return WordIndex(path, total[0] or 0, total[1] or 0)
 
