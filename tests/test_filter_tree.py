@@ -78,3 +78,14 @@ def test_replay_gathers_no_chains_or_rows(spark):
     found = replay_filters(events, rows)
     assert {r.event_id: r.matched_rows for r in found.collect()} == {1: 1, 2: 2}
     assert not _gathered(found)
+
+
+def test_menus_gather_no_chains_or_counts(spark):
+    rows = _rows(spark, {"area": "A", "line_no": "L1"}, {"area": "A", "line_no": "L2"}, {"area": "B"})
+    events = [(1, 1, [("area", "A"), ("line_no", "L1"), ("joint_no", None)]), (2, 1, [("line_no", "L1"), ("area", "A"), ("joint_no", "7")])]
+    found = filter_menus(spark.createDataFrame(events, EVENTS), rows)
+    assert {(r.event_id, r.step): (r.offered, r.rows_left) for r in found.collect()} == {
+        (1, 1): (2, 2), (1, 2): (2, 1), (1, 3): (1, 1),
+        (2, 1): (3, 1), (2, 2): (1, 1), (2, 3): (1, 0),
+    }
+    assert not _gathered(found)
