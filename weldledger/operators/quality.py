@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weldledger.operators.clean import clean_register_text
-from weldledger.schema import TEXT_COLUMNS
+from weldledger.schema import TEXT_COLUMNS, col
 
 # Cleaned cells that the display and exports treat as empty (case-sensitive).
 EMPTY_DISPLAY_TOKENS: tuple[str, ...] = ("", "None", "none", "NAN", "nan")
@@ -26,6 +27,17 @@ def unpivot_text(df: DataFrame, keys: Sequence[str], columns: Sequence[str] = TE
     return cells.select(*keys, "_c.column_name", f"_c.{value}")
 
 
+def cells_by_column(df: DataFrame, keys: Sequence[str], value: Callable[[str], Column] = col, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
+    """(keys..., column_name, value) for every text cell, each task taking cells of one column.
+
+    For aggregates over a stored table: a task that counts the distinct values
+    of all columns at once needs many times the memory.  Each column is read
+    by itself, which a columnar file allows at little cost.
+    """
+    parts = [df.select(*keys, F.lit(c).alias("column_name"), value(c).alias("value")) for c in columns]
+    return reduce(DataFrame.unionAll, parts)
+
+
 def quality_profile(joints: DataFrame) -> DataFrame:
     """Per snapshot and text column: rows, nulls, blanks, placeholders, distinct values.
 
@@ -33,7 +45,7 @@ def quality_profile(joints: DataFrame) -> DataFrame:
     counted per distinct cleaned value, then those counts are summed per column.
     """
     cleaned = clean_register_text(joints.select("snapshot_id", *TEXT_COLUMNS))
-    cells = unpivot_text(cleaned, ["snapshot_id"])
+    cells = cells_by_column(cleaned, ["snapshot_id"])
     per_value = cells.groupBy("snapshot_id", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     v = F.col("value")
     prof = per_value.groupBy("snapshot_id", "column_name").agg(
