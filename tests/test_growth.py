@@ -45,6 +45,13 @@ def _physical(df) -> str:
     return plan_text(df).split("== Physical Plan ==")[-1]
 
 
+def test_value_counts_take_one_column_in_a_task(spark):
+    joints = _joints(spark, (1, 2, {"area": "A"}), (1, 3, {"area": "A"}), (1, 4, {"area": ""}))
+    counts = facet_value_counts(joints)
+    assert "Generate" not in _physical(counts)
+    assert [(r.value, r.rows) for r in counts.where("column_name = 'area'").collect()] == [("A", 2)]
+
+
 def test_quality_profile_takes_one_column_in_a_task(spark):
     profile = quality_profile(_joints(spark, (1, 2, {"area": "a"}), (1, 3, {"area": " A"}), (1, 4, {"area": "nan"}), (1, 5, {})))
     assert "Generate" not in _physical(profile)

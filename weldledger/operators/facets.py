@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from weldledger.functions.text import strip_ws
 from weldledger.operators.filters import NULL_CHOICE, Chain, step_condition
 from weldledger.operators.numbering import number_rows
+from weldledger.operators.quality import cells_by_column
 from weldledger.schema import TEXT_COLUMNS, col
 
 
@@ -43,17 +44,10 @@ def facet_values(df: DataFrame, chain: Chain) -> DataFrame:
     return ranked.select("step", "column", "value", F.col("rank").cast("int").alias("rank"))
 
 
-def offered_cells(df: DataFrame, columns: Sequence[str] = TEXT_COLUMNS, keys: Sequence[str] = ("snapshot_id",)) -> DataFrame:
-    """(keys..., column_name, value) for every cell that offers a menu value."""
-    cells = df.select(
-        *keys,
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), offered_value(c).alias("value")) for c in columns])
-        ).alias("c"),
-    )
-    return cells.select(*keys, "c.column_name", "c.value").filter(F.col("value") != "")
-
-
 def facet_value_counts(df: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """Rows per (snapshot, column, offered value), for every menu at once."""
-    return offered_cells(df, columns).groupBy("snapshot_id", "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    cells = cells_by_column(df, ["snapshot_id"], offered_value, columns)
+    # Empty cells offer nothing.  They are counted as 0 and dropped afterwards: a
+    # filter on the text would repeat the whole cleaning of the cell.
+    counts = cells.groupBy("snapshot_id", "column_name", "value").agg(F.count_if(F.col("value") != "").alias("rows"))
+    return counts.filter(F.col("rows") > 0)
