@@ -57,3 +57,13 @@ def test_quality_profile_takes_one_column_in_a_task(spark):
     assert "Generate" not in _physical(profile)
     area = profile.where("column_name = 'area'").first()
     assert (area.rows, area.nulls, area.blanks, area.placeholders, area.distinct_values) == (4, 1, 1, 0, 1)
+
+
+def test_runs_of_texts_are_looked_up_where_they_are_made(spark):
+    # Characters outside the basic plane count as one.
+    rows = _joints(spark, (1, 2, {"remarks": "AB\U0001f600CD\nE"}), (1, 3, {"remarks": "\U0001f600"}))
+    values = spark.createDataFrame([("\U0001f600",), ("B\U0001f600C",), ("D\nE",), ("\U0001f600D",)], "value string")
+    with _no_small_tables(spark):
+        found = trace_values(values, rows)
+        assert "BroadcastHashJoin" in _physical(found)
+        assert sorted((r.value, r.rows) for r in found.collect()) == [("B\U0001f600C", 1), ("D\nE", 1), ("\U0001f600", 2)]
