@@ -45,6 +45,31 @@ def _physical(df) -> str:
     return plan_text(df).split("== Physical Plan ==")[-1]
 
 
+def test_merge_writes_the_table_once_and_applies_each_workbook_once(spark, tmp_path):
+    table = str(tmp_path / "joints")
+    key = {"line_no": "L1", "joint_no": "1"}
+    joints = _joints(
+        spark,
+        (1, 2, key | {"area": "a"}),
+        (2, 3, key | {"area": "late row"}),
+        (2, 2, key | {"area": "b"}),
+        (3, 2, {"line_no": "L1", "joint_no": "2"}),
+        (4, 2, key | {"area": "d"}),
+    )
+
+    def state(snapshots):
+        merged = merge_joint_table(_catalogue(spark, snapshots), joints, table)
+        return sorted((r.joint_no, r.area, r.snapshot_id, r.first_snapshot_id) for r in merged.collect())
+
+    expected = [("1", "B", 2, 1), ("2", None, 3, 3)]
+    assert state((1, 2, 3)) == expected
+    assert len(os.listdir(f"{table}/state")) == 1 and len(os.listdir(f"{table}/_rounds")) == 3
+    assert state((1, 2, 3)) == expected
+    assert len(os.listdir(f"{table}/state")) == 1 and len(os.listdir(f"{table}/_rounds")) == 3
+    assert state((1, 2, 3, 4)) == [("1", "D", 4, 1), ("2", None, 3, 3)]
+    assert len(os.listdir(f"{table}/state")) == 2 and len(os.listdir(f"{table}/_rounds")) == 4
+
+
 def test_value_counts_take_one_column_in_a_task(spark):
     joints = _joints(spark, (1, 2, {"area": "A"}), (1, 3, {"area": "A"}), (1, 4, {"area": ""}))
     counts = facet_value_counts(joints)

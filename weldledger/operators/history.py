@@ -36,11 +36,14 @@ def _key_present(c: str) -> Column:
 
 
 def keyed_rows(catalogue: DataFrame, joints: DataFrame) -> DataFrame:
-    """Text-cleaned rows with a usable joint key, tagged with their snapshot's place in history."""
+    """Text-cleaned rows with a usable joint key, tagged with their snapshot's place in history.
+
+    The order has one row per workbook and goes to every task.
+    """
     order = snapshot_order(catalogue).select("snapshot_id", "site", "modified_at", "seq", "previous_snapshot_id")
     rows = clean_register_text(joints.select(*REGISTER_COLUMNS))
     rows = rows.filter(_key_present("line_no") & _key_present("joint_no"))
-    return rows.join(order, "snapshot_id")
+    return rows.join(F.broadcast(order), "snapshot_id")
 
 
 FACTS = ("weight", "welded", "rt_status")
