@@ -45,6 +45,14 @@ def _physical(df) -> str:
     return plan_text(df).split("== Physical Plan ==")[-1]
 
 
+def test_current_register_drops_old_rows_before_any_shuffle(spark):
+    joints = _joints(spark, (1, 2, {"area": "old"}), (2, 2, {"area": " new "}))
+    with _no_small_tables(spark):
+        current = current_register(_catalogue(spark, (1, 2)), joints)
+        assert "SortMergeJoin" not in _physical(current)
+        assert [(r.site, r.area) for r in current.collect()] == [("yard", "NEW")]
+
+
 def test_merge_writes_the_table_once_and_applies_each_workbook_once(spark, tmp_path):
     table = str(tmp_path / "joints")
     key = {"line_no": "L1", "joint_no": "1"}

@@ -125,12 +125,13 @@ def current_register(
 ) -> DataFrame:
     """The rows of each site's newest workbook, cleaned, with ``site`` added.
 
-    The newest-file table has one row per site; Spark broadcasts it where its
-    measured size allows.  ``extra`` names further catalogue columns to carry
-    (e.g. ``modified_at``).
+    The newest-file table has one row per site and goes to every task, so that
+    register rows of older workbooks are dropped where they are read instead of
+    being shuffled.  ``extra`` names further catalogue columns to carry (e.g.
+    ``modified_at``).
     """
     latest = latest_snapshot(catalogue, by).select("snapshot_id", *by, *[c for c in extra if c != "path"])
-    rows = joints.select(*REGISTER_COLUMNS).join(latest, "snapshot_id")
+    rows = joints.select(*REGISTER_COLUMNS).join(F.broadcast(latest), "snapshot_id")
     return clean_register(rows).select(*by, *REGISTER_COLUMNS, *[c for c in extra if c != "path"])
 
 
