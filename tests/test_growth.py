@@ -92,6 +92,15 @@ def test_quality_profile_takes_one_column_in_a_task(spark):
     assert (area.rows, area.nulls, area.blanks, area.placeholders, area.distinct_values) == (4, 1, 1, 0, 1)
 
 
+def test_repeated_joints_are_grouped_without_their_texts(spark):
+    key = {"line_no": "L", "joint_no": "1"}
+    # Cells that would read alike if they were just strung together.
+    contents = [{"area": "A", "spool_no": None}, {"area": None, "spool_no": "A"}, {"area": "-"}, {"area": "A", "spool_no": ""}, {"area": "A"}]
+    found = duplicate_joints(_joints(spark, *[(1, i, key | c) for i, c in enumerate(contents)]))
+    assert "struct(sl_no" not in _physical(found)
+    assert [(r.rows, r.distinct_rows) for r in found.collect()] == [(5, 4)]
+
+
 def test_runs_of_texts_are_looked_up_where_they_are_made(spark):
     # Characters outside the basic plane count as one.
     rows = _joints(spark, (1, 2, {"remarks": "AB\U0001f600CD\nE"}), (1, 3, {"remarks": "\U0001f600"}))

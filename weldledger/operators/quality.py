@@ -94,8 +94,11 @@ def duplicate_joints(cleaned: DataFrame) -> DataFrame:
     )
     key = ["snapshot_id", "line_no", "joint_no"]
     # Count exact copies first so that a key on very many rows is reduced in
-    # parallel; then count the distinct row contents per key.
-    contents = keyed.groupBy(*key, F.struct(*TEXT_COLUMNS).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    # parallel; then count the distinct row contents per key.  A digest of
+    # fixed size stands for the contents, as remarks can be very long; each
+    # cell is led by its length, so that no two rows give the same text.
+    cells = [F.coalesce(F.concat(F.char_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in TEXT_COLUMNS]
+    contents = keyed.groupBy(*key, F.unhex(F.sha2(F.concat(*cells), 256)).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
     per_key = contents.groupBy(*key).agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     return per_key.filter(F.col("rows") >= 2).select(
         *key, F.col("rows").cast("bigint"), F.col("distinct_rows").cast("bigint")
