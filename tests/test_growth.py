@@ -109,3 +109,12 @@ def test_runs_of_texts_are_looked_up_where_they_are_made(spark):
         found = trace_values(values, rows)
         assert "BroadcastHashJoin" in _physical(found)
         assert sorted((r.value, r.rows) for r in found.collect()) == [("B\U0001f600C", 1), ("D\nE", 1), ("\U0001f600", 2)]
+
+
+def test_workbook_writer_names_each_column_once(monkeypatch):
+    named, letters = [], xlsx.column_letters
+    monkeypatch.setattr(xlsx, "column_letters", lambda i: named.append(i) or letters(i))
+    rows = [(n, ["a<&>\r\n", None, "tab\t\x01", 1.5, True, ""]) for n in range(1, 6)]
+    data = xlsx.workbook_bytes([("S", iter(rows))])
+    assert named == list(range(6))
+    assert dict(xlsx.read_sheet(data, "S"))[5] == {0: "a<&>\r\n", 2: "tab\t\x01", 3: "1.5", 4: "TRUE"}

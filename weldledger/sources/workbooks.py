@@ -1,17 +1,17 @@
 """Reading many register workbooks in parallel into one all-text table.
 
 The list of files is a DataFrame, spread over tasks; each task opens its
-workbooks and emits their rows as Arrow batches (``mapInPandas``).  Only the
+workbooks and emits their rows as Arrow batches (``mapInArrow``).  Only the
 decoding of one workbook is per-task Python; everything after is Spark.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from weldledger.schema import ROW_ID_SHIFT, TEXT_COLUMNS
 from weldledger.session import ship_package
@@ -43,7 +43,7 @@ MISSING_TOKENS = frozenset(
 )
 
 # Rows handed to Spark per Arrow batch.
-_BATCH_ROWS = 50_000
+_BATCH_ROWS = 10_000
 
 
 def _rows_of(data: bytes, sheet: str, width: int) -> Iterator[tuple[int, list[str | None]]]:
@@ -56,8 +56,13 @@ def _rows_of(data: bytes, sheet: str, width: int) -> Iterator[tuple[int, list[st
     for number, cells in rows:
         if number == 1:
             continue
-        values = [None if (v := cells.get(i)) is None or v in MISSING_TOKENS else v for i in range(width)]
-        if all(v is None for v in values):
+        values: list[str | None] = [None] * width
+        filled = False
+        for i, v in cells.items():
+            if i < width and v not in MISSING_TOKENS:
+                values[i] = v
+                filled = True
+        if not filled:
             pending.append(number)
             continue
         for gap in range(last + 1, number):
@@ -81,21 +86,18 @@ def read_workbooks(
     schema = "row_id bigint, snapshot_id bigint, sheet_row int, " + ", ".join(f"`{c}` string" for c in cols)
     width = len(cols)
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, sid in zip(batch["path"], batch["snapshot_id"]):
-                out: list[list] = []
-                for number, values in _rows_of(read_file(path), sheet, width):
-                    out.append([(int(sid) << ROW_ID_SHIFT) + number, int(sid), number, *values])
-                    if len(out) >= _BATCH_ROWS:
-                        yield pd.DataFrame(out, columns=["row_id", "snapshot_id", "sheet_row", *cols])
-                        out = []
-                if out:
-                    yield pd.DataFrame(out, columns=["row_id", "snapshot_id", "sheet_row", *cols])
+            for path, sid in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                for rows in batched(_rows_of(read_file(path), sheet, width), _BATCH_ROWS):
+                    numbers = [number for number, _ in rows]
+                    ids = [pa.array([(sid << ROW_ID_SHIFT) + n for n in numbers], pa.int64()), pa.array([sid] * len(rows), pa.int64())]
+                    cells = [pa.array(c, pa.string()) for c in zip(*[values for _, values in rows])]
+                    yield pa.RecordBatch.from_arrays([*ids, pa.array(numbers, pa.int32()), *cells], ["row_id", "snapshot_id", "sheet_row", *cols])
 
     ship_package(files.sparkSession)
     # One workbook per task where possible, at most a few tasks per core.
     n = files.count()
     tasks = max(1, min(n, files.sparkSession.sparkContext.defaultParallelism * 4))
     spread = files.select("path", "snapshot_id").repartition(tasks, "path")
-    return spread.mapInPandas(decode, schema).withColumn("sheet_row", F.col("sheet_row").cast("int"))
+    return spread.mapInArrow(decode, schema)
