@@ -5,13 +5,16 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
+from weldledger.llm import similar_texts
 from weldledger.llm.contamination import find_benchmark_text
 from weldledger.llm.mixing import mix_sources
 from weldledger.llm.repeated_bytes import remove_repeated_bytes
 from weldledger.llm.repeated_words import remove_repeated_passages
 from weldledger.llm.similar_texts import keep_one_of_each, link_similar_texts
+from weldledger.session import made_dirs
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOW = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -62,6 +65,29 @@ def test_similar_texts(docs):
     assert kept.columns == docs.columns and kept.count() == len(set(group)) == sum(r.first_copy for r in got)
 
 
+def test_similar_texts_in_groups_of_many_chunks(docs, monkeypatch):
+    monkeypatch.setattr(similar_texts, "_CHUNK_BITS", 9)
+    test_similar_texts(docs)
+
+
+def test_sets_that_share_a_short_phrase_share_no_signature():
+    chance = np.random.default_rng(5)
+    sets = np.c_[np.tile(np.arange(1, 3, dtype=np.uint64), (300, 1)), chance.integers(1 << 62, size=(300, 300), dtype=np.uint64)]
+    rows, values = similar_texts.signatures(sets.ravel(), np.arange(301) * 302, 75, 112)
+    assert len(set(rows.tolist())) == 300 and len(np.unique(values)) == len(values)
+
+
+def test_near_copies_are_linked_by_few_rows(spark):
+    """Every pair of these made-up copies shares dozens of signatures."""
+    words = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join([*words[: i % 290], f"x{i}", *words[i % 290 + 1 :]])) for i in range(400)]
+    with made_dirs() as made:
+        found = link_similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0} and len(found) == 400
+    folder = next(x for x in made if "/similar-" in x)
+    assert spark.read.parquet(f"{folder}/shared").count() < 20 * len(rows)
+
+
 def test_repeated_passages(docs):
     rows = [(k, WORD.findall(t or "")) for k, t in made_up_texts()]
     seen = Counter(tuple(w[i : i + 35]) for _, w in rows for i in range(len(w) - 34))

@@ -4,16 +4,18 @@ Two sets that differ in few members agree on many parts of any partition of
 their domain.  Sets are put into bands by size.  For every band the domain of
 shingles is dealt into parts of a few members each, in as many ways as it
 takes to enumerate ``signatures`` parts, and a set's members in one part are
-one signature.  Sets at the threshold agree on each part with a chance of 0.17
-or more, so a pair that shares none of 96 is one in ten million.  Pairs that
-share one are compared exactly.
-
-Sets that share signatures are compared in chunks of bounded size, all sets of a
-chunk at once, so that a set travels once for each chunk that it meets and not
-once for each partner.  First every chunk is compared with itself and with a few
-hubs of its family, which settles large groups of copies.  Then chunks meet that
-share a signature across components.  Comparisons use 32 bits of each shingle's
-hash.
+one signature, if there are at least three; fewer may come from a passage that
+many texts quote.  Sets at the threshold agree on each part with a chance of
+0.12 or more, so a pair that shares none of 112 is one in three million at worst.
+Pairs that share one are compared exactly.
+
+Copies share many signatures, so of each signature only its first set is kept:
+all that share one also share its first set.  Sets are compared in chunks of
+bounded size, all sets of a chunk at once.  First every set meets those of its
+family, which are the sets with the same first set, or one chunk of it and a few
+hubs; that settles large groups of copies.  Then the sets that share a first set
+meet, unless they are linked by now or have met.  Comparisons use 32 bits of each
+shingle's hash.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ from weldledger.session import run_dir
 
 #: Members of a set in one part of the domain, on average.
 _PART = 4.5
+#: Members that make a signature, but for the smallest sets.
+_LEAST = 3
 _ROWS = 1 << 22
 #: Chunks hold about 2 ** 20 members, a set counting for 128 more than it has.
 _CHUNK_BITS, _SET = 20, 128
@@ -72,9 +76,11 @@ def signatures(members: np.ndarray, bounds: np.ndarray, percent: int, n: int) ->
         value = mix(members[which] + mix(way.astype(np.uint64) + np.uint64(7)))
         slot = way * parts[owner[which]] + (value % parts[owner[which]].astype(np.uint64)).astype(np.int64)
         use = slot < n
+        place = owner[which[use]] * n + slot[use]
         sums = np.zeros(len(sizes) * n, np.uint64)
-        np.add.at(sums, owner[which[use]] * n + slot[use], mix(value[use]))
-        filled = np.flatnonzero(sums)
+        np.add.at(sums, place, mix(value[use]))
+        least = np.repeat(np.where(parts > 3, _LEAST, 1), n)
+        filled = np.flatnonzero(np.bincount(place, minlength=len(sums)) >= least)
         rows.append(filled // n)
         place = (filled % n).astype(np.uint64) + (band[filled // n] + 2).astype(np.uint64) * np.uint64(n)
         found.append(mix(sums[filled] + mix(place)))
@@ -82,7 +88,7 @@ def signatures(members: np.ndarray, bounds: np.ndarray, percent: int, n: int) ->
 
 
 def _groups(rows: pd.DataFrame) -> pd.DataFrame:
-    """Of one bucket, all signatures that two sets or more share; facts about texts pass through."""
+    """Of one bucket, who shares signatures with which first set; facts about texts pass through."""
     facts = rows["bucket"] < 0
     out = []
     if facts.any():
@@ -99,11 +105,9 @@ def _groups(rows: pd.DataFrame) -> pd.DataFrame:
         first = np.flatnonzero(np.r_[True, values[1:] != values[:-1]]) if len(values) else order
         sizes = np.diff(np.append(first, len(values)))
         leaders = np.repeat(nodes[first], sizes)
-        sizes = np.repeat(sizes, sizes)
-        several = sizes > 1
-        group = values[several].astype(np.int64) + (int(rows["bucket"].iloc[0]) << 32)
-        out.append(pd.DataFrame({"node": nodes[several], "signature": group, "n": sizes[several], "leader": leaders[several]}))
-    return pd.concat(out).reindex(columns=["node", "key", "size", "twin", "whole", "signature", "n", "leader"])
+        other = nodes != leaders
+        out.append(pd.DataFrame({"node": nodes[other], "n": np.repeat(sizes, sizes)[other], "leader": leaders[other]}))
+    return pd.concat(out).reindex(columns=["node", "key", "size", "twin", "whole", "n", "leader"])
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray] | None) -> np.ndarray:
@@ -128,13 +132,15 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray] | None) -> np.ndar
 
 
 def _links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Compare the two sides of every meeting, or its one side with itself; links that connect what is similar."""
+    """Compare the two sides of every meeting, or side 0 with itself if it is alone; links that connect what is similar."""
     out = [np.zeros((0, 2), np.int64)]
     for _, meeting in rows.groupby("meeting"):
         meeting = meeting.sort_values("side")
         sets = [np.frombuffer(x, np.uint32) for x in meeting["members"]]
         sizes = np.array([len(s) for s in sets], np.float64)
         n = int((meeting["side"] == 0).sum())
+        if not n:
+            continue
         base = n if n < len(sets) else 0
         both = _overlaps(sets[:n], sets[n:])
         x, y = np.nonzero(100 * both >= percent * (sizes[:n, None] + sizes[None, base:] - both))
@@ -157,7 +163,7 @@ def _in_chunks(nodes: DataFrame) -> DataFrame:
 
 
 def link_similar_texts(
-    docs: DataFrame, key: str = "doc_id", words: int = 5, percent: int = 75, n_signatures: int = 96
+    docs: DataFrame, key: str = "doc_id", words: int = 5, percent: int = 75, n_signatures: int = 112
 ) -> DataFrame:
     """Per row of ``docs`` (key, text): key, n_shingles, component_id and first_copy.
 
@@ -176,7 +182,7 @@ def link_similar_texts(
 
 
 def keep_one_of_each(
-    docs: DataFrame, key: str = "doc_id", words: int = 5, percent: int = 75, n_signatures: int = 96
+    docs: DataFrame, key: str = "doc_id", words: int = 5, percent: int = 75, n_signatures: int = 112
 ) -> DataFrame:
     """Those rows of ``docs``, with all columns, that are the first copy of their component.
 
@@ -193,7 +199,7 @@ def keep_one_of_each(
             yield pa.RecordBatch.from_arrays(rows.columns[2:], names)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return blocks.join(kept, "block").select("block", "payload", "rows").mapInArrow(pick, schema)
+    return blocks.join(kept.hint("merge"), "block").select("block", "payload", "rows").mapInArrow(pick, schema)
 
 
 def _chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray, int]]:
@@ -256,12 +262,13 @@ def _link(
         data = pa.array([np.concatenate(facts, 1).astype(np.int64).tobytes()], pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([-1 - block % n], pa.int32()), data], ["block", "bucket", "data"])
 
-    schema = "node long, key long, size long, twin long, whole long, signature long, n long, leader long"
+    schema = "node long, key long, size long, twin long, whole long, n long, leader long"
     sent = b.visit(blocks, None, sign, b.MESSAGE)
     sent.groupBy("bucket").applyInPandas(_groups, schema).write.parquet(f"{folder}/groups")
     groups = spark.read.schema(schema).parquet(f"{folder}/groups")
     texts = groups.where("size is not null").select("node", "key", "size", "twin", "whole")
-    shared = groups.where("signature is not null").select("signature", "node", "n", "leader")
+    # Copies share many signatures with the same first set; one row says so.
+    shared = groups.where("leader is not null").groupBy("leader", "node").agg(F.sum("n").alias("n"))
 
     # Equal sets of different blocks share every signature, so the first of them stands for all from here on.
     equal = texts.where("node = twin and size > 0").groupBy("whole", "size").agg(F.min("node").alias("first"), F.count("*").alias("copies"))
@@ -271,7 +278,8 @@ def _link(
     texts = spark.read.schema("node long, key long, size long, twin long, sent boolean").parquet(f"{folder}/texts")
     shared = shared.join(texts.where("sent and twin <> node").select("node"), "node", "left_anti")
     shared.write.parquet(f"{folder}/shared")
-    shared = spark.read.schema("node long, signature long, n long, leader long").parquet(f"{folder}/shared")
+    shared = spark.read.schema("node long, leader long, n long").parquet(f"{folder}/shared")
+    shared = shared.unionByName(shared.groupBy("leader").agg(F.max("n").alias("n")).withColumn("node", F.col("leader")))
 
     # Alike sets share signatures with the same first set, which names their family.
     nodes = shared.groupBy("node").agg(F.min("leader").alias("family"), F.sum("n").alias("busy"))
@@ -290,19 +298,19 @@ def _link(
             nodes = own.astype(np.int64) + base + block * _ROWS
             yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(sets, pa.binary())], ["node", "members"])
 
-    chosen = blocks.join(rows, "block").select("block", "payload", "rows")
+    chosen = blocks.join(rows.hint("merge"), "block").select("block", "payload", "rows")
     chosen.mapInArrow(pick, "node long, members binary").write.parquet(f"{folder}/sets")
     sets = spark.read.schema("node long, members binary").parquet(f"{folder}/sets")
 
     def linked(met: DataFrame) -> DataFrame:
-        met = met.join(sets, "node").withColumn("bucket", F.pmod(F.xxhash64("meeting"), F.lit(n)))
+        met = met.join(sets.hint("merge"), "node").withColumn("bucket", F.pmod(F.xxhash64("meeting"), F.lit(n)))
         return met.groupBy("bucket").applyInPandas(lambda rows: _links(rows, percent), "a long, b long")
 
     # Round one: every chunk, and with it some hubs of its family: the set that shares signatures
     # with most others, as an original does with its copies, and three by chance.
     placed = _in_chunks(nodes)
     placed.write.parquet(f"{folder}/chunks")
-    nodes = placed = spark.read.schema(placed.schema).parquet(f"{folder}/chunks")
+    placed = spark.read.schema(placed.schema).parquet(f"{folder}/chunks")
     orders = [F.col("busy"), *(F.xxhash64(F.lit(i), "node") for i in range(3))]
     hubs = F.array(*(F.max_by("node", F.struct(x, "node")) for x in orders))
     hubs = placed.where("parts > 1").groupBy("family", "parts").agg(hubs.alias("hubs"))
@@ -311,36 +319,28 @@ def _link(
     first = placed.select("chunk", "node").unionByName(hubs).distinct()
     links, found = _linked_more(linked(first.select(F.col("chunk").alias("meeting"), F.lit(0).alias("side"), "node")), None, f"{folder}/first")
 
-    # Round two: chunks that share a signature across components.  A family of one chunk stays as it is
-    # and needn't meet itself again.  In larger ones, large components have chunks of their own, which
-    # needn't meet each other.
-    nodes = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    weights = nodes.groupBy("component").agg(F.sum("weight").alias("total"))
-    nodes = nodes.join(weights, "component").withColumn("settled", F.col("parts") == 1)
-    family = F.when(F.shiftright("total", _CHUNK_BITS) > 0, F.col("component")).otherwise(F.col("family"))
-    again = _in_chunks(nodes.where("not settled").drop("parts", "chunk").withColumn("family", family))
-    columns = ["node", "component", "total", "settled", "chunk"]
-    placed = nodes.where("settled").select(columns).unionByName(again.select(columns))
-    placed.write.parquet(f"{folder}/placed")
-    placed = spark.read.schema(placed.schema).parquet(f"{folder}/placed")
-    shared.select("signature", "node").join(placed, "node").write.parquet(f"{folder}/marked")
-    marked = spark.read.schema(placed.select("node", "component", "total", "settled", "chunk").schema.add("signature", "long")).parquet(f"{folder}/marked")
-    inside = [F.min("component").alias("low"), F.max("component").alias("high")]
-    whole = [F.max(F.struct("total", "component")).alias("main"), F.min("settled").alias("settled"), F.min("chunk").alias("a"), F.max("chunk").alias("b")]
-    # Most signatures lie within one component or in one chunk that has met itself; they are done.
-    main = marked.groupBy("signature").agg(*inside, *whole).where("low <> high and (a <> b or not settled)")
-    marked.join(main.select("signature", F.col("main.component").alias("main")), "signature").write.parquet(f"{folder}/open")
-    marked = spark.read.schema(marked.schema.add("main", "long")).parquet(f"{folder}/open")
-    # A set goes only to chunks that hold one of another component under a signature of its own.  Most
-    # sets under a signature may be in its main component; they skip the chunks that hold no other.
-    spots = marked.groupBy("signature", "main", F.col("chunk").alias("other")).agg(*inside)
-    pure = (F.col("low") == F.col("main")) & (F.col("high") == F.col("main"))
-    spots = spots.withColumn("pure", pure).drop("main")
-    kinds = F.when(F.col("component") == F.col("main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-    met = marked.withColumn("pure", F.explode(kinds)).join(spots, ["signature", "pure"])
-    met = met.where("(chunk <> other or not settled) and (low <> component or high <> component)")
-    side = (F.col("chunk") > F.col("other")).cast("int").alias("side")
-    met = met.select(F.xxhash64(F.least("chunk", "other"), F.greatest("chunk", "other")).alias("meeting"), side, "node").distinct()
+    # Round two: sets that share signatures with the same first set, but neither a component nor a chunk
+    # that has met itself whole.  Those outside the main component of such a group meet all of the group.
+    placed = placed.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = placed.select("node", "component", "weight", "chunk", (F.col("parts") == 1).alias("whole"))
+    marked = shared.select("leader", "node").join(placed, "node")
+    marked.write.parquet(f"{folder}/marked")
+    marked = spark.read.schema("node long, leader long, component long, weight long, chunk long, whole boolean").parquet(f"{folder}/marked")
+    inside = [F.min("whole").alias("whole"), F.min("a").alias("a"), F.max("b").alias("b")]
+    parts = marked.withColumns({"a": F.col("chunk"), "b": F.col("chunk")}).groupBy("leader", "component")
+    main = parts.agg(F.sum("weight").alias("weight"), *inside)
+    largest = F.max(F.struct("weight", "component"))
+    rest = F.shiftright(F.sum("weight") - largest["weight"], _CHUNK_BITS).alias("rest")
+    every = F.shiftright(F.sum("weight"), _CHUNK_BITS).alias("every")
+    main = main.groupBy("leader").agg(largest["component"].alias("main"), every, rest, F.count("*").alias("n"), *inside)
+    main = main.where("n > 1 and (a <> b or not whole)").select("leader", "main", "every", "rest")
+    marked.select("leader", "node", "component").join(main, "leader").write.parquet(f"{folder}/open")
+    marked = spark.read.schema("leader long, node long, component long, main long, every long, rest long").parquet(f"{folder}/open")
+    own = {x: F.pmod(F.xxhash64("node"), F.col(x) + 1) for x in ("every", "rest")}
+    each = {x: F.explode(F.sequence(F.lit(0).cast("long"), x)) for x in ("every", "rest")}
+    others = marked.where("component <> main").select("leader", "node", F.lit(0).alias("side"), each["every"].alias("i"), own["rest"].alias("j"))
+    met = others.unionByName(marked.select("leader", "node", F.lit(1).alias("side"), own["every"].alias("i"), each["rest"].alias("j")))
+    met = met.select(F.xxhash64("leader", "i", "j").alias("meeting"), "side", "node")
     links, found = _linked_more(linked(met), links, f"{folder}/second")
 
     # Twins follow the text that was compared for them.
